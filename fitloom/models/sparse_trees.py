@@ -1,0 +1,128 @@
+"""Growing classification trees on one task's share of sparse, non-negative rows.
+
+All trees of the task grow together, one level at a time. A level reads only the non-zero entries
+of the features drawn for it and moves only the rows above the chosen thresholds, so the very deep
+and lopsided trees that text gives stay cheap.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from fitloom.models.trees import LEAF, NODE, Trees
+
+
+@dataclass(frozen=True)
+class Entries:
+    """The non-zero cells of a matrix."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Entries":
+        """The cells at the given positions or mask."""
+        return Entries(self.row[places], self.column[places], self.value[places])
+
+
+def grow_trees(
+    cells: Entries, width: int, labels: np.ndarray, draws: np.ndarray, rng: np.random.Generator
+) -> Trees:
+    """One fully grown Gini tree per row of ``draws``, which says how often it drew each row.
+
+    Each level of a tree chooses among the square root of the features; a leaf's value is its
+    commonest label.
+    """
+    n_trees, n_rows = draws.shape
+    cells = cells.take(np.lexsort((-cells.value, cells.column)))
+    column_start = np.searchsorted(cells.column, np.arange(width + 1))
+    leaves = _Leaves(labels, draws)
+    per_level = max(1, math.isqrt(width))
+
+    # Trees are done when a sweep through all features has split no leaf.
+    leaves_before = 0
+    while leaves.count > leaves_before and leaves.is_mixed.any():
+        leaves_before = leaves.count
+        shuffled = rng.permuted(np.tile(np.arange(width), (n_trees, 1)), axis=1)
+        for start in range(0, width, per_level):
+            chosen = shuffled[:, start : start + per_level]
+            first, sizes = column_start[chosen], column_start[chosen + 1] - column_start[chosen]
+            level = cells.take(_ranges(first.ravel(), sizes.ravel()))
+            tree = np.repeat(np.arange(n_trees), sizes.sum(axis=1))
+            leaves.split(Entries(tree * n_rows + level.row, level.column, level.value))
+    return leaves.finish()
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The concatenation of ``range(start, start + size)`` over all pairs."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    return np.append(True, np.logical_or.reduce([key[1:] != key[:-1] for key in keys]))
+
+
+def _purity(class_weights: np.ndarray) -> np.ndarray:
+    """Weight times (1 - Gini impurity); the best split has the largest sum over its two sides."""
+    squares = np.einsum("ij,ij->i", class_weights, class_weights)
+    return squares / np.maximum(np.einsum("ij->i", class_weights), 1)
+
+
+class _Leaves:
+    """The current leaves of all trees. A *sample* is one row in one tree."""
+
+    def __init__(self, labels: np.ndarray, draws: np.ndarray) -> None:
+        self.n_trees = self.count = len(draws)
+        most = self.n_trees + np.count_nonzero(draws)
+        self.weight, self.label = draws.ravel(), np.tile(labels, self.n_trees)
+        self.leaf_of = np.repeat(np.arange(self.n_trees), len(labels))
+        self.class_weights = np.zeros((most, labels.max() + 1))
+        np.add.at(self.class_weights, (self.leaf_of, self.label), self.weight)
+        self.is_mixed = np.count_nonzero(self.class_weights, axis=1) > 1
+        self.node_of = np.arange(most)
+        self.nodes = np.zeros(2 * most, NODE)
+
+    def split(self, samples: Entries) -> None:
+        """Split each mixed leaf at its best threshold. Values descend within each feature."""
+        leaf = self.leaf_of[samples.row]
+        active = np.flatnonzero((self.weight[samples.row] > 0) & self.is_mixed[leaf])
+        if not len(active):
+            return
+        order = active[np.argsort(leaf[active], kind="stable")]
+        samples, leaf, place = samples.take(order), leaf[order], np.arange(len(order))
+
+        is_first = _run_starts(leaf, samples.column)
+        first = np.maximum.accumulate(is_first * place)
+        next_value = np.append(np.where(is_first, 0, samples.value)[1:], 0)
+        running = np.zeros((len(place) + 1, self.class_weights.shape[1]))
+        running[place + 1, self.label[samples.row]] = self.weight[samples.row]
+        running.cumsum(axis=0, out=running)
+
+        cuts = np.flatnonzero(next_value < samples.value)
+        above = running[cuts + 1] - running[first[cuts]]
+        below = self.class_weights[leaf[cuts]] - above
+        purity = np.where(below.any(axis=1), _purity(above) + _purity(below), -1)
+        ranked = np.lexsort((-purity, leaf[cuts]))
+        best = ranked[_run_starts(leaf[cuts][ranked])]
+        best = best[purity[best] > 0]
+        cut = cuts[best]
+
+        kept, added = leaf[cut], self.count + np.arange(len(cut))
+        sizes = cut - first[cut] + 1
+        self.leaf_of[samples.row[_ranges(first[cut], sizes)]] = np.repeat(added, sizes)
+        parents = self.node_of[kept]
+        self.nodes["feature"][parents] = samples.column[cut]
+        self.nodes["threshold"][parents] = (samples.value[cut] + next_value[cut]) / 2
+        for side, child, weights, offset in (("left", kept, below, 0), ("right", added, above, 1)):
+            self.nodes[side][parents] = self.node_of[child] = 2 * added - self.n_trees + offset
+            self.class_weights[child] = weights[best]
+            self.is_mixed[child] = np.count_nonzero(weights[best], axis=1) > 1
+        self.count += len(cut)
+
+    def finish(self) -> Trees:
+        """The trees, with the current leaves as their ends."""
+        leaf_nodes = self.node_of[: self.count]
+        self.nodes["feature"][leaf_nodes] = LEAF
+        self.nodes["value"][leaf_nodes] = self.class_weights[: self.count].argmax(axis=1)
+        return Trees(np.arange(self.n_trees), self.nodes[: 2 * self.count - self.n_trees])

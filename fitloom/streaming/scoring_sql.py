@@ -1,0 +1,18 @@
+"""The table that streamed bill scoring converges to, stated in DuckDB SQL."""
+
+SCORED_VENUES = """
+WITH venues AS (
+    SELECT org_id, coalesce(city, '') AS city, coalesce(rubrics_id, '') AS rubrics_id,
+           CASE WHEN isfinite(average_bill) AND average_bill <= 2500 THEN average_bill END AS known
+    FROM organisations
+),
+pooled AS (
+    SELECT *, CASE WHEN count(known) OVER (PARTITION BY rubrics_id) >= 100
+                   THEN rubrics_id ELSE 'other' END AS modified_rubrics
+    FROM venues
+)
+SELECT org_id, modified_rubrics,
+       coalesce(median(known) OVER (PARTITION BY modified_rubrics, city), median(known) OVER ())
+           AS prediction
+FROM pooled
+"""
