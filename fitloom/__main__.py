@@ -12,7 +12,8 @@ from fitloom.plans.outputs import JobResult
 from fitloom.plans.pictures import CLASSES, split_and_store
 from fitloom.plans.venues import read_venues_csv
 from fitloom.runtime.session import build_session
-from fitloom.sources.pictures import read_by_split, read_folders
+from fitloom.sources.folders import read_folders
+from fitloom.sources.pictures import read_by_split
 from fitloom.sources.point_sets import read_problem_files
 
 Args = argparse.Namespace
@@ -56,7 +57,7 @@ def _birds(spark: SparkSession, args: Args) -> JobResult:
     else:
         split = split_and_store(read_folders(spark, args.pictures, CLASSES), args.output).rows
     if args.recipe == "fine-tune":
-        return birds.fine_tune(split, backbone, args.output)[0]
+        return birds.fine_tune(split, backbone, args.output)
     recipe = birds.TWO_STAGE if args.recipe == "two-stage" else birds.SINGLE_STAGE
     return birds.train_on_split(split, backbone, args.output, recipe)
 

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of ``width`` numbers as matrix rows. Null elements become NaN; null lists are skipped."""
+    """Lists of ``width`` numbers as matrix rows. Null elements give NaN; null lists no row."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors) - vectors.null_count, width)
 

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from fitloom.functions.columns import named
 from fitloom.functions.scores import argmax, decide, sigmoid
 from fitloom.functions.vectors import vector_of_cells
 from fitloom.models.base import FittedModel, Learner, class_sizes
-from fitloom.models.trees import Trees
+from fitloom.models.trees import RegressionTreeGrower, Trees
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.sampling import SEED
 from fitloom.operators.statistics import value_counts
@@ -74,7 +73,7 @@ class BoostedClassifier(Learner):
     row_share: float = 0.8
     column_share: float = 0.8
     patience: int = 50
-    rounds_per_step: int = 50
+    rounds_per_step: int = 25
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
@@ -137,7 +136,7 @@ class BoostedClassifier(Learner):
             ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
             (F.col("weight") * _curvature()).alias("weight"),
         )
-        learner = RandomForestRegressor(
+        return RegressionTreeGrower(
             numTrees=count,
             maxDepth=self.depth,
             bootstrap=False,
@@ -147,8 +146,7 @@ class BoostedClassifier(Learner):
             # A leaf needs a curvature of 1, which keeps its step from exploding.
             minWeightFractionPerNode=min(1 / curvature, 0.25),
             seed=seed,
-        )
-        return Trees.from_mllib(learner.fit(targets))
+        ).grow(targets)
 
     def _advance(self, state: DataFrame, trees: Trees) -> tuple[DataFrame, float]:
         """Add the trees to every row's margin; validation rows also keep it after each tree."""

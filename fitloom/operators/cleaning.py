@@ -43,13 +43,17 @@ def with_finite_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parsed.withColumns({name: finite_or_null(named(name)) for name in columns})
 
 
-def column_medians(numbers: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def column_medians(
+    numbers: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """The exact ``median`` per group and ``column_name``, for all columns in one pass."""
     cells = stack(numbers, {name: named(name) for name in columns}, "column_name", "_value", keys)
     return medians(cells, [*keys, "column_name"], "_value").select(*keys, "column_name", "median")
 
 
-def impute_group_medians(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def impute_group_medians(
+    frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     """Parse the columns and fill what is no finite number with the median of the row's group.
 
     ``n_imputed`` counts the row's cells that had no number of their own.

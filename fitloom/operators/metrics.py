@@ -33,7 +33,8 @@ def roc_auc(
 ) -> DataFrame:
     """``n_pos``, ``n_neg`` and the exact ``auc``, ties counting half; null if a class is absent."""
     counts = two_sample_counts(frame, keys, F.col(score), F.col(label) == 1)
-    sums = rank_sums(counts, keys, largest_group).withColumnsRenamed({"n_a": "n_pos", "n_b": "n_neg"})
+    sums = rank_sums(counts, keys, largest_group)
+    sums = sums.withColumnsRenamed({"n_a": "n_pos", "n_b": "n_neg"})
     return sums.select(*keys, "n_pos", "n_neg", F.try_divide("u", _pairs()).alias("auc"))
 
 
@@ -77,7 +78,9 @@ def approximate_roc_auc(
     return settled.unionByName(roc_auc(doubtful_rows, keys, label, score))
 
 
-def confusion_matrix(frame: DataFrame, keys: Sequence[str], truth: str, prediction: str) -> DataFrame:
+def confusion_matrix(
+    frame: DataFrame, keys: Sequence[str], truth: str, prediction: str
+) -> DataFrame:
     """The count ``n`` of every ordered pair of a group's classes, empty cells included.
 
     Rows are counted first, so what is gathered per group is one matrix and not its rows.

@@ -20,6 +20,7 @@ ROWS_PER_TASK = 1_000_000
 
 _RANGE = "_range"
 _CARRY = "_carry"
+_CARRY_FOR = "_carry_for"
 
 
 class Span(Enum):
@@ -135,19 +136,20 @@ class OrderedGroups:
             *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
         )
         over_ranges = [
-            running.aggregate(F.col(name)).over(running.span.window(self.keys, [_RANGE])).alias(name)
-            for name, running in columns.items()
+            own.aggregate(F.col(name)).over(own.span.window(self.keys, [_RANGE])).alias(name)
+            for name, own in columns.items()
         ]
         place = F.struct(_RANGE, *self.keys)
         carry = per_range.select(
-            place.alias("_place"),
+            place.alias(_CARRY_FOR),
             F.struct(*over_ranges).alias(_CARRY),
             F.count("*").over(Span.WHOLE.window(self.keys, [_RANGE])).alias("_ranges"),
         )
         # Only the first and the last group of a range can reach into another one, so this
         # table is bounded by the number of partitions, whatever the number of groups.
         crossing = carry.where(F.col("_ranges") > 1).drop("_ranges")
-        return frame.join(F.broadcast(crossing), place == F.col("_place"), "left").drop("_place")
+        carried = frame.join(F.broadcast(crossing), place == F.col(_CARRY_FOR), "left")
+        return carried.drop(_CARRY_FOR)
 
 
 def with_rank(
@@ -164,8 +166,8 @@ def first_rows(
     if not keys:
         first = frame.orderBy(*order).limit(count)
         entries = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("_row"))))
-        listed = first.agg(entries.alias("_entries"))
-        return listed.select(F.posexplode("_entries._row").alias(name, "_row")).select("_row.*", name)
+        listed = first.agg(entries["_row"].alias("_rows"))
+        return listed.select(F.posexplode("_rows").alias(name, "_row")).select("_row.*", name)
     # Up to this limit Spark cuts every group short in each task before it shuffles.
     partial_limit = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count <= int(partial_limit):

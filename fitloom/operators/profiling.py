@@ -70,8 +70,9 @@ def approximate_medians(
     frame: DataFrame, columns: Sequence[str], rank_error: float = 1e-4
 ) -> DataFrame:
     """Per numeric column: ``n_finite`` and an ``approx_median`` from a sketch of bounded size."""
-    texts = stack(frame, {name: named(name).cast("string") for name in columns}, "column_name", "_cell")
-    cells = texts.withColumn("_number", parse_number(F.col("_cell")))
+    texts = {name: named(name).cast("string") for name in columns}
+    cells = stack(frame, texts, "column_name", "_cell")
+    cells = cells.withColumn("_number", parse_number(F.col("_cell")))
     finite = finite_or_null(F.col("_number"))
     summary = cells.groupBy("column_name").agg(
         _is_numeric(F.count("_number"), F.count("*")).alias("_numeric"),

@@ -74,7 +74,8 @@ def stratified_split(
         reached = _below_cutoffs(keyed, histograms, list(holdouts.values()))
     else:
         keyed, reached = _below_ranks(keyed, label, list(holdouts.values()))
-    split = F.coalesce(*[F.when(inside, name) for name, inside in zip(holdouts, reached)], F.lit(TRAIN))
+    held_out = [F.when(inside, name) for name, inside in zip(holdouts, reached)]
+    split = F.coalesce(*held_out, F.lit(TRAIN))
     return keyed.withColumn(SPLIT, split).drop("_class", "_key", "_rank", "_quotas")
 
 
@@ -151,13 +152,14 @@ def _below_ranks(
 ) -> tuple[DataFrame, list[Column]]:
     """The same split for any number of classes, with quotas and ranks kept in tables."""
     classes = keyed.groupBy(label).agg(F.count("*").alias("_rows"))
-    classes = checkpoint(classes.withColumns({"_taken": F.lit(0), "_quotas": F.array().cast("array<bigint>")}))
+    nothing_taken = {"_taken": F.lit(0), "_quotas": F.array().cast("array<bigint>")}
+    classes = checkpoint(classes.withColumns(nothing_taken))
     unassigned = classes.agg(F.sum("_rows")).first()[0]
     for fraction in fractions:
         wanted, divisor = holdout_size(unassigned, fraction), unassigned or 1
         scaled = f"CAST(_rows - _taken AS DECIMAL(38, 0)) * {wanted}"
-        shares = classes.withColumns(
-            {"_whole": F.expr(f"{scaled} DIV {divisor}"), "_order": F.expr(f"-({scaled} % {divisor})")}
+        shares = classes.selectExpr(
+            "*", f"{scaled} DIV {divisor} AS _whole", f"-({scaled} % {divisor}) AS _order"
         )
         ranked = OrderedGroups.of(shares, [], ["_order", label]).scan(
             _place=running_count(), _shared=running_sum(F.col("_whole"), Span.WHOLE)

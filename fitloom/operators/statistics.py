@@ -57,14 +57,18 @@ def histogram(frame: DataFrame, column: str, width: float, **extra: Column) -> D
     return with_share(bins).select("bin_start", "n", "share", *extra)
 
 
-def means(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+def means(
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """The ``mean`` of each group's non-null values."""
     rows = weight_of(weight)
     mean = F.try_divide(F.sum(F.col(value).cast("double") * rows), F.sum(rows))
     return frame.where(F.col(value).isNotNull()).groupBy(*keys).agg(mean.alias("mean"))
 
 
-def modes(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+def modes(
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group: ``n`` non-null values, their ``mode`` (the lowest on ties) and ``mode_count``."""
     counts = value_counts(frame.where(F.col(value).isNotNull()), [*keys, value], weight)
     commonest = F.min(F.struct((-F.col("n")).alias("order"), F.col(value).alias("value")))
@@ -155,7 +159,9 @@ def two_sample_counts(
     )
 
 
-def rank_sums(counts: DataFrame, keys: Sequence[str], largest_group: int | None = None) -> DataFrame:
+def rank_sums(
+    counts: DataFrame, keys: Sequence[str], largest_group: int | None = None
+) -> DataFrame:
     """From :func:`two_sample_counts` to ``u``, the pairs in which a is higher, ties counting half.
 
     Also gives the sizes ``n_a`` and ``n_b``, the number of distinct values ``n_values``, and
@@ -193,5 +199,6 @@ def mann_whitney(
             "_tail": normal_two_sided_tail(F.try_divide(F.abs(excess) - 0.5, deviation)),
         }
     )
-    p_value = F.when(F.col("_tail") < SMALLEST_P_VALUE, 0.0).otherwise(clip(F.col("_tail"), 0.0, 1.0))
+    tail = F.col("_tail")
+    p_value = F.when(tail < SMALLEST_P_VALUE, 0.0).otherwise(clip(tail, 0.0, 1.0))
     return tested.select(*keys, "n_a", "n_b", "u", "z", p_value.alias("p_value"))

@@ -17,9 +17,8 @@ from fitloom.operators.cleaning import within_cap
 from fitloom.operators.layout import spread, stack
 from fitloom.operators.ordering import with_rank
 from fitloom.operators.sampling import SPLIT, TEST, TRAIN, stratified_split
-from fitloom.operators.statistics import value_counts
 from fitloom.plans.outputs import JobResult, publish_reports
-from fitloom.plans.venues import BILL, BILL_CAP, CITIES, clean_venues
+from fitloom.plans.venues import BILL, BILL_CAP, CITIES, bill_counts, clean_venues
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint, scratch_folder
 from fitloom.sources.delimited import write_in_order
@@ -49,11 +48,6 @@ def _only(venues: DataFrame, split: str) -> DataFrame:
     return venues.where(F.col(SPLIT) == split)
 
 
-def bill_counts(venues: DataFrame, weight: str | None = None) -> DataFrame:
-    """``n`` venues per combination of types, city and bill: all that most models need to know."""
-    return value_counts(venues, ["rubrics_id", "city", BILL], weight)
-
-
 def rubric_city_median(output: str = "prediction") -> Pipeline:
     """Pools rare type combinations, then learns medians per type and city, from bill counts."""
     return Pipeline(
@@ -104,7 +98,7 @@ def _fit_matrix(venues: DataFrame) -> tuple[DataFrame, MultiHotEncoderModel]:
 
 
 def compare_models(venues: DataFrame, output: str) -> JobResult:
-    """Fit five models of growing detail and compare them on both splits, which shows overfitting."""
+    """Fit five models of growing detail; comparing them on both splits shows overfitting."""
     split = split_venues(venues)
     model = fit_bill_models(_only(split, TRAIN))
     predictions = _row_per_model(model.transform(split), COMPARED_MODELS)
@@ -126,20 +120,16 @@ def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
     split = split_venues(venues)
     model = GroupStatistic(BILL, "median", ["key"], seen_flag="is_seen").fit(_only(split, TRAIN))
     known_key = F.when(F.col("is_seen"), F.col("key")).otherwise(OTHER).alias("modified_features")
-    scored = checkpoint(model.transform(split).select("org_id", SPLIT, BILL, known_key, "prediction"))
+    scored = model.transform(split).select("org_id", SPLIT, BILL, known_key, "prediction")
+    scored = checkpoint(scored)
     held_out = _only(scored, TEST)
-
-    def quality() -> DataFrame:
-        return metrics.numeric_class_summary(scored, [SPLIT], BILL, "prediction")
-
-    ranked, reports, _ = side_by_side(
+    write_in_order(held_out, "org_id", ["prediction"], f"{output}/submission", header=False)
+    reports = publish_reports(
         venues.sparkSession,
-        [
-            lambda: with_rank(held_out, ["org_id"], "rank"),
-            lambda: publish_reports(venues.sparkSession, output, quality=quality),
-            lambda: write_in_order(held_out, "org_id", ["prediction"], f"{output}/submission", False),
-        ],
+        output,
+        quality=lambda: metrics.numeric_class_summary(scored, [SPLIT], BILL, "prediction"),
     )
+    ranked = with_rank(held_out, ["org_id"], "rank")
     line_no = (F.col("rank") + 1).alias("line_no")
     lines = ranked.select("org_id", line_no, "modified_features", "prediction")
     return JobResult(lines, reports, model)

@@ -32,7 +32,7 @@ codes AS (
 ),
 converted AS (
     SELECT row_no, src, target, column_name,
-           CASE kind WHEN 'numeric' THEN coalesce(finite, median) ELSE coalesce(code, -1) END AS value
+           if(kind = 'numeric', coalesce(finite, median), coalesce(code, -1)) AS value
     FROM cells JOIN kinds USING (column_name) LEFT JOIN codes USING (column_name, category)
 )
 SELECT row_no, src, {_FEATURES}, target

@@ -29,11 +29,12 @@ def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, columns and missing values of each raw table."""
-    profiles = [
-        missing_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in PROFILED_TABLES
-    ]
-    return reduce(lambda first, second: first.union(second), profiles)
+
+    def profile(name: str) -> DataFrame:
+        columns = missing_profile(read_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(lambda first, second: first.union(second), map(profile, PROFILED_TABLES))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ clean AS (FROM articles WHERE is_real IS NOT NULL)"""
 
 def _with_domain(table: str) -> str:
     return rf"""(
-    SELECT *, regexp_replace(coalesce(source_domain, ''), '^[{SPACE}]+|[{SPACE}]+$', '', 'g') AS bare,
+    SELECT *, regexp_replace(coalesce(source_domain, ''), '^[{SPACE}]+|[{SPACE}]+$', '', 'g')
+               AS bare,
            CASE WHEN regexp_matches(bare, '^https?://')
                 THEN regexp_extract(bare, 'https?://(?:www\.)?([^/:{SPACE}]+)', 1) END AS host,
            CASE WHEN bare = '' THEN 'unknown'

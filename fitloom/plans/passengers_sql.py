@@ -2,9 +2,9 @@
 
 CSV_ROUND_TRIP = """
 SELECT passenger_id, nullif(src, '') AS src, survived, pclass, nullif(full_name, '') AS full_name,
-       nullif(sex, '') AS sex, nullif(age, 'nan') AS age, sib_sp, parch,
-       nullif(ticket, '') AS ticket, nullif(fare, 'nan') AS fare, nullif(cabin, '') AS cabin,
-       nullif(embarked, '') AS embarked
+       nullif(sex, '') AS sex, if(isnan(age), NULL, age) AS age, sib_sp, parch,
+       nullif(ticket, '') AS ticket, if(isnan(fare), NULL, fare) AS fare,
+       nullif(cabin, '') AS cabin, nullif(embarked, '') AS embarked
 FROM passengers
 """
 

@@ -9,8 +9,7 @@ epochs AS (
 JOINED_STAGES = f"""
 WITH {LATEST_EPOCHS}
 SELECT run_id, CAST(row_number() OVER run - 1 AS INTEGER) AS step, stage, epoch,
-       nullif(loss, 'nan') AS loss, nullif(accuracy, 'nan') AS accuracy,
-       nullif(val_loss, 'nan') AS val_loss, nullif(val_accuracy, 'nan') AS val_accuracy,
+       if(isnan(COLUMNS('loss|accuracy')), NULL, COLUMNS('loss|accuracy')),
        coalesce(lead(stage) OVER run <> stage, false) AS is_boundary
 FROM epochs WINDOW run AS (PARTITION BY run_id ORDER BY stage, epoch)
 """

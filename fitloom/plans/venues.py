@@ -49,9 +49,14 @@ def read_clean_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_venues(read_table(spark, data_dir, "organisations"))
 
 
+def bill_counts(venues: DataFrame, weight: str | None = None) -> DataFrame:
+    """``n`` venues per combination of types, city and bill: all that most models need to know."""
+    return statistics.value_counts(venues, ["rubrics_id", "city", BILL], weight)
+
+
 def _bill_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """``venues`` per city, bill and list of type ``names``; counting first leaves few bags."""
-    counts = statistics.value_counts(read_clean_venues(spark, data_dir), ["rubrics_id", "city", BILL])
+    counts = bill_counts(read_clean_venues(spark, data_dir))
     coded = counts.withColumnRenamed("n", "venues").withColumn("codes", words(F.col("rubrics_id")))
     rubrics = read_table(spark, data_dir, "rubrics").select("rubric_id", "rubric_name")
     resolved = with_code_names(coded, "codes", rubrics, "names")

@@ -4,10 +4,11 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType
 
@@ -17,7 +18,8 @@ from fitloom.runtime.workspace import shared_folder
 PACKAGE = "fitloom"
 
 _lock = threading.Lock()
-_archives: dict[tuple[str, str], str] = {}
+_applications_with_package: set[str] = set()
+_compiled: dict[tuple[str, str], tuple[str, JavaObject]] = {}
 
 
 def _python_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -28,27 +30,34 @@ def _python_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def _archive(spark: SparkSession, name: str, files: Callable[[], Mapping[str, bytes]]) -> str:
-    """The path of a zip archive on shared storage, written once per application."""
-    key = (spark.sparkContext.applicationId, name)
-    if key not in _archives:
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
-            for file_name, content in files().items():
-                archive.writestr(file_name, content)
-        path = f"{shared_folder(spark)}/code/{uuid.uuid4().hex}-{name}"
-        filesystem.write_bytes(spark, path, buffer.getvalue())
-        _archives[key] = path
-    return _archives[key]
+def _write_archive(spark: SparkSession, suffix: str, files: Iterable[tuple[str, bytes]]) -> str:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in files:
+            archive.writestr(name, content)
+    path = f"{shared_folder(spark)}/code/{PACKAGE}-{uuid.uuid4().hex}.{suffix}"
+    filesystem.write_bytes(spark, path, buffer.getvalue())
+    return path
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers, whether or not it is installed there."""
-    name = f"{PACKAGE}.zip"
+    context = spark.sparkContext
     with _lock:
-        if (spark.sparkContext.applicationId, name) not in _archives:
-            files = dict(_python_files(resources.files(PACKAGE), PACKAGE))
-            spark.sparkContext.addPyFile(_archive(spark, name, lambda: files))
+        if context.applicationId not in _applications_with_package:
+            files = _python_files(resources.files(PACKAGE), PACKAGE)
+            context.addPyFile(_write_archive(spark, "zip", files))
+            _applications_with_package.add(context.applicationId)
+
+
+def _compile(spark: SparkSession, source: Traversable) -> tuple[str, JavaObject]:
+    """The path of a jar with the class in ``source``, and an instance of that class."""
+    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(source.read_text(encoding="utf-8"))
+    classes = compiler.getBytecodes()
+    files = [(f"{name.replace('.', '/')}.class", bytes(classes[name])) for name in classes]
+    loaded = compiler.getClassLoader().loadClass(f"{PACKAGE}.{source.name.removesuffix('.java')}")
+    return _write_archive(spark, "jar", files), loaded.newInstance()
 
 
 def register_java_function(
@@ -58,15 +67,13 @@ def register_java_function(
 
     It is compiled by Janino, which comes with Spark, so the library needs no build step.
     """
-    class_name = source.name.removesuffix(".java")
-
-    def compile_source() -> dict[str, bytes]:
-        compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-        compiler.cook(source.read_text(encoding="utf-8"))
-        classes = compiler.getBytecodes()
-        return {f"{found.replace('.', '/')}.class": bytes(classes[found]) for found in classes}
-
+    key = (spark.sparkContext.applicationId, name)
     with _lock:
-        if not spark.catalog.functionExists(name):
-            spark.sql(f"ADD JAR '{_archive(spark, f'{class_name}.jar', compile_source)}'")
-            spark.udf.registerJavaFunction(name, f"{PACKAGE}.{class_name}", returns)
+        if spark.catalog.functionExists(name):
+            return
+        if key not in _compiled:
+            _compiled[key] = _compile(spark, source)
+        jar, function = _compiled[key]
+        spark.sql(f"ADD JAR '{jar}'")
+        data_types = getattr(spark._jvm, "org.apache.spark.sql.types.DataType")
+        spark._jsparkSession.udf().register(name, function, data_types.fromJson(returns.json()))

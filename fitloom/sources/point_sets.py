@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import UNSIGNED_DECIMAL, is_finite
 from fitloom.operators.layout import evaluated_once
+from fitloom.sources.folders import read_folders
 
 _PADDING = r"[ \t\r]"
 _COUNT_LINE = rf"\A{_PADDING}*+\+?([0-9]++){_PADDING}*+\z"
@@ -16,10 +17,10 @@ _COORDINATE = rf"([+-]?{UNSIGNED_DECIMAL})"
 _POINT_LINE = rf"\A{_PADDING}*+{_COORDINATE}{_PADDING}++{_COORDINATE}{_PADDING}*+\z"
 
 
-def read_problem_files(spark: SparkSession, path: str) -> DataFrame:
-    """One problem per text file; its ``problem_id`` is the file's path."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", "value").toDF("problem_id", "body")
+def read_problem_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One problem per file in the folder; its ``problem_id`` is the file's name."""
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return read_folders(spark, folder).select("path", body).toDF("problem_id", "body")
 
 
 def _count(line: Column) -> Column:

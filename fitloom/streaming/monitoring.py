@@ -30,7 +30,7 @@ def _upsert(table: KeyedTable, changes: DataFrame, batch: int) -> None:
 
 
 def update_clean_news(articles: DataFrame, folder: str) -> DataFrame:
-    """Keep the cleaned articles up to date. A repeat with a lower number replaces the stored one."""
+    """Keep the cleaned articles up to date. Of two repeats the lower number stays."""
     cleaned = news.clean_articles(articles)
     table = _keyed_table(cleaned, f"{folder}/articles", cleaned.drop("row_no").columns)
     process_available(cleaned, folder, lambda changes, batch: _upsert(table, changes, batch))
@@ -46,7 +46,9 @@ def update_daily_accuracy(scores: DataFrame, folder: str) -> DataFrame:
         (argmax(F.col("probs")) == F.col("true_class")).alias("is_hit"),
     )
     keys, n, hits = [*evaluation.GROUP, "score_day"], F.count("*"), F.count_if("is_hit")
-    daily = outcomes.groupBy(*keys).agg(n.alias("n"), hits.alias("hits"), (hits / n).alias("accuracy"))
+    daily = outcomes.groupBy(*keys).agg(
+        n.alias("n"), hits.alias("hits"), (hits / n).alias("accuracy")
+    )
     table = _keyed_table(daily, f"{folder}/daily_accuracy", keys)
     process_available(daily, folder, lambda changes, batch: _upsert(table, changes, batch))
     return table.read()

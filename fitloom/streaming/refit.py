@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from fitloom.operators.statistics import value_counts
-from fitloom.plans.bills import bill_counts, rubric_city_median
-from fitloom.plans.venues import BILL, clean_venues
+from fitloom.plans.bills import rubric_city_median
+from fitloom.plans.venues import BILL, bill_counts, clean_venues
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint
 from fitloom.sources.versions import VersionedFolder

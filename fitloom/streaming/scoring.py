@@ -40,7 +40,7 @@ class ScoringJob:
 def stream_bill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every venue's bill, estimated on arrival by a saved type-and-city median model."""
     table, folder = read_table(spark, data_dir, "organisations"), scratch_folder(spark, "bills")
-    counts = checkpoint(bills.bill_counts(venues.clean_venues(table)))
+    counts = checkpoint(venues.bill_counts(venues.clean_venues(table)))
     bills.rubric_city_median().fit(counts).save(f"{folder}/model")
     score = ScoringJob(f"{folder}/model", BILL_COLUMNS)
     return backfill(table, lambda rows, own: score(venues.with_plain_texts(rows), own), folder)

@@ -1,9 +1,10 @@
 """Helpers shared by the tests: sample folders, DuckDB access and tolerant row comparison."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -88,3 +89,16 @@ def area_under_curve(labels: Iterable[int], scores: Iterable[float]) -> float:
     negatives = [score for label, score in pairs if label == 0]
     wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
     return wins / (len(positives) * len(negatives))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def csv_lines(folder: Path | str) -> list[str]:
+    """The lines of a folder's part files, in the order of their names."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
