@@ -62,6 +62,20 @@ def vector_of_cells(cells: Column, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
 
 
+def scale_cells(cells: Column, factors: Column) -> Column:
+    """Multiply each entry of a sparse row by the factor at its index."""
+    return F.transform(cells, lambda own: cell(own["index"], own["value"] * factors[own["index"]]))
+
+
+def unit_length(cells: Column) -> Column:
+    """Scale a sparse row without zero entries to Euclidean length 1."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(cells, lambda own: cell(own["index"], own["value"] / F.sqrt(squares)))
+
+    return F.aggregate(cells["value"], F.lit(0.0), lambda total, x: total + x * x, scaled)
+
+
 def concat_cells(blocks: Sequence[tuple[Column, int]]) -> Column:
     """Put sparse rows side by side; each block is its cells and its width."""
 
