@@ -15,6 +15,11 @@ from fitloom.runtime.session import build_session
 from fitloom.sources.folders import read_folders
 from fitloom.sources.pictures import read_by_split
 from fitloom.sources.point_sets import read_problem_files
+from fitloom.sources.versions import VersionedFolder
+from fitloom.streaming import intake, monitoring
+from fitloom.streaming.refit import IncrementalBillModel
+from fitloom.streaming.runner import watch_files, watch_tables
+from fitloom.streaming.scoring import ScoringJob
 
 Args = argparse.Namespace
 
@@ -24,6 +29,11 @@ BILL_JOBS = {
     "submit": bills.submit_key_medians,
     "boost": bills.boost_bills,
 }
+WATCHED_TABLES = {
+    "clean-news": (monitoring.ARTICLE_SCHEMA, monitoring.update_clean_news),
+    "daily-accuracy": (monitoring.SCORE_SCHEMA, monitoring.update_daily_accuracy),
+    "best-epochs": (monitoring.LOG_SCHEMA, monitoring.update_best_epochs),
+}
 
 
 def _customers(spark: SparkSession, args: Args) -> JobResult:
@@ -76,13 +86,38 @@ def _margins(spark: SparkSession, args: Args) -> JobResult:
     return point_problems.solve_problems(problems, args.rule, args.output)
 
 
+def _watch(spark: SparkSession, args: Args) -> JobResult:
+    """Bring a table up to date with what has arrived. Reuse the output folder on every run."""
+    if args.table == "pictures":
+        table = intake.take_in_pictures(watch_files(spark, args.inbox), args.output)
+    else:
+        schema, update = WATCHED_TABLES[args.table]
+        table = update(watch_tables(spark, args.inbox, schema), args.output)
+    return JobResult(table, {args.table: table})
+
+
+def _score(spark: SparkSession, args: Args) -> JobResult:
+    """Score the rows that have arrived with a saved model. Reuse the output folder on every run."""
+    rows = watch_tables(spark, args.inbox, args.schema)
+    table = ScoringJob(args.model, args.columns.split(","))(rows, args.output)
+    return JobResult(table, {"predictions": table})
+
+
+def _refit(spark: SparkSession, args: Args) -> JobResult:
+    """Merge a delivery of venues into a stored bill model. Reuse the output folder on every run."""
+    model = IncrementalBillModel(VersionedFolder(spark, args.output))
+    model.deliver(read_venues_csv(spark, args.venues))
+    medians = model.medians()
+    return JobResult(medians, {"medians": medians})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one whole job on files.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def add_job(name: str, run: Callable, **inputs: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option, meaning in {**inputs, "output": "a new folder for the results"}.items():
+        for option, meaning in {**inputs, "output": "folder for the results"}.items():
             job.add_argument(f"--{option}", required=True, help=meaning)
         job.set_defaults(run=run)
         return job
@@ -109,6 +144,16 @@ def _parser() -> argparse.ArgumentParser:
     job = add_job("margins", _margins, problems="folder with one text file per problem")
     job.add_argument("--table", action="store_true", help="read Parquet rows of problem_id, body")
     job.add_argument("--rule", choices=point_problems.SOLVERS, default="strict")
+
+    inbox = "folder in which files arrive"
+    job = add_job("watch", _watch, inbox=inbox)
+    job.add_argument("--table", choices=[*WATCHED_TABLES, "pictures"], required=True)
+
+    job = add_job("score", _score, inbox=inbox, model="saved pipeline model")
+    job.add_argument("--schema", required=True, help="of the arriving Parquet files, as DDL")
+    job.add_argument("--columns", required=True, help="comma-separated columns to store")
+
+    add_job("refit", _refit, venues="organisations CSV")
     return parser
 
 

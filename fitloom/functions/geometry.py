@@ -4,7 +4,7 @@ Point lists are ``array<struct<x, y>>`` with the pivot at the origin; inside tas
 complex number. A line through the origin is given by the angle of its normal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,26 @@ _FEW_PAIRS = 1024
 _OVERLAP = 1e-6
 
 
-def convex_hull(points: Column) -> Column:
-    """The corners of a point list. Every extreme projection of the list is reached at one."""
-
+def _thinned(points: Column, keep: Callable[[np.ndarray], np.ndarray]) -> Column:
     @F.arrow_udf(POINTS_TYPE)
-    def hulls(lists: pa.Array) -> pa.Array:
-        corners = [_hull(own) for own in _point_sets(lists)]
-        flat = np.concatenate([np.empty(0, complex), *corners])
-        offsets = pa.array(np.cumsum([0, *map(len, corners)]), pa.int32())
+    def thin_out(lists: pa.Array) -> pa.Array:
+        kept = [keep(own) for own in _point_sets(lists)]
+        flat = np.concatenate([np.empty(0, complex), *kept])
+        offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
         values = pa.StructArray.from_arrays([flat.real.copy(), flat.imag.copy()], ["x", "y"])
         return pa.ListArray.from_arrays(offsets, values)
 
-    return hulls(points)
+    return thin_out(points)
+
+
+def distinct_points(points: Column) -> Column:
+    """A point list without repeats. Spark's ``array_distinct`` is quadratic on structs."""
+    return _thinned(points, np.unique)
+
+
+def convex_hull(points: Column) -> Column:
+    """The corners of a point list. Every extreme projection of the list is reached at one."""
+    return _thinned(points, _hull)
 
 
 def widest_normals(a: Column, b: Column) -> Column:

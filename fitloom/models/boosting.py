@@ -36,6 +36,13 @@ def _feature_array(features: Sequence[str]) -> Column:
     return F.array(*[F.zeroifnull(named(name).cast("double")) for name in features])
 
 
+def _laid_out(examples: DataFrame, row_id: str, n_rows: int) -> DataFrame:
+    """MLlib samples by position, so rows get the same place whatever order they came in."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, n_rows // _ROWS_PER_PARTITION)
+    return examples.repartition(partitions, row_id).sortWithinPartitions(row_id).drop(row_id)
+
+
 def _curvature() -> Column:
     probability = sigmoid(F.col("margin"))
     return F.greatest(probability * (1 - probability), F.lit(_SMALLEST_CURVATURE))
@@ -99,7 +106,7 @@ class BoostedClassifier(Learner):
         return rounds >= min(self.max_rounds, best + self.patience)
 
     def _start(self, rows: DataFrame) -> tuple[DataFrame, int, float]:
-        """Lay the rows out the same way on every run, with class weights and even odds."""
+        """The rows with class weights and even odds, the validation size and the curvature."""
         is_val, label = F.col("is_val"), F.col("label")
         examples, seen = checkpoint_observing(
             rows.select(
@@ -115,9 +122,7 @@ class BoostedClassifier(Learner):
         positives, negatives = seen["positives"], seen["negatives"]
         if not positives or not negatives:
             return examples, seen["n_val"], 0.0
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, (positives + negatives) // _ROWS_PER_PARTITION)
-        laid_out = examples.repartition(partitions, "id").sortWithinPartitions("id").drop("id")
+        laid_out = _laid_out(examples, "id", positives + negatives)
         weight = F.when(label == 1, negatives / positives).otherwise(1.0)
         weighted = laid_out.withColumns({"weight": weight, "margin": F.lit(0.0)})
         state, curvature = self._store(weighted)
@@ -221,6 +226,7 @@ class MulticlassBooster(Learner):
     features: str
     width: int
     label: str
+    row_id: str
     rounds: int = 8
     rate: float = 0.5
     depth: int = 4
@@ -237,7 +243,8 @@ class MulticlassBooster(Learner):
         model = MulticlassBoosterModel(self.features, self.width, usable, list(sizes), [])
         if len(sizes) < 2 or not usable:
             return model
-        examples = checkpoint(model.with_vector(rows).select("_vector", self.label))
+        examples = model.with_vector(_laid_out(rows, self.row_id, n_rows))
+        examples = checkpoint(examples.select("_vector", self.label))
 
         def against_rest(value: Any) -> GBTClassificationModel:
             is_class = F.col(self.label) == value

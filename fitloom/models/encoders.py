@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named, without_nan
 from fitloom.functions.numbers import finite_or_null
-from fitloom.functions.text import words
+from fitloom.functions.text import or_empty, words
 from fitloom.models.base import FittedModel, Learner
 from fitloom.operators.layout import stack
 from fitloom.operators.lookup import Lookup, attach_all, row_bytes
@@ -24,6 +24,29 @@ UNSEEN_CODE = -1
 OTHER = "other"
 
 
+@dataclass(eq=False)
+class ConstantFiller(FittedModel):
+    """Replaces the missing values of some columns by a constant for each."""
+
+    fillers: dict[str, str | float]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows.fillna(self.fillers)
+
+
+@dataclass(eq=False)
+class CompositeKey(FittedModel):
+    """Adds several text columns joined into one; a missing text counts as the empty one."""
+
+    columns: Sequence[str]
+    separator: str
+    output: str
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        parts = [or_empty(F.col(name)) for name in self.columns]
+        return rows.withColumn(self.output, F.concat_ws(self.separator, *parts))
+
+
 @dataclass(eq=False)
 class OrdinalEncoder(Learner):
     """Learns codes 0, 1, 2... for each column's distinct texts, in code point order."""

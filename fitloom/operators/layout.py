@@ -2,8 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so it runs no tasks for it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -84,16 +84,18 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
+    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
     # The input partition spreads even identical rows, and is the same when a task is retried.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = _left_join(
-        rows.withColumn("_salt", own_salt),
-        lookup.table.withColumn("_salt", every_salt),
-        [*lookup.keys, "_salt"],
-    )
-    return joined.drop("_salt")
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        hashed = frame.withColumn("_key_hash", F.xxhash64(*lookup.keys))
+        return hashed.withColumn("_salt", salt).drop("_key_hash")
+
+    # The hint keeps Spark from broadcasting the table after all, on an estimate that is too low.
+    table = salted(lookup.table, every_salt).hint("merge")
+    return _left_join(salted(rows, own_salt), table, [*lookup.keys, "_salt"]).drop("_salt")
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.geometry import candidates_near_widest, convex_hull, widest_normals
+from fitloom.functions import geometry
 from fitloom.runtime.shipping import ship_package
 
 NO_LINE = -1.0
@@ -36,7 +36,7 @@ def _centred(parsed: DataFrame) -> DataFrame:
 
     ship_package(parsed.sparkSession)
     centred = parsed.withColumns({side: F.transform(side, offset) for side in "ab"})
-    return centred.withColumns({f"hull_{side}": convex_hull(F.col(side)) for side in "ab"})
+    return centred.withColumns({f"hull_{side}": geometry.convex_hull(F.col(side)) for side in "ab"})
 
 
 def _unit(angle: Column) -> Column:
@@ -93,13 +93,14 @@ def _best_margins(
 
 def exact_margins(parsed: DataFrame) -> DataFrame:
     """The ``margin`` of the widest of all strictly separating lines, or -1 if there is none."""
-    return _best_margins(parsed, widest_normals(F.col("a"), F.col("b")), [0.0], _strict_value)
+    normals = geometry.widest_normals(F.col("a"), F.col("b"))
+    return _best_margins(parsed, normals, [0.0], _strict_value)
 
 
 def strict_margins(parsed: DataFrame) -> DataFrame:
     """The ``margin`` of the widest *candidate* line that strictly separates the sets, or -1."""
     turns = (0.0, STRICT_TURN, -STRICT_TURN)
-    normals = candidates_near_widest(F.col("a"), F.col("b"), turns, ZERO_SUM)
+    normals = geometry.candidates_near_widest(F.col("a"), F.col("b"), turns, ZERO_SUM)
     return _best_margins(parsed, normals, turns, _strict_value)
 
 
@@ -107,13 +108,14 @@ def tolerant_margins(parsed: DataFrame) -> DataFrame:
     """Like :func:`strict_margins`, but points may touch a line that has A on its negative side."""
     turns = (0.0, TOLERANCE, -TOLERANCE)
     just_below = math.nextafter(TOLERANCE, 0)
-    normals = candidates_near_widest(F.col("a"), F.col("b"), turns, just_below)
+    normals = geometry.candidates_near_widest(F.col("a"), F.col("b"), turns, just_below)
     return _best_margins(parsed, normals, turns, _tolerant_value)
 
 
 def _tiles(centred: DataFrame) -> DataFrame:
     """Cut each problem into pieces of bounded work and spread them over the cluster."""
-    tiles = centred.select("problem_id", "hull_a", "hull_b", "a", "b")
+    sides = [geometry.distinct_points(F.col(side)).alias(side) for side in "ab"]
+    tiles = centred.select("problem_id", "hull_a", "hull_b", *sides)
     for side in "ab":
         starts = F.sequence(F.lit(1), F.array_size(side), F.lit(_TILE_POINTS))
         tiles = tiles.withColumn(f"start_{side}", F.explode(starts))
@@ -142,7 +144,7 @@ def candidate_extents(parsed: DataFrame) -> DataFrame:
 
     Directions count in ten-millionths of a turn. Extents below 1e-5 in magnitude are given as 0.
     """
-    axes = _tiles(_centred(parsed)).select(
+    axes = _tiles(_centred(parsed.where(F.isnull("reason")))).select(
         "problem_id", "hull_a", "hull_b", F.explode(_tile_axes()).alias("direction")
     )
     normals = axes.withColumn("normal", _unit(F.col("direction") * math.tau / DIRECTIONS_PER_TURN))

@@ -13,7 +13,7 @@ from fitloom.functions.scores import binary_log_loss, categorical_log_loss
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import OrderedGroups, running_sum
 from fitloom.operators.statistics import rank_sums, two_sample_counts, value_counts
-from fitloom.runtime.workspace import checkpoint_observing
+from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
 MACRO_AVERAGE = "macro avg"
 WEIGHTED_AVERAGE = "weighted avg"
@@ -83,20 +83,17 @@ def confusion_matrix(
 ) -> DataFrame:
     """The count ``n`` of every ordered pair of a group's classes, empty cells included.
 
-    Rows are counted first, so what is gathered per group is one matrix and not its rows.
+    Rows are counted first; the empty cells come from each group's short list of classes.
     """
-    cells = value_counts(frame, [*keys, truth, prediction])
-    pair = F.array(truth, prediction)
-    matrices = cells.groupBy(*keys).agg(
-        F.array_union(F.collect_set(truth), F.collect_set(prediction)).alias("_classes"),
-        F.map_from_entries(F.collect_list(F.struct(pair, "n"))).alias("_counts"),
-    )
-    matrix_rows = matrices.withColumn(truth, F.explode("_classes")).withColumn(
-        "_counts", F.map_filter("_counts", lambda classes, _: classes[0] == F.col(truth))
+    cells = checkpoint(value_counts(frame, [*keys, truth, prediction]))
+    classes = F.array_union(F.collect_set(truth), F.collect_set(prediction))
+    zeros = (
+        cells.groupBy(*keys)
+        .agg(classes.alias("_classes"))
+        .withColumn(truth, F.explode("_classes"))
+        .select(*keys, truth, F.explode("_classes"), F.lit(0))
     )
-    grid = matrix_rows.withColumn(prediction, F.explode("_classes"))
-    count = F.zeroifnull(F.try_element_at(F.col("_counts"), pair))
-    return grid.select(*keys, truth, prediction, count.alias("n"))
+    return value_counts(cells.union(zeros), [*keys, truth, prediction], weight="n")
 
 
 def _class_scores(frame: DataFrame, keys: Sequence[str], truth: str, prediction: str) -> DataFrame:

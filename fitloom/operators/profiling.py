@@ -93,8 +93,10 @@ def approximate_category_counts(
     cells = stack(frame, texts, "column_name", "_category", keys)
     # The sketch ignores empty strings, so it is fed their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("_category"), log_registers)
+    # A merged sketch is estimated from its registers alone, whatever order the rows came in.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return cells.groupBy(*keys, "column_name").agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("approx_categories")
+        F.count("*").alias("n_rows"), estimate.alias("approx_categories")
     )
 
 

@@ -1,24 +1,33 @@
 """Predicting a venue's average bill, from constant baselines up to boosted trees."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numbers import finite_or_null
+from fitloom.functions.numbers import is_finite
 from fitloom.functions.vectors import cell
+from fitloom.models.base import FittedModel
 from fitloom.models.baselines import GroupStatistic
 from fitloom.models.boosting import MulticlassBooster
-from fitloom.models.encoders import OTHER, MultiHotEncoder, MultiHotEncoderModel, RareValuePooler
+from fitloom.models.encoders import (
+    OTHER,
+    CompositeKey,
+    ConstantFiller,
+    MultiHotEncoder,
+    MultiHotEncoderModel,
+    RareValuePooler,
+)
 from fitloom.operators import metrics
 from fitloom.operators.cleaning import within_cap
 from fitloom.operators.layout import spread, stack
 from fitloom.operators.ordering import with_rank
 from fitloom.operators.sampling import SPLIT, TEST, TRAIN, stratified_split
 from fitloom.plans.outputs import JobResult, publish_reports
-from fitloom.plans.venues import BILL, BILL_CAP, CITIES, bill_counts, clean_venues
+from fitloom.plans.venues import BILL, BILL_CAP, CITIES, FILLERS, bill_counts, clean_venues
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint, scratch_folder
 from fitloom.sources.delimited import write_in_order
@@ -34,10 +43,8 @@ REGRESSORS = ("mean", "city_mean")
 
 
 def split_venues(venues: DataFrame) -> DataFrame:
-    """Clean the venues, hold out a third of each bill value and add the ``key`` of both bags."""
-    key = F.concat_ws(KEY_SEPARATOR, "rubrics_id", "features_id")
-    split = stratified_split(clean_venues(venues), BILL, "org_id", {TEST: TEST_SHARE})
-    return split.withColumn("key", key)
+    """Clean the venues and hold out a third of those with each bill."""
+    return stratified_split(clean_venues(venues), BILL, "org_id", {TEST: TEST_SHARE})
 
 
 def _read_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +59,23 @@ def rubric_city_median(output: str = "prediction") -> Pipeline:
     """Pools rare type combinations, then learns medians per type and city, from bill counts."""
     return Pipeline(
         stages=[
+            ConstantFiller(FILLERS),
             RareValuePooler("rubrics_id", "modified_rubrics", MIN_RUBRIC_ROWS, weight="n"),
             GroupStatistic(BILL, "median", ["modified_rubrics", "city"], output, weight="n"),
         ]
     )
 
 
+def key_median(output: str = "prediction") -> Pipeline:
+    """Learns the median of the venues that have the very same two bags of codes."""
+    return Pipeline(
+        stages=[
+            CompositeKey(["rubrics_id", "features_id"], KEY_SEPARATOR, "key"),
+            GroupStatistic(BILL, "median", ["key"], output, seen_flag="is_seen"),
+        ]
+    )
+
+
 def fit_bill_models(train: DataFrame, names: Sequence[str] = COMPARED_MODELS) -> PipelineModel:
     """Fit the named models at once. The result adds one prediction column per name."""
     from_counts = {
@@ -69,8 +87,9 @@ def fit_bill_models(train: DataFrame, names: Sequence[str] = COMPARED_MODELS) ->
     }
     counts = checkpoint(bill_counts(train))
     fits = {name: partial(learner.fit, counts) for name, learner in from_counts.items()}
-    fits["key_median"] = partial(GroupStatistic(BILL, "median", ["key"], "key_median").fit, train)
-    return PipelineModel(side_by_side(train.sparkSession, [fits[name] for name in names]))
+    fits["key_median"] = partial(key_median("key_median").fit, train)
+    models = side_by_side(train.sparkSession, [fits[name] for name in names])
+    return PipelineModel([ConstantFiller(FILLERS), *models])
 
 
 def _predict(venues: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -83,18 +102,29 @@ def _row_per_model(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     return stacked.where(F.isnotnull("prediction"))
 
 
-def _fit_matrix(venues: DataFrame) -> tuple[DataFrame, MultiHotEncoderModel]:
-    inputs = venues.select(
-        "org_id",
-        SPLIT,
-        (F.col("city") == CITIES[0]).cast("int").alias("city"),
-        "rating",
-        "rubrics_id",
-        "features_id",
-    )
-    bags = {"rubric": "rubrics_id", "feature": "features_id"}
-    encoder = MultiHotEncoder(["city", "rating"], bags, ["feature"]).fit(_only(inputs, TRAIN))
-    return encoder.transform(inputs), encoder
+@dataclass(eq=False)
+class VenueMatrix(FittedModel):
+    """Adds ``cells``, a venue's sparse row: city flag, rating, known codes and unseen features."""
+
+    encoder: MultiHotEncoderModel
+
+    @classmethod
+    def learn(cls, venues: DataFrame) -> "VenueMatrix":
+        """Give every code of these venues a column."""
+        bags = {"rubric": "rubrics_id", "feature": "features_id"}
+        return cls(MultiHotEncoder(["city", "rating"], bags, ["feature"]).fit(venues))
+
+    def entries(self, venues: DataFrame, *keep: str) -> DataFrame:
+        """One row per venue and non-zero cell."""
+        city = (F.col("city") == CITIES[0]).cast("int").alias("city")
+        inputs = venues.select("org_id", *keep, city, "rating", "rubrics_id", "features_id")
+        return self.encoder.transform(inputs)
+
+    def _transform(self, venues: DataFrame) -> DataFrame:
+        cells = F.sort_array(F.collect_list(cell(F.col("col_index"), F.col("value"))))
+        finite = self.entries(venues).where(is_finite(F.col("value")))
+        sparse_rows = finite.groupBy("org_id").agg(cells.alias("cells"))
+        return venues.join(sparse_rows.hint("merge"), "org_id", "left")
 
 
 def compare_models(venues: DataFrame, output: str) -> JobResult:
@@ -118,7 +148,7 @@ def compare_models(venues: DataFrame, output: str) -> JobResult:
 def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
     """Predict held-out bills from venues with the very same codes; write one number per line."""
     split = split_venues(venues)
-    model = GroupStatistic(BILL, "median", ["key"], seen_flag="is_seen").fit(_only(split, TRAIN))
+    model = key_median().fit(_only(split, TRAIN))
     known_key = F.when(F.col("is_seen"), F.col("key")).otherwise(OTHER).alias("modified_features")
     scored = model.transform(split).select("org_id", SPLIT, BILL, known_key, "prediction")
     scored = checkpoint(scored)
@@ -137,21 +167,20 @@ def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
 
 def boost_bills(venues: DataFrame, output: str) -> JobResult:
     """Train multiclass boosted trees on the sparse venue matrix, with the bill as the class."""
-    split = split_venues(venues).withColumn("rating", finite_or_null(F.col("rating")))
-    split = checkpoint(spread(split.drop("key")))
-    matrix, encoder = _fit_matrix(split)
-    cells = F.sort_array(F.collect_list(cell(F.col("col_index"), F.col("value"))))
-    sparse_rows = matrix.groupBy("org_id").agg(cells.alias("cells"))
-    examples = checkpoint(split.select("org_id", SPLIT, BILL).join(sparse_rows, "org_id", "left"))
-    model = MulticlassBooster("cells", encoder.width, BILL).fit(_only(examples, TRAIN))
+    split = checkpoint(spread(split_venues(venues)))
+    matrix = VenueMatrix.learn(_only(split, TRAIN))
+    examples = checkpoint(matrix.transform(split).select("org_id", SPLIT, BILL, "cells"))
+    learner = MulticlassBooster("cells", matrix.encoder.width, BILL, "org_id")
+    booster = learner.fit(_only(examples, TRAIN))
     prediction = F.col("prediction").cast("double")
-    scored = checkpoint(model.transform(examples).select("org_id", SPLIT, BILL, prediction))
+    scored = checkpoint(booster.transform(examples).select("org_id", SPLIT, BILL, prediction))
 
     def quality() -> DataFrame:
         summary = metrics.numeric_class_summary(_only(scored, TEST), [SPLIT], BILL, "prediction")
         return summary.select(SPLIT, F.bround("balanced_accuracy", 2).alias("balanced_accuracy"))
 
-    return JobResult(scored, publish_reports(venues.sparkSession, output, quality=quality), model)
+    reports = publish_reports(venues.sparkSession, output, quality=quality)
+    return JobResult(scored, reports, PipelineModel([matrix, booster]))
 
 
 def bill_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +203,9 @@ def bill_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_multi_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero cells of the venue matrix: city, rating, known codes and unseen features."""
-    matrix, _ = _fit_matrix(spread(_read_split(spark, data_dir)))
-    return matrix.select("org_id", "col_index", SPLIT, "col_name", "value")
+    split = spread(_read_split(spark, data_dir))
+    entries = VenueMatrix.learn(_only(split, TRAIN)).entries(split, SPLIT)
+    return entries.select("org_id", "col_index", SPLIT, "col_name", "value")
 
 
 def bill_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ def tokens(text: str) -> str:
     return rf"regexp_extract_all(lower(coalesce({text}, '')), '[\p{{L}}\p{{N}}_]{{2,}}')"
 
 
+def without_nan(value: str) -> str:
+    """NaN as null. DuckDB may fold ``isnan`` away on Parquet statistics, which leave NaN out."""
+    return f"if(CAST({value} AS VARCHAR) LIKE '%nan', NULL, {value})"
+
+
 def number(cell: str) -> str:
     """A cell read as a number with decimal commas, or null."""
     text = f"trim(replace({cell}, ',', '.'), ' ')"

@@ -212,8 +212,8 @@ def news_title_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_encoder(spark, data_dir).embed(titles, "title").drop("title")
 
 
-def news_epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
-    """Each article's batch of 32 for evaluation and, freshly shuffled, in each training epoch."""
+def news_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's batch of 32 for evaluation and, freshly shuffled, in three training epochs."""
     numbers = read_articles(spark, data_dir).select("row_no")
-    batches = epoch_batches(numbers, "row_no", BATCH_SIZE, epochs)
+    batches = epoch_batches(numbers, "row_no", BATCH_SIZE, epochs=3)
     return batches.select("epoch", "row_no", "eval_batch", "position", "train_batch")

@@ -1,9 +1,11 @@
 """Reading and encoding passengers, stated in DuckDB SQL."""
 
-CSV_ROUND_TRIP = """
+from fitloom.plans.common_sql import without_nan
+
+CSV_ROUND_TRIP = f"""
 SELECT passenger_id, nullif(src, '') AS src, survived, pclass, nullif(full_name, '') AS full_name,
-       nullif(sex, '') AS sex, if(isnan(age), NULL, age) AS age, sib_sp, parch,
-       nullif(ticket, '') AS ticket, if(isnan(fare), NULL, fare) AS fare,
+       nullif(sex, '') AS sex, {without_nan("age")} AS age, sib_sp, parch,
+       nullif(ticket, '') AS ticket, {without_nan("fare")} AS fare,
        nullif(cabin, '') AS cabin, nullif(embarked, '') AS embarked
 FROM passengers
 """

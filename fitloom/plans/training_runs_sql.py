@@ -1,5 +1,7 @@
 """The training rules stated in DuckDB SQL, the sequential ones as recursions over the epochs."""
 
+from fitloom.plans.common_sql import without_nan
+
 LATEST_EPOCHS = """
 epochs AS (
     FROM epoch_logs
@@ -9,7 +11,7 @@ epochs AS (
 JOINED_STAGES = f"""
 WITH {LATEST_EPOCHS}
 SELECT run_id, CAST(row_number() OVER run - 1 AS INTEGER) AS step, stage, epoch,
-       if(isnan(COLUMNS('loss|accuracy')), NULL, COLUMNS('loss|accuracy')),
+       {without_nan("COLUMNS('loss|accuracy')")},
        coalesce(lead(stage) OVER run <> stage, false) AS is_boundary
 FROM epochs WINDOW run AS (PARTITION BY run_id ORDER BY stage, epoch)
 """

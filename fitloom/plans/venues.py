@@ -16,6 +16,8 @@ BILL = "average_bill"
 BILL_CAP = 2500
 BILL_STEP = 500
 CITIES = ("msk", "spb")
+# A missing city or list of types is a group of its own, together with the empty one.
+FILLERS = {"city": "", "rubrics_id": ""}
 
 _VENUE_TYPES = {
     "org_id": "string",
@@ -34,14 +36,9 @@ def read_venues_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed.withColumn("org_id", F.col("org_id").cast("decimal(38, 0)"))
 
 
-def with_plain_texts(venues: DataFrame) -> DataFrame:
-    """Let a missing city or bag of codes count as the empty string."""
-    return venues.fillna("", ["city", "rubrics_id", "features_id"])
-
-
 def clean_venues(venues: DataFrame) -> DataFrame:
     """The venues whose bill is known and no outlier."""
-    return with_plain_texts(venues.where(within_cap(F.col(BILL), BILL_CAP)))
+    return venues.where(within_cap(F.col(BILL), BILL_CAP)).fillna(FILLERS)
 
 
 def read_clean_venues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line and the tests use."""
+"""Starting a Spark session, and supplying defaults to one that is already running."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the user has left unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -13,6 +13,8 @@ from fitloom.runtime import filesystem
 from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.workspace import checkpoint_observing
 
+FILE_SCHEMA = "path string, content binary"
+
 _FILES_PER_TASK = 1000
 _FILES_PER_BATCH = 16
 
@@ -58,4 +60,4 @@ def read_folders(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
     listing = one_per_folder.mapInArrow(list_files, "path string")
     paths, seen = checkpoint_observing(listing, n=F.count("*"))
     tasks = max(spark.sparkContext.defaultParallelism, seen["n"] // _FILES_PER_TASK)
-    return paths.repartition(tasks, "path").mapInArrow(read_files, "path string, content binary")
+    return paths.repartition(tasks, "path").mapInArrow(read_files, FILE_SCHEMA)

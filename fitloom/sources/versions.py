@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.operators.layout import no_rows
+from fitloom.operators.lookup import Lookup
 from fitloom.runtime import filesystem
 
 # Every so many batches a keyed table is written whole, which bounds what a read must merge.
@@ -70,7 +72,7 @@ class AppendTable:
         """The rows in some batches' folders, with the batch number as ``version``."""
         schema = StructType([*self.schema]).add("version", "long")
         if not folders:
-            return self.folder.spark.createDataFrame([], schema)
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.root)
         return reader.parquet(*folders).select(*schema.names)
 
@@ -98,9 +100,11 @@ class KeyedTable:
         """The current row of every key."""
         return self._merged(self._since_snapshot())
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that a batch stored: its changes, or the whole table if it was a snapshot."""
-        return self._log.read_batches([self.folder.committed()[batch]]).drop("version")
+    def groups_touched_by(self, batch: int, group: Sequence[str]) -> DataFrame:
+        """The current rows of each group, given by some of the keys, that a batch wrote to."""
+        written = self._log.read_batches([self.folder.committed()[batch]])
+        touched = Lookup.store(written.groupBy(*group).agg(F.lit(True).alias("_touched")), group)
+        return self._merged(touched.attach(self._since_snapshot()).where("_touched"))
 
     def _since_snapshot(self) -> DataFrame:
         done = self.folder.committed()
@@ -108,7 +112,7 @@ class KeyedTable:
         return self._log.read_batches([path for number, path in done.items() if number >= snapshot])
 
     def _merged(self, log: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
-        return log.groupBy(*self.keys).agg(newest).select(
-            *[name if name in self.keys else f"_row.{name}" for name in self.schema.names]
-        )
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = F.max_by(F.struct(*values), "version").alias("_row")
+        columns = [name if name in self.keys else f"_row.{name}" for name in self.schema.names]
+        return log.groupBy(*self.keys).agg(newest).select(*columns)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fitloom.operators.images import decode
 from fitloom.plans.pictures import CLASSES, read_picture_files
 from fitloom.runtime.workspace import scratch_folder
+from fitloom.sources.folders import FILE_SCHEMA
 from fitloom.sources.pictures import class_pictures
 from fitloom.sources.versions import AppendTable, VersionedFolder
 from fitloom.streaming.runner import backfill, process_available
@@ -49,4 +50,4 @@ def take_in_pictures(files: DataFrame, folder: str, classes: Sequence[str] = CLA
 def stream_image_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pictures, readable pictures and pixels per class after all files have streamed in."""
     files = read_picture_files(spark, data_dir)
-    return backfill(files, take_in_pictures, scratch_folder(spark, "picture-stream"))
+    return backfill(files, FILE_SCHEMA, take_in_pictures, scratch_folder(spark, "pictures"))

@@ -1,7 +1,6 @@
 """Stateful jobs that keep a table right however late or often its rows arrive.
 
 No row is ever too late, so they use no watermark and their state grows with the distinct keys.
-At large scale, run them with Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,15 @@ from fitloom.runtime.workspace import scratch_folder
 from fitloom.sources.versions import KeyedTable, VersionedFolder
 from fitloom.streaming.runner import backfill, process_available
 
+ARTICLE_SCHEMA = (
+    "row_no long, title string, news_url string, source_domain string, tweet_num long, is_real int"
+)
+SCORE_SCHEMA = (
+    "score_id long, model_name string, split string, true_class int, probs array<float>, "
+    "scored_at timestamp"
+)
+LOG_SCHEMA = "run_id long, stage int, epoch int, val_loss double, logged_at timestamp"
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -66,8 +74,7 @@ def update_best_epochs(logs: DataFrame, folder: str) -> DataFrame:
 
     def write_batch(changes: DataFrame, batch: int) -> None:
         _upsert(epochs, changes, batch)
-        touched = epochs.written_by(batch).select("run_id").distinct()
-        runs.upsert(best_epochs(epochs.read()).join(touched, "run_id"), batch)
+        runs.upsert(best_epochs(epochs.groups_touched_by(batch, runs.keys)), batch)
 
     process_available(entries, folder, write_batch)
     return runs.read()
@@ -76,16 +83,16 @@ def update_best_epochs(logs: DataFrame, folder: str) -> DataFrame:
 def stream_news_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned news table after all raw articles have streamed in."""
     articles = news.read_articles(spark, data_dir)
-    return backfill(articles, update_clean_news, scratch_folder(spark, "news-stream"))
+    return backfill(articles, ARTICLE_SCHEMA, update_clean_news, scratch_folder(spark, "articles"))
 
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily accuracy after all scores have streamed in, late or twice."""
     scores = evaluation.read_scores(spark, data_dir)
-    return backfill(scores, update_daily_accuracy, scratch_folder(spark, "accuracy-stream"))
+    return backfill(scores, SCORE_SCHEMA, update_daily_accuracy, scratch_folder(spark, "scores"))
 
 
 def stream_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best epoch after all log entries have streamed in."""
     logs = training_runs.read_logs(spark, data_dir)
-    return backfill(logs, update_best_epochs, scratch_folder(spark, "epoch-stream"))
+    return backfill(logs, LOG_SCHEMA, update_best_epochs, scratch_folder(spark, "logs"))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.functions.columns import named
 from fitloom.runtime import filesystem
+from fitloom.runtime.session import unless_chosen
 
 Job = Callable[[DataFrame, str], DataFrame]
 
@@ -19,6 +21,12 @@ BACKFILL_DELIVERIES = 3
 
 # Spark skips files that are a week older than the newest one; here none is too old.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -44,32 +52,37 @@ def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000)
 def process_available(
     stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Pass the new or changed rows of each batch to ``write_batch``, until none are left."""
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Pass the new or changed rows of each batch to ``write_batch``, until none are left.
+
+    Unless the session says otherwise, state lives in RocksDB, where it can outgrow the executors'
+    memory, in one partition per core.
+    """
+    spark = stream.sparkSession
+    cores = str(spark.sparkContext.defaultParallelism)
+    with unless_chosen(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{folder}/progress")
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def backfill(
-    table: DataFrame, job: Job, folder: str, deliveries: int = BACKFILL_DELIVERIES
-) -> DataFrame:
+def backfill(table: DataFrame, schema: StructType | str, job: Job, folder: str) -> DataFrame:
     """Feed a stored table to a job, unchanged, in several deliveries with one run for each."""
     spark = table.sparkSession
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
+    delivery = F.pmod(F.xxhash64(*map(named, table.columns)), F.lit(BACKFILL_DELIVERIES))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
     names = [name for name in filesystem.list_names(spark, staged) if name.startswith("delivery=")]
     if not names:
-        return job(watch_tables(spark, staged, table.schema), folder)
+        return job(watch_tables(spark, staged, schema), folder)
     for number, name in enumerate(names):
         filesystem.move(spark, f"{staged}/{name}", f"{inbox}/{number}")
-        stored = job(watch_tables(spark, inbox, table.schema), folder)
+        stored = job(watch_tables(spark, inbox, schema), folder)
     return stored

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.layout import spread
+from fitloom.operators.layout import no_rows, spread
 from fitloom.plans import bills, customers, tabular, venues
 from fitloom.runtime.workspace import checkpoint, scratch_folder
 from fitloom.sources.tables import read_table
 from fitloom.sources.versions import AppendTable, VersionedFolder
 from fitloom.streaming.runner import backfill, process_available
 
+VENUE_SCHEMA = "org_id long, city string, rubrics_id string"
 BILL_COLUMNS = ("org_id", "modified_rubrics", "prediction")
 CUSTOMER_COLUMNS = ("row_no", "src", "customer_id", "probability", "prediction")
 
@@ -26,8 +27,7 @@ class ScoringJob:
 
     def __call__(self, rows: DataFrame, folder: str) -> DataFrame:
         spark, model = rows.sparkSession, PipelineModel.load(self.model_path)
-        no_rows = spark.createDataFrame([], rows.schema).limit(0)
-        schema = model.transform(no_rows).select(*self.columns).schema
+        schema = model.transform(no_rows(spark, rows.schema)).select(*self.columns).schema
         table = AppendTable(VersionedFolder(spark, f"{folder}/predictions"), schema)
 
         def write_batch(arrived: DataFrame, batch: int) -> None:
@@ -42,8 +42,7 @@ def stream_bill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     table, folder = read_table(spark, data_dir, "organisations"), scratch_folder(spark, "bills")
     counts = checkpoint(venues.bill_counts(venues.clean_venues(table)))
     bills.rubric_city_median().fit(counts).save(f"{folder}/model")
-    score = ScoringJob(f"{folder}/model", BILL_COLUMNS)
-    return backfill(table, lambda rows, own: score(venues.with_plain_texts(rows), own), folder)
+    return backfill(table, VENUE_SCHEMA, ScoringJob(f"{folder}/model", BILL_COLUMNS), folder)
 
 
 def stream_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +50,4 @@ def stream_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     table, folder = customers.read_customers(spark, data_dir), scratch_folder(spark, "customers")
     labelled = tabular.split_labelled(tabular.train_and_test(table)[0], customers.TASK)
     tabular.fit_classifier(labelled, customers.TASK).save(f"{folder}/model")
-    return backfill(table, ScoringJob(f"{folder}/model", CUSTOMER_COLUMNS), folder)
+    return backfill(table, table.schema, ScoringJob(f"{folder}/model", CUSTOMER_COLUMNS), folder)

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

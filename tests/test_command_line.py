@@ -1,5 +1,6 @@
 """Whole jobs from files to files. All people, articles and sentences are made up for the tests."""
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from fitloom.models.frozen import PatchBackbone
 from fitloom.models.neural import NetworkModel
 from fitloom.plans import birds, pictures
 from fitloom.sources.pictures import read_by_split
+from fitloom.streaming.scoring import VENUE_SCHEMA
 from tests.made_up_pictures import write_tree
 from tests.support import csv_lines, table_rows
 
@@ -124,3 +126,23 @@ def test_tuning_on_a_split_tree_moves_the_backbone_and_ignores_test_pictures(
     tuned = tuned_weights(split, "all")
     assert 0 < abs(tuned - stored.layer.weights).max() < 1e-3
     np.testing.assert_array_equal(tuned_weights(split.where("split != 'test'"), "no-test"), tuned)
+
+
+def test_a_refitted_model_scores_arriving_venues(spark, run, tmp_path):
+    venues = pd.DataFrame({"org_id": [1, 2, 3], "city": ["msk", None, None], "rubrics_id": "7"})
+    known = venues.assign(rating=4, average_bill=[2000, 500, 1000], features_id="")
+    known.to_csv(tmp_path / "venues.csv", index=False)
+    (model,) = run("refit", venues=tmp_path / "venues.csv").glob("*/*/model")
+    (tmp_path / "inbox").mkdir()
+    venues.to_parquet(tmp_path / "inbox/first.parquet")
+    options = {"schema": VENUE_SCHEMA, "columns": "org_id,prediction"}
+    output = run("score", inbox=tmp_path / "inbox", model=model, **options)
+    stored = pd.read_parquet(output / "predictions").sort_values("org_id")
+    assert stored.prediction.tolist() == [2000, 750, 750]
+
+
+def test_watching_shows_the_table_so_far(run, odd_dir, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_dir}/epoch_logs.parquet", tmp_path / "inbox")
+    run("watch", inbox=tmp_path / "inbox", table="best-epochs")
+    assert "|0     |150     |" in capsys.readouterr().out

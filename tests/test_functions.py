@@ -25,12 +25,12 @@ def test_parse_number(spark):
 def test_extract_domain(spark):
     cases = {
         None: "unknown",
-        " \t ": "unknown",
+        " \t\xa0": "unknown",
         "https://www.Example.com:8080/a?b#c": "example.com",
         "http://example.com?x=1": "example.com",
         "www.Example.com/a": "www.example.com",
         "https://WWW.example.com": "www.example.com",
-        "https://a.example b": "a.example",
+        "https://a.example\xa0b": "a.example",
         "HTTP://example.com": "http",
         "http://": "http",
         "/path": "",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import metrics, statistics
 from fitloom.operators.cleaning import impute_group_medians
+from fitloom.operators.profiling import approximate_category_counts
 from fitloom.plans import customers, evaluation, evaluation_sql, venues
 from tests.support import assert_rows, run_sql, sample_dir, table_rows
 
@@ -115,3 +116,10 @@ def test_approximate_category_counts(spark, data_dir):
         cells = ["nan" if row[name] is None else row[name] for row in rows if row["src"] == src]
         assert n_rows == len(cells)
         assert abs(estimate - len(set(cells))) <= 0.05 * len(set(cells))
+
+
+def test_category_estimates_ignore_order_layout_and_repeats(spark):
+    once = spark.range(30_000, numPartitions=1)
+    layouts = [once, spark.range(29_999, -1, -1, 1), once.union(once).repartition(3)]
+    estimates = {approximate_category_counts(rows, ["id"]).first()[-1] for rows in layouts}
+    assert list(estimates) == [pytest.approx(30_000, rel=0.03)]

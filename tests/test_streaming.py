@@ -10,16 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from fitloom.sources.versions import VersionedFolder
 from fitloom.streaming import intake, monitoring
+from fitloom.streaming.monitoring import ARTICLE_SCHEMA, LOG_SCHEMA, SCORE_SCHEMA
 from fitloom.streaming.refit import IncrementalBillModel
 from fitloom.streaming.runner import watch_files, watch_tables
 from tests.made_up_pictures import write_tree
 from tests.support import assert_rows, settings, table_rows
 
-ARTICLES = """row_no long, title string, news_url string, source_domain string, tweet_num long,
-    is_real int"""
-LOGS = "run_id long, stage int, epoch int, val_loss double, logged_at timestamp"
-SCORES = """score_id long, model_name string, split string, true_class int, probs array<float>,
-    scored_at timestamp"""
 VENUES = "org_id long, city string, average_bill double, rubrics_id string, features_id string"
 
 
@@ -40,15 +36,15 @@ def at(day, hour=0):
 
 def test_a_later_lower_row_number_replaces_the_stored_one(deliver):
     job = monitoring.update_clean_news
-    deliver(job, ARTICLES, [(5, None, "u", None, None, 1), (6, "b", "", "s", 1, 0)])
+    deliver(job, ARTICLE_SCHEMA, [(5, None, "u", None, None, 1), (6, "b", "", "s", 1, 0)])
     late = [(2, "", "u", "unknown", None, 1), (9, "b", "", "s", 1, 0), (1, "b", "", "s", 1, None)]
-    assert_rows(deliver(job, ARTICLES, late), [late[0], (6, "b", "", "s", 1, 0)])
+    assert_rows(deliver(job, ARTICLE_SCHEMA, late), [late[0], (6, "b", "", "s", 1, 0)])
 
 
 def test_a_worse_entry_displaces_the_best_epoch_even_across_a_crash(deliver, monkeypatch):
     job, commit = monitoring.update_best_epochs, VersionedFolder.commit
     first = [(1, 1, 0, 0.5, at(2)), (1, 1, 1, 0.3, at(2)), (2, 1, 0, None, at(2))]
-    assert_rows(deliver(job, LOGS, first), [(1, 2, 1, 1, 0.3), (2, 1, None, None, None)])
+    assert_rows(deliver(job, LOG_SCHEMA, first), [(1, 2, 1, 1, 0.3), (2, 1, None, None, None)])
 
     def commit_then_crash(*arguments):
         commit(*arguments)
@@ -56,9 +52,9 @@ def test_a_worse_entry_displaces_the_best_epoch_even_across_a_crash(deliver, mon
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedFolder, "commit", commit_then_crash)
-        deliver(job, LOGS, [(1, 1, 1, 0.9, at(4))])
+        deliver(job, LOG_SCHEMA, [(1, 1, 1, 0.9, at(4))])
     outdated = [(1, 1, 1, 0.1, at(3))]
-    assert_rows(deliver(job, LOGS, outdated), [(1, 2, 1, 0, 0.5), (2, 1, None, None, None)])
+    assert_rows(deliver(job, LOG_SCHEMA, outdated), [(1, 2, 1, 0, 0.5), (2, 1, None, None, None)])
 
 
 def test_late_and_repeated_scores_count_once_for_their_utc_day(spark, deliver):
@@ -67,8 +63,8 @@ def test_late_and_repeated_scores_count_once_for_their_utc_day(spark, deliver):
 
     job = monitoring.update_daily_accuracy
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        deliver(job, SCORES, [score(1, 1, at(1, 23)), score(2, 1, at(30))])
-        daily = deliver(job, SCORES, [score(1, 1, at(1, 23)), score(3, 0, at(1))])
+        deliver(job, SCORE_SCHEMA, [score(1, 1, at(1, 23)), score(2, 1, at(30))])
+        daily = deliver(job, SCORE_SCHEMA, [score(1, 1, at(1, 23)), score(3, 0, at(1))])
     expected = [(date(2025, 3, 1), 2, 1, 0.5), (date(2025, 3, 30), 1, 1, 1.0)]
     assert_rows(daily.drop("model_name", "split"), expected)
 

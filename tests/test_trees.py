@@ -121,7 +121,7 @@ def test_a_sharded_forest_generalises_whatever_the_layout(sparse_rows, as_if_lar
 
 
 def test_multiclass_boosting_drops_only_unusable_columns(sparse_rows):
-    learner = MulticlassBooster("cells", 40, "label", rounds=2, min_leaf_share=0.12)
+    learner = MulticlassBooster("cells", 40, "label", "id", rounds=2, min_leaf_share=0.12)
     model = learner.fit(sparse_rows.where("id < 600"))
     assert model.usable_columns == [0, 1, 2]
     assert accuracy(model.transform(sparse_rows.where("id >= 600"))) > 0.95
