@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from fitloom.models.frozen import PatchBackbone, TokenSumEncoder
+from fitloom.models.backbones import PatchBackbone
+from fitloom.models.frozen import TokenSumEncoder
 from fitloom.plans import bills, birds, customers, news, passengers, point_problems, relations
 from fitloom.plans.outputs import JobResult
 from fitloom.plans.pictures import CLASSES, split_and_store

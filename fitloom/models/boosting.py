@@ -63,9 +63,9 @@ class BoostedClassifier(Learner):
     """Binary Newton boosting with balanced classes, stopped early on exact validation AUC.
 
     Each round adds one tree, grown on its own sample of the rows. MLlib needs one pass over the
-    data per tree level however many trees it grows at once, so ``rounds_per_step`` rounds share
-    their gradients and their passes. At a small ``rate`` the gradients move little in between;
-    set it to 1 for strictly sequential boosting.
+    data per tree level however many trees it grows at once, so up to ``rounds_per_step`` rounds
+    share their gradients and their passes. Together they should stay well short of a full Newton
+    step, so lower it when raising ``rate``; 1 gives strictly sequential boosting.
 
     Rows where the boolean column ``validation`` is true are only scored. Null features count as 0.
     """
@@ -80,7 +80,7 @@ class BoostedClassifier(Learner):
     row_share: float = 0.8
     column_share: float = 0.8
     patience: int = 50
-    rounds_per_step: int = 25
+    rounds_per_step: int = 50
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
@@ -90,7 +90,7 @@ class BoostedClassifier(Learner):
         curve: list[float | None] = []
         best = 0
         while curvature and not self._is_finished(len(curve), best):
-            count = min(self.rounds_per_step, self.max_rounds - len(curve))
+            count = self._step_length(len(curve))
             steps.append(self._grow(state, count, curvature, self.seed + len(steps)))
             state, curvature = self._advance(state, steps[-1])
             for auc in self._validate(state, count, n_val):
@@ -102,6 +102,12 @@ class BoostedClassifier(Learner):
         trees = Trees.concat(steps).first(best or len(curve))
         return BoostedClassifierModel(self.features, trees, self.rate, curve if best else [], n_val)
 
+    def _step_length(self, rounds: int) -> int:
+        """The first two steps, in which the gradients change the most, are half as long."""
+        is_early = rounds < self.rounds_per_step
+        length = math.ceil(self.rounds_per_step / 2) if is_early else self.rounds_per_step
+        return min(length, self.max_rounds - rounds)
+
     def _is_finished(self, rounds: int, best: int) -> bool:
         return rounds >= min(self.max_rounds, best + self.patience)
 

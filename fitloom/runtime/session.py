@@ -1,5 +1,6 @@
 """Starting a Spark session, and supplying defaults to one that is already running."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,12 +12,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative fits checkpoint at every step; let Spark drop the steps nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also repeat more plans than fit the default cache of generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's case mappings are enough for uncollated text and skip seconds of ICU start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,11 +36,12 @@ def build_session(
 @contextmanager
 def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the user has left unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,19 +1,24 @@
 """The shared Spark session and the folders of made-up tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fitloom.runtime.session import build_session
 from tests import made_up_tables
 from tests.support import settings
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[6]",
         {
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,6 +39,26 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def together(request):
+    """Check a query together with the others that the same test was selected for.
+
+    On small tables a query mostly waits for planning, so running several at once saves minutes.
+    Each test still passes or fails on its own query alone.
+    """
+
+    def outcome(check, query):
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        own = query if item is request.node else item.callspec.params["query"]
+                        item.stash[_OUTCOME] = pool.submit(check, own)
+        request.node.stash[_OUTCOME].result()
+
+    return outcome
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small tables full of nulls, repeats, hot keys and values that are easy to get wrong."""

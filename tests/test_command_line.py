@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fitloom.__main__ import main
-from fitloom.models.frozen import PatchBackbone
+from fitloom.models.backbones import PatchBackbone
 from fitloom.models.neural import NetworkModel
 from fitloom.plans import birds, pictures
 from fitloom.sources.pictures import read_by_split

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives for that SQL."""
 
+from functools import partial
+
 import pytest
 
 from fitloom.plans import (
@@ -86,17 +88,20 @@ STATED_IN_SQL = {
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_sample_tables(spark, query):
-    data_dir = sample_dir("sf0.01")
+def check(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
 
 
 @each_query
-def test_on_odd_rows_by_the_large_paths(spark, odd_dir, as_if_large, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATED_IN_SQL[query])
+def test_on_sample_tables(spark, together, query):
+    together(partial(check, spark, sample_dir("sf0.01")), query)
+
+
+@each_query
+def test_on_odd_rows_by_the_large_paths(spark, odd_dir, as_if_large, together, query):
+    together(partial(check, spark, odd_dir), query)
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATED_IN_SQL[query])
+def test_on_empty_tables(spark, empty_dir, together, query):
+    together(partial(check, spark, empty_dir), query)
