@@ -48,7 +48,7 @@ def approximate_roc_auc(
 ) -> DataFrame:
     """:func:`roc_auc` within ``tolerance``, from one pass that builds a histogram per group.
 
-    Only pairs that share a bin of unequal scores can be misjudged, and by half at most. Groups
+    Only pairs that share a bin of unequal scores can be miscounted, and by half at most. Groups
     whose scores crowd so much that this exceeds the tolerance are computed exactly instead.
     """
     positive, negative = F.col("_positive"), F.col("_negative")

@@ -30,7 +30,7 @@ def publish_reports(
 
     def publish(name: str) -> DataFrame:
         report, path = reports[name](), f"{output}/reports/{name}"
-        write_delimited(report, path)
+        write_delimited(report.sortWithinPartitions(*report.columns[:2]), path)
         logger.info("Wrote report %s to %s", name, path)
         return read_delimited(spark, path, schema=report.schema)
 

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ PACKAGE = "fitloom"
 _lock = threading.Lock()
 _applications_with_package: set[str] = set()
 _compiled: dict[tuple[str, str], tuple[str, JavaObject]] = {}
+_registered: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
 
 
 def _python_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -69,7 +71,7 @@ def register_java_function(
     """
     key = (spark.sparkContext.applicationId, name)
     with _lock:
-        if spark.catalog.functionExists(name):
+        if name in _registered.setdefault(spark, set()):
             return
         if key not in _compiled:
             _compiled[key] = _compile(spark, source)
@@ -77,3 +79,4 @@ def register_java_function(
         spark.sql(f"ADD JAR '{jar}'")
         data_types = getattr(spark._jvm, "org.apache.spark.sql.types.DataType")
         spark._jsparkSession.udf().register(name, function, data_types.fromJson(returns.json()))
+        _registered[spark].add(name)

@@ -74,8 +74,8 @@ def parse_problems(problems: DataFrame) -> DataFrame:
         .when(~_is_point(F.col("pivot")), "bad pivot")
     )
     checked = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("a", "b", "pivot")]
-    judged = parts.withColumn("reason", reason).select("problem_id", *checked, "reason")
-    return evaluated_once(judged)
+    parsed = parts.withColumn("reason", reason).select("problem_id", *checked, "reason")
+    return evaluated_once(parsed)
 
 
 def ill_formed(parsed: DataFrame) -> DataFrame:

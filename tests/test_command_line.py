@@ -1,5 +1,6 @@
 """Whole jobs from files to files. All people, articles and sentences are made up for the tests."""
 
+import io
 import shutil
 from dataclasses import replace
 
@@ -29,7 +30,8 @@ def run(spark, tmp_path):
 
 
 def report(output, name):
-    return pd.concat(map(pd.read_csv, sorted((output / "reports" / name).glob("part-*"))))
+    header, *lines = csv_lines(output / "reports" / name)
+    return pd.read_csv(io.StringIO("\n".join([header, *(row for row in lines if row != header)])))
 
 
 def test_customers_without_an_id_column_are_numbered_by_position(run, tmp_path, capsys):
