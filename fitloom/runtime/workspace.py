@@ -4,6 +4,7 @@ Intermediate results live under ``spark.checkpoint.dir``, so losing an executor
 """
 
 import tempfile
+import threading
 import uuid
 from functools import cache
 from typing import Any
@@ -11,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 30
 
 
 @cache
@@ -44,7 +46,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_observing(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and compute aggregates over it in the same pass."""
-    observation = Observation()
+    """Checkpoint ``frame`` and compute aggregates over it in the same pass.
+
+    Spark delivers them by an event, which a busy application may drop. They are then computed
+    from the checkpoint instead of being waited for forever.
+    """
+    observation, seen = Observation(), {}
     named = [figure.alias(name) for name, figure in figures.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+    stored = checkpoint(frame.observe(observation, *named))
+    receiver = threading.Thread(target=lambda: seen.update(observation.get), daemon=True)
+    receiver.start()
+    receiver.join(OBSERVATION_WAIT_SECONDS)
+    return stored, seen or stored.agg(*named).first().asDict()

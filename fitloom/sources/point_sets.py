@@ -86,11 +86,8 @@ def ill_formed(parsed: DataFrame) -> DataFrame:
 def labelled_points(parsed: DataFrame) -> DataFrame:
     """One row per point: its ``side``, ``point_no``, coordinates and offset from the pivot."""
     n_a, place = F.col("n_a"), F.col("place")
-    points = parsed.select(
-        "problem_id",
-        "pivot",
-        F.size("a").alias("n_a"),
-        F.posexplode(F.concat("a", "b")).alias("place", "point"),
+    points = parsed.withColumn("n_a", F.size("a")).select(
+        "problem_id", "pivot", "n_a", F.posexplode(F.concat("a", "b")).alias("place", "point")
     )
     return points.select(
         "problem_id",

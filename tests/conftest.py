@@ -40,20 +40,19 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def together(request):
+def together(request, query):
     """Check a query together with the others that the same test was selected for.
 
     On small tables a query mostly waits for planning, so running several at once saves minutes.
     Each test still passes or fails on its own query alone.
     """
 
-    def outcome(check, query):
+    def outcome(check):
         if _OUTCOME not in request.node.stash:
             with ThreadPoolExecutor(4) as pool:
                 for item in request.session.items:
                     if item.function is request.function:
-                        own = query if item is request.node else item.callspec.params["query"]
-                        item.stash[_OUTCOME] = pool.submit(check, own)
+                        item.stash[_OUTCOME] = pool.submit(check, item.callspec.params["query"])
         request.node.stash[_OUTCOME].result()
 
     return outcome

@@ -93,15 +93,15 @@ def check(spark, data_dir, query):
 
 
 @each_query
-def test_on_sample_tables(spark, together, query):
-    together(partial(check, spark, sample_dir("sf0.01")), query)
+def test_on_sample_tables(spark, together):
+    together(partial(check, spark, sample_dir("sf0.01")))
 
 
 @each_query
-def test_on_odd_rows_by_the_large_paths(spark, odd_dir, as_if_large, together, query):
-    together(partial(check, spark, odd_dir), query)
+def test_on_odd_rows_by_the_large_paths(spark, odd_dir, as_if_large, together):
+    together(partial(check, spark, odd_dir))
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, together, query):
-    together(partial(check, spark, empty_dir), query)
+def test_on_empty_tables(spark, empty_dir, together):
+    together(partial(check, spark, empty_dir))

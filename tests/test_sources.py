@@ -1,12 +1,14 @@
 """Delimited files, versioned outputs and the shared folder."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fitloom.runtime.workspace import scratch_folder, shared_folder
+from fitloom.runtime import workspace
 from fitloom.sources import delimited, versions
 from tests.support import assert_rows, csv_lines
 
@@ -76,10 +78,16 @@ def test_upserts_survive_snapshots(spark, tmp_path, monkeypatch):
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
+    assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_folder(spark, "anything")
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_figures_are_computed_if_spark_never_delivers_them(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "OBSERVATION_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(3600)))
+    assert workspace.checkpoint_observing(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
