@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, so any path Spark can read or write works here too."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem.mkdirs(destination.getParent())
     if filesystem.exists(destination) or not filesystem.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)

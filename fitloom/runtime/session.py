@@ -1,6 +1,7 @@
 """Starting a Spark session, and supplying defaults to one that is already running."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,7 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_open_blocks: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(
@@ -35,13 +37,24 @@ def build_session(
 
 @contextmanager
 def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the user has left unset."""
+    """For the length of a block, apply those of the settings that the user has left unset.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
+    """
     with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
+        supplied = [
+            key
+            for key in defaults
+            if _open_blocks[id(spark), key] or spark.conf.get(key, None) is None
+        ]
+        for key in supplied:
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _open_blocks[id(spark), key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in supplied:
+                _open_blocks[id(spark), key] -= 1
+                if not _open_blocks[id(spark), key]:
+                    spark.conf.unset(key)

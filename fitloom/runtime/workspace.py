@@ -6,14 +6,24 @@ Intermediate results live under ``spark.checkpoint.dir``, so losing an executor
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fitloom.runtime import filesystem
+from fitloom.runtime.session import unless_chosen
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 30
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Nothing reads the shuffles behind a table once it is written, so their files can go at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -39,6 +49,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_reread(frame: DataFrame, path: str) -> DataFrame:
+    with unless_chosen(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def store_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table on shared storage, and read it from there.
+
+    Unlike a checkpoint, the table is compressed, has a known size and is read column by column.
+    """
+    return _write_and_reread(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``store_table`` whose tables are removed when the block ends."""
+    with filesystem.temporary_folder(spark, shared_folder(spark), purpose) as folder:
+        yield lambda frame: _write_and_reread(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, store it on shared storage and cut its lineage."""
     shared_folder(frame.sparkSession)
