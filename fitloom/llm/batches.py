@@ -106,21 +106,21 @@ class Words:
 
 
 class Memo:
-    """A numeric function of many strings that remembers a bounded number of short ones."""
+    """Remembers what a numeric function gave for a bounded number of short strings."""
 
     CAPACITY = 400_000
     LONGEST = 48
 
-    def __init__(self, function: Callable[[list[str]], np.ndarray]) -> None:
-        self._function = function
+    def __init__(self) -> None:
         self._known: dict[str, float] = {}
 
-    def __call__(self, strings: list[str]) -> np.ndarray:
+    def apply(self, function: Callable[[list[str]], np.ndarray], strings: list[str]) -> np.ndarray:
+        """The function's value for each string; it is called only with those not remembered."""
         values = np.fromiter(map(self._known.get, strings, repeat(np.nan)), float, len(strings))
         missing = np.flatnonzero(np.isnan(values))
         if len(missing):
             unknown = [strings[place] for place in missing.tolist()]
-            values[missing] = self._function(unknown)
+            values[missing] = function(unknown)
             if len(self._known) > self.CAPACITY:
                 self._known.clear()
             learned = zip(unknown, values[missing].tolist())

@@ -44,7 +44,7 @@ class SubsequenceKernel:
     """
 
     length: int = 3
-    decay: float = 0.7
+    decay: float = 0.8
 
     def features(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """The unit feature vectors of the strings, in groups of bounded size.

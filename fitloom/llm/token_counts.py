@@ -54,6 +54,7 @@ class TokenCounter:
     def __init__(self, definition: bytes, is_sentencepiece: bool) -> None:
         self._definition = definition
         self._is_sentencepiece = is_sentencepiece
+        self._memo = Memo()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenCounter":
@@ -107,11 +108,8 @@ class TokenCounter:
         lengths = (len(tokens) for batch in batches for tokens in self._encode(strings_of(batch)))
         return np.fromiter(lengths, np.int64, len(texts))
 
-    @cached_property
-    def _count_pieces(self) -> Memo:
-        if self._is_sentencepiece:
-            return Memo(lambda pieces: self._count([piece[1:] for piece in pieces]))
-        return Memo(self._count)
+    def _count_pieces(self, pieces: list[str]) -> np.ndarray:
+        return self._count([piece[1:] for piece in pieces] if self._is_sentencepiece else pieces)
 
     def _count_by_pieces(self, texts: pa.Array) -> np.ndarray:
         if self._is_sentencepiece:
@@ -121,7 +119,7 @@ class TokenCounter:
         counts = [np.zeros(0)]
         for batch in balanced_batches(pieces, 2 * BATCH_BYTES):
             distinct = pc.dictionary_encode(batch)
-            lengths = self._count_pieces(strings_of(distinct.dictionary))
+            lengths = self._memo.apply(self._count_pieces, strings_of(distinct.dictionary))
             counts.append(lengths[distinct.indices.to_numpy()])
         return np.diff(offsets_of(np.concatenate(counts))[first_pieces])
 

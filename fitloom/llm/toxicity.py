@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a subsequence-kernel support vector machine.
 
-A labelled sentence, or any longer text, says only that some word in it is toxic or that none is.
-The machine therefore judges words, a text scores as its worst word, and training alternates
+A labelled sentence, or any longer text, says only that some words in it are toxic or that none
+are. The machine therefore judges words, a text scores by its worst ones, and training alternates
 between two steps (multiple-instance learning; Andrews et al., 2002). Spark finds the worst words
 of every labelled text under the current machine. The next machine then learns to tell those of the
 toxic texts from those of the clean ones.
@@ -11,13 +11,10 @@ that are kept apart by spaces or punctuation are also read as one word.
 """
 
 import random
-import re
-import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
-from itertools import chain, islice, pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase
 
 import numpy as np
@@ -26,121 +23,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrow import to_lists, to_matrix
 from fitloom.functions.columns import named
-from fitloom.llm.batches import (
-    BATCH_BYTES,
-    Memo,
-    Words,
-    balanced_batches,
-    offsets_of,
-    per_text,
-    run_starts,
-    sigmoid,
-    text_or_empty,
-)
+from fitloom.llm.batches import BATCH_BYTES, balanced_batches, per_text, sigmoid, text_or_empty
 from fitloom.llm.rows import bounded_sample, with_fields
 from fitloom.llm.string_kernel import SLOT_BITS, SubsequenceKernel, fit_kernel_machine
+from fitloom.llm.word_judges import FragmentJudge, KernelJudge, Ranking, WordJudge, count_fragments
 from fitloom.models.base import FittedModel, Learner
 from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.workspace import temporary_tables
 
-# A longer word is read in windows of this many characters, which overlap by half.
-WINDOW = 20
+# A text is judged by its worst word, and by one more for every so many words, up to a limit.
+WORDS_PER_WITNESS = 50
+MAX_WITNESSES = 3
 
-_LETTERS = re.compile(r"[^\W_]+")
-_LONE_LETTER = r"^[^\pL\pN]*[\pL\pN][^\pL\pN]*$"
-_FEWEST_SPACED_LETTERS = 3
-_SUSPECTS_PER_TEXT = 3
+_SUSPECTS_PER_TEXT = 8
 _MISSPELLINGS_PER_WORD = 12
-_ENRICHMENT_PRIOR = 1.0
-
-
-def readings(word: str) -> Sequence[str]:
-    """The strings that the machine judges for one word: its letters, and each run of them."""
-    if word.isascii() and word.isalpha() and len(word) <= WINDOW:
-        return (word,)
-    runs = _LETTERS.findall(unicodedata.normalize("NFKC", word))
-    return [
-        run[start : start + WINDOW]
-        for run in (runs if len(runs) == 1 else ["".join(runs), *runs])
-        for start in range(0, max(len(run) - WINDOW // 2, 1), WINDOW // 2)
-    ]
-
-
-def _all_readings(words: Sequence[str]) -> tuple[list[str], np.ndarray]:
-    """The readings of many words, and the offsets of each word's readings."""
-    each = list(map(readings, words))
-    return list(chain.from_iterable(each)), offsets_of(list(map(len, each)))
-
-
-def _words_to_judge(texts: pa.Array) -> Words:
-    """The lower-case words of texts; the first of some spaced letters stands for all of them."""
-    words = Words.of(pc.utf8_lower(texts))
-    vocabulary, codes = words.vocabulary, words.codes.copy()
-    is_letter = pc.match_substring_regex(pa.array(vocabulary, pa.large_string()), _LONE_LETTER)
-    letters = np.flatnonzero(is_letter.to_numpy(zero_copy_only=False)[codes])
-    owners = np.searchsorted(words.offsets, letters, side="right")
-    firsts = np.flatnonzero(run_starts(letters - np.arange(len(letters)) + owners))
-    lengths = np.diff(firsts, append=len(letters))
-    is_word = lengths >= _FEWEST_SPACED_LETTERS
-    for start, length in zip(letters[firsts[is_word]], lengths[is_word]):
-        vocabulary.append("".join(vocabulary[code] for code in codes[start : start + length]))
-        codes[start] = len(vocabulary) - 1
-    return replace(words, codes=codes)
-
-
-@dataclass(frozen=True, eq=False)
-class WordJudge:
-    """A linear function of a word's subsequences: ``weights`` at ``slots``, plus ``bias``."""
-
-    kernel: SubsequenceKernel
-    slots: np.ndarray
-    weights: np.ndarray
-    bias: float = 0.0
-
-    def __reduce__(self) -> tuple:
-        return WordJudge, (self.kernel, self.slots, self.weights, self.bias)
-
-    def margins(self, strings: Sequence[str]) -> np.ndarray:
-        """The function's value for each reading; minus infinity for the empty one."""
-        is_empty = np.fromiter(map(len, strings), int, len(strings)) == 0
-        return np.where(is_empty, -np.inf, self.kernel.project(strings, self._table) + self.bias)
-
-    def worst_words(self, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray]]:
-        """The worst word of each text with its margin, then the second worst, and so on."""
-        words = _words_to_judge(texts)
-        margins = self._word_margins(words.vocabulary)[words.codes]
-        while True:
-            highest = np.maximum.reduceat(margins, words.offsets[:-1])
-            places = np.flatnonzero(margins == np.repeat(highest, words.lengths))
-            firsts = places[np.searchsorted(places, words.offsets[:-1])]
-            yield [words.vocabulary[code] for code in words.codes[firsts]], highest
-            margins[places] = -np.inf
-
-    def worst_readings(self, words: Sequence[str]) -> list[str]:
-        """For each word, the reading that gives it its margin."""
-        strings, offsets = _all_readings(words)
-        margins = self.margins(strings)
-        return [strings[low + margins[low:high].argmax()] for low, high in pairwise(offsets)]
-
-    @cached_property
-    def _table(self) -> np.ndarray:
-        table = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-        table[self.slots] = self.weights
-        return table
-
-    @cached_property
-    def _word_margins(self) -> Memo:
-        def highest(words: list[str]) -> np.ndarray:
-            strings, offsets = _all_readings(words)
-            return np.maximum.reduceat(self.margins(strings), offsets[:-1])
-
-        return Memo(highest)
+# A fragment is presumed to have this many clean uses besides those that were seen.
+_PRESUMED_CLEAN_USES = 5
 
 
 @dataclass(eq=False)
 class ToxicityModel(FittedModel):
-    """Adds each text's ``toxicity``, from 0 to 1, and the ``worst_word`` that it is due to.
+    """Adds each text's ``toxicity``, from 0 to 1, and its ``worst_word``.
 
     A text that is null or has no letters or digits scores 0 and has no worst word. Of equally bad
     words the first is named. Every row is scored alone and in full, so repeated rows stay repeated
@@ -148,34 +53,25 @@ class ToxicityModel(FittedModel):
     """
 
     judge: WordJudge
-    slope: float
-    intercept: float
+    calibration: np.ndarray
     text: str = "text"
 
     def _transform(self, documents: DataFrame) -> DataFrame:
-        score = partial(_score, self.judge, self.slope, self.intercept)
+        score = partial(_score_batch, self.judge, self.calibration)
         returns = "struct<toxicity:double,worst_word:string>"
         return with_fields(documents, per_text(documents, self.text, score, returns))
 
 
-def _score(judge: WordJudge, slope: float, intercept: float, texts: pa.Array) -> pa.Array:
-    words, margins = next(judge.worst_words(texts))
-    is_blank = np.isinf(margins)
-    scores = sigmoid(slope * np.where(is_blank, 0, margins) + intercept) * ~is_blank
-    worst = pa.array(judge.worst_readings(words), pa.string(), mask=is_blank)
-    return pa.StructArray.from_arrays([scores, worst], ["toxicity", "worst_word"])
-
-
 @dataclass(eq=False)
 class ToxicityLearner(Learner):
     """Fits a ``ToxicityModel`` on sentences or longer texts whose ``label`` is 1 (toxic) or 0.
 
     It learns from a seeded sample of at most ``max_rows`` different texts; one that is labelled
     both ways is toxic. Rows with another label, or none, are ignored. Unless both classes have a
-    text with words, the model gives every text the smoothed share of toxic ones.
+    text with words, the model gives every text with words the smoothed share of toxic ones.
 
-    Each of the ``rounds`` fits a machine with up to ``n_landmarks`` landmarks on the
-    ``max_words`` most telling words of each class; ``cost`` is the price of a margin violation.
+    Each of the ``rounds`` fits a machine with up to ``n_landmarks`` landmarks on about
+    ``max_words`` of the most telling words of each class; ``cost`` prices a margin violation.
     """
 
     text: str = "text"
@@ -197,40 +93,14 @@ class ToxicityLearner(Learner):
         with temporary_tables(spark, "toxicity") as store:
             sample = bounded_sample(rows, "text", self.max_rows, self.seed)
             sample = store(sample.repartition(spark.sparkContext.defaultParallelism))
-            judge = self._enrichment(sample)
+            judge = _first_guess(sample)
             suspects = _Suspects.of(sample, judge)
-            if not suspects.has_both_classes:
-                n_toxic = suspects.is_toxic.sum()
-                odds = (n_toxic + 1) / (len(suspects.is_toxic) - n_toxic + 1)
-                return ToxicityModel(judge, 0.0, float(np.log(odds)), self.text)
             harmless: Counter[str] = Counter()
-            for _ in range(self.rounds):
+            for _ in range(self.rounds if suspects.has_both_classes else 0):
                 harmless |= suspects.harmless_words()
                 judge = self._machine(suspects.toxic_words(), harmless, judge)
                 suspects = _Suspects.of(sample, judge)
-        return ToxicityModel(judge, *suspects.calibration(), self.text)
-
-    def _enrichment(self, sample: DataFrame) -> WordJudge:
-        """A first guess: how much more of each subsequence toxic texts hold than expected."""
-        kernel = self.kernel
-
-        def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((2, 1 << SLOT_BITS), dtype=np.float32)
-            for batch in batches:
-                for is_toxic in (False, True):
-                    texts = batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic))
-                    for part in balanced_batches(texts, 4 * BATCH_BYTES):
-                        totals[int(is_toxic)] += kernel.combine(*_texts_per_reading(part))
-            slots = np.flatnonzero(totals.any(axis=0))
-            yield pa.record_batch([slots, *totals[:, slots]], ["slot", "clean", "toxic"])
-
-        ship_package(sample.sparkSession)
-        per_task = sample.mapInArrow(masses, "slot long, clean float, toxic float")
-        totals = per_task.groupBy("slot").agg(F.sum("clean"), F.sum("toxic")).toArrow()
-        slots, clean, toxic = (column.to_numpy() for column in totals.columns)
-        expected = (clean + toxic) * toxic.sum() / max(clean.sum() + toxic.sum(), 1)
-        weights = np.log((toxic + _ENRICHMENT_PRIOR) / (expected + _ENRICHMENT_PRIOR))
-        return WordJudge(kernel, slots, weights)
+        return ToxicityModel(judge, suspects.calibration(), self.text)
 
     def _machine(self, toxic: Counter[str], harmless: Counter[str], last: WordJudge) -> WordJudge:
         """The machine that separates toxic words, and misspellings of them, from harmless ones."""
@@ -239,7 +109,7 @@ class ToxicityLearner(Learner):
         landmarks = positives[: max(self.n_landmarks // 2, 1)]
         # The harmless words that matter are those that look toxic, to the kernel or to the judge.
         negatives = sorted(harmless)
-        by_margin = np.argsort(-last.margins(negatives), kind="stable")[: 2 * self.max_words]
+        by_margin = np.argsort(-last.margins(negatives), kind="stable")[: 4 * self.max_words]
         negatives = [negatives[place] for place in by_margin]
         likeness = self.kernel.similarities(negatives, landmarks).max(axis=1)
         rank = np.minimum(np.argsort(np.argsort(-likeness)), np.arange(len(negatives)))
@@ -247,29 +117,39 @@ class ToxicityLearner(Learner):
         negatives = [negatives[place] for place in hardest]
         landmarks += negatives[: self.n_landmarks - len(landmarks)]
 
-        examples = [(word, 1, np.sqrt(toxic[word])) for word in positives]
+        examples = [(word, 1, toxic[word]) for word in positives]
         examples += [
-            (misspelt, 1, weight / _MISSPELLINGS_PER_WORD)
-            for word, _, weight in examples
+            (misspelt, 1, max(toxic[word] - harmless[word] - 1, 0) / _MISSPELLINGS_PER_WORD)
+            for word in positives
             for misspelt in _misspellings(word, self.seed)
         ]
-        examples += [(word, -1, np.sqrt(harmless[word])) for word in negatives]
+        examples += [(word, -1, harmless[word]) for word in negatives]
         strings, signs, weights = zip(*examples)
         coefficients, bias = fit_kernel_machine(
             self.kernel, landmarks, strings, np.array(signs), self.cost * np.array(weights)
         )
         table = self.kernel.combine(landmarks, coefficients)
-        return WordJudge(self.kernel, np.flatnonzero(table), table[table != 0], bias)
+        return KernelJudge(np.flatnonzero(table), table[table != 0], bias, self.kernel)
 
 
-def _texts_per_reading(texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The readings of all words, each with the number of texts that hold its word."""
-    words = _words_to_judge(texts)
-    n_words = len(words.vocabulary)
-    pairs = np.sort(words.owners * n_words + words.codes)
-    n_texts = np.bincount(pairs[run_starts(pairs)] % n_words, minlength=n_words)
-    strings, offsets = _all_readings(words.vocabulary)
-    return strings, np.repeat(n_texts, np.diff(offsets))
+def _first_guess(sample: DataFrame) -> WordJudge:
+    """Suspect the words with a fragment that mostly toxic texts use."""
+    ship_package(sample.sparkSession)
+    uses = sample.mapInArrow(_fragment_uses, "slot long, clean long, toxic long")
+    share = F.sum("toxic") / (F.sum("toxic") + F.sum("clean") + _PRESUMED_CLEAN_USES)
+    shares = uses.groupBy("slot").agg(share.alias("share")).where(F.col("share") > 0).toArrow()
+    return FragmentJudge(shares["slot"].to_numpy(), shares["share"].to_numpy(), -0.5)
+
+
+def _fragment_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros((2, 1 << SLOT_BITS), dtype=np.int32)
+    for batch in batches:
+        for is_toxic in (False, True):
+            texts = batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic))
+            for part in balanced_batches(texts, BATCH_BYTES):
+                count_fragments(part, uses[int(is_toxic)])
+    slots = np.flatnonzero(uses.any(axis=0))
+    yield pa.record_batch([slots, *uses[:, slots].astype(np.int64)], ["slot", "clean", "toxic"])
 
 
 def _misspellings(word: str, seed: int) -> Iterator[str]:
@@ -281,34 +161,49 @@ def _misspellings(word: str, seed: int) -> Iterator[str]:
         yield word[:place] + inserted + word[place:]
 
 
-def _worst_few(judge: WordJudge, texts: pa.Array) -> pa.Array:
-    ranked = list(islice(judge.worst_words(texts), _SUSPECTS_PER_TEXT))
-    words = [word for own in zip(*[words for words, _ in ranked]) for word in own]
-    margins = np.column_stack([margins for _, margins in ranked]).ravel()
-    fields = [pa.array(judge.worst_readings(words), pa.string()), margins]
-    entries = pa.StructArray.from_arrays(fields, ["string", "margin"])
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * _SUSPECTS_PER_TEXT
-    return pa.ListArray.from_arrays(offsets, entries)
+def _evidence(ranking: Ranking) -> np.ndarray:
+    """What a text's score rests on: its worst margin, the mean of its witnesses' and a constant.
+
+    A long text is likely to hold one word that looks like an insult by chance, but not several.
+    """
+    is_word = np.isfinite(ranking.margins)
+    margins = np.where(is_word, ranking.margins, 0)
+    n_witnesses = np.minimum(1 + ranking.n_words // WORDS_PER_WITNESS, MAX_WITNESSES)
+    heard = np.minimum(np.cumsum(ranking.uses * is_word, axis=1), n_witnesses[:, None])
+    mean = (margins * np.diff(heard, prepend=0)).sum(axis=1) / np.maximum(heard[:, -1], 1)
+    return np.column_stack([margins[:, 0], mean, np.ones(len(margins))])
+
+
+def _score_batch(judge: WordJudge, calibration: np.ndarray, texts: pa.Array) -> pa.Array:
+    ranking = judge.worst_words(texts, MAX_WITNESSES)
+    is_blank = np.isinf(ranking.margins[:, 0])
+    scores = sigmoid(_evidence(ranking) @ calibration) * ~is_blank
+    worst = pa.array(judge.worst_readings(ranking.words[:, 0]), pa.string(), mask=is_blank)
+    return pa.StructArray.from_arrays([scores, worst], ["toxicity", "worst_word"])
+
+
+def _suspect_batch(judge: WordJudge, texts: pa.Array) -> pa.Array:
+    ranking = judge.worst_words(texts, _SUSPECTS_PER_TEXT)
+    fields = judge.worst_readings(ranking.words), ranking.margins, _evidence(ranking)
+    return pa.StructArray.from_arrays(list(map(to_lists, fields)), ["strings", "margins", "evidence"])
 
 
 @dataclass(frozen=True)
 class _Suspects:
-    """The few worst readings of every labelled text, worst first, and their margins."""
+    """Per labelled text: its few worst readings, worst first, their margins and its evidence."""
 
     is_toxic: np.ndarray
     strings: np.ndarray
     margins: np.ndarray
+    evidence: np.ndarray
 
     @classmethod
     def of(cls, sample: DataFrame, judge: WordJudge) -> "_Suspects":
-        worst = partial(_worst_few, judge)
-        listed = per_text(sample, "text", worst, "array<struct<string:string,margin:double>>")
-        table = sample.select("is_toxic", listed.alias("suspects")).toArrow()
-        strings, margins = (
-            field.to_numpy().reshape(-1, _SUSPECTS_PER_TEXT)
-            for field in pc.list_flatten(table["suspects"]).flatten()
-        )
-        return cls(table["is_toxic"].to_numpy(), strings, margins)
+        returns = "struct<strings:array<string>,margins:array<double>,evidence:array<double>>"
+        listed = per_text(sample, "text", partial(_suspect_batch, judge), returns)
+        table = with_fields(sample, listed).drop("text").toArrow()
+        lists = (to_matrix(table[name], _SUSPECTS_PER_TEXT) for name in ("strings", "margins"))
+        return cls(table["is_toxic"].to_numpy(), *lists, to_matrix(table["evidence"], 3))
 
     @property
     def _has_words(self) -> np.ndarray:
@@ -322,21 +217,22 @@ class _Suspects:
         return Counter(self.strings[~self.is_toxic[:, None] & np.isfinite(self.margins)])
 
     def toxic_words(self) -> Counter[str]:
-        """The worst word of each toxic text, and its others that hardly any clean text reaches."""
-        clean = self.margins[~self.is_toxic & self._has_words, 0]
-        is_chosen = self.margins > np.quantile(clean, 0.999)
+        """The worst word of each toxic text, and its others that lie on the toxic side."""
+        is_chosen = self.margins > 0
         is_chosen[:, 0] = self._has_words
         return Counter(self.strings[self.is_toxic[:, None] & is_chosen])
 
-    def calibration(self) -> tuple[float, float]:
-        """The slope and intercept of a sigmoid from margins to probabilities (Platt, 1999)."""
-        is_toxic, margins = self.is_toxic[self._has_words], self.margins[self._has_words, 0]
-        n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
-        targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-        inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-        for _ in range(50):
-            scores = sigmoid(inputs @ line)
-            curvature = (inputs.T * scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
-            step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
-            line += step / max(np.abs(step).max(), 1)
-        return float(line[0]), float(line[1])
+    def calibration(self) -> np.ndarray:
+        """The weights of a sigmoid from evidence to probability (Platt, 1999)."""
+        n_toxic, n_clean = self.is_toxic.sum(), (~self.is_toxic).sum()
+        weights = np.array([0, 0, np.log((n_toxic + 1) / (n_clean + 1))])
+        targets = np.where(self.is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
+        inputs = self.evidence * self._has_words[:, None]
+        # A slight penalty shares the weight between two inputs that tell the same.
+        penalty = np.diag([0.1, 0.1, 1e-6])
+        for _ in range(60 if self.has_both_classes else 0):
+            scores = sigmoid(inputs @ weights)
+            curvature = (inputs.T * scores * (1 - scores)) @ inputs + penalty
+            step = np.linalg.solve(curvature, inputs.T @ (targets - scores) - penalty @ weights)
+            weights += step / max(np.abs(step).max(), 1)
+        return weights
