@@ -1,16 +1,19 @@
 """Passenger records: reading them, encoding them and predicting who survived."""
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.models.encoders import OrdinalEncoder
 from fitloom.operators.cleaning import first_present
 from fitloom.operators.sampling import SPLIT
 from fitloom.plans import tabular
-from fitloom.plans.outputs import JobResult
+from fitloom.plans.outputs import JobResult, publish_reports
+from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import scratch_folder
-from fitloom.sources.delimited import read_delimited, write_delimited
+from fitloom.sources.delimited import preview, read_delimited, with_row_numbers, write_delimited
 from fitloom.sources.tables import read_table
 
 TASK = tabular.TabularTask(
@@ -18,19 +21,73 @@ TASK = tabular.TabularTask(
     label="survived",
     id_candidates=("PassengerId", "passenger_id"),
     header=("PassengerId", "survived"),
+    naming_features=("Name", "full_name"),
 )
 TEXT_COLUMNS = ("full_name", "sex", "ticket", "cabin", "embarked")
 
 
+def _ordered_by_own_id(
+    spark: SparkSession, test: str, task: tabular.TabularTask
+) -> tabular.TabularTask:
+    """The task for a test file, whose id column, if it has one, also orders the output."""
+    row_id = first_present(read_delimited(spark, test, infer_types=False), task.id_candidates)
+    return replace(task, row_id=row_id or "row_no")
+
+
 def classify_passenger_files(
     spark: SparkSession, train: str, test: str, output: str, task: tabular.TabularTask = TASK
 ) -> JobResult:
-    """The survival job on two CSV files with a header. The id column also orders the output."""
-    row_id = first_present(read_delimited(spark, test, infer_types=False), task.id_candidates)
-    task = replace(task, row_id=row_id or task.row_id)
+    """The survival job on two CSV files with a header."""
+    task = _ordered_by_own_id(spark, test, task)
     return tabular.classify_table(*tabular.read_task_files(spark, train, test, task), output)
 
 
+def submit_baseline(test: DataFrame, task: tabular.TabularTask, path: str) -> JobResult:
+    """Predict that exactly the women survive, and hand that in as the one file ``<path>.csv``.
+
+    The job's rows are the records as read back, numbered from 0 by ``record_no``. Running it again
+    replaces the file, so its reports are kept in scratch space.
+    """
+    spark, task = test.sparkSession, replace(task, single_file=True)
+    is_woman = F.col("sex").eqNullSafe("female").cast("int")
+    written = task.submit(task.with_submitted_id(test).withColumn("prediction", is_woman), path)
+    reports = publish_reports(
+        spark,
+        scratch_folder(spark, "baseline"),
+        test_head=lambda: task.head(test),
+        submission_head=lambda: preview(spark, written),
+    )
+    records = with_row_numbers(read_delimited(spark, written, infer_types=False), "record_no")
+    return JobResult(records, reports)
+
+
+def submit_baseline_for_file(
+    spark: SparkSession, test: str, output: str, task: tabular.TabularTask = TASK
+) -> JobResult:
+    """Write ``<output>/submission.csv`` for a CSV file of passengers."""
+    task = _ordered_by_own_id(spark, test, task)
+    return submit_baseline(task.read(spark, test), task, f"{output}/submission")
+
+
+def passenger_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of three single-file submissions: by id, else by name, else by position."""
+    test = tabular.train_and_test(read_table(spark, data_dir, "passengers"))[1]
+    test, task = test.withColumn("row_no", F.col("passenger_id")), replace(TASK, row_id="row_no")
+    folder = scratch_folder(spark, "submissions")
+    id_sources = ["passenger_id", "full_name", "position"]
+
+    def records(id_source: str) -> DataFrame:
+        withheld = id_sources[: id_sources.index(id_source)]
+        return submit_baseline(test.drop(*withheld), task, f"{folder}/{id_source}").rows.select(
+            F.lit(id_source).alias("id_source"),
+            (F.col("record_no") + 1).alias("record_no"),
+            F.col("PassengerId").alias("submission_id"),
+            F.col("survived").cast("int"),
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(records, s) for s in id_sources]))
+
+
 def passenger_survival_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of survival for every labelled and every test passenger."""
     train, test = tabular.train_and_test(read_table(spark, data_dir, "passengers"))

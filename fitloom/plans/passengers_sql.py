@@ -27,3 +27,16 @@ coded AS (
 PIVOT coded ON name IN (full_name_code, sex_code, ticket_code, cabin_code, embarked_code)
 USING max(code)
 """
+
+BASELINE_SUBMISSIONS = """
+WITH records AS (
+    SELECT row_number() OVER (ORDER BY passenger_id) AS record_no, passenger_id, full_name,
+           CAST(sex IS NOT DISTINCT FROM 'female' AS INTEGER) AS survived
+    FROM passengers WHERE src = 'test'
+)
+SELECT unnest(['passenger_id', 'full_name', 'position']) AS id_source, record_no,
+       unnest([CAST(passenger_id AS VARCHAR), nullif(full_name, ''),
+               CAST(record_no - 1 AS VARCHAR)]) AS submission_id,
+       survived
+FROM records
+"""

@@ -16,10 +16,9 @@ from fitloom.operators.layout import spread
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.profiling import class_shares
 from fitloom.operators.sampling import SPLIT, TEST, TRAIN, VALIDATION, stratified_split
-from fitloom.operators.statistics import value_counts
 from fitloom.plans.outputs import JobResult, publish_reports
 from fitloom.runtime.workspace import checkpoint
-from fitloom.sources.delimited import preview, read_delimited, with_row_numbers, write_in_order
+from fitloom.sources import delimited
 
 VALIDATION_SHARE = 0.2
 
@@ -29,15 +28,20 @@ class TabularTask:
     """The roles of a table's columns. Every column without a role is a feature.
 
     ``row_id`` is unique and orders the submission. The submitted id is the first of
-    ``id_candidates`` that the test rows have, else the row's position. ``header`` names the two
-    columns of the submission, and ``boosting`` overrides settings of the classifier.
+    ``id_candidates`` and then of ``naming_features`` that the test rows have, else the row's
+    position. ``header`` names the two columns of the submission, which is one file if
+    ``single_file``. Input files without ``line_breaks_in_fields`` can be split among tasks.
+    ``boosting`` overrides settings of the classifier.
     """
 
     row_id: str
     label: str
     id_candidates: Sequence[str]
     header: tuple[str, str]
+    naming_features: Sequence[str] = ()
     ignored: Sequence[str] = ("src",)
+    single_file: bool = False
+    line_breaks_in_fields: bool = True
     boosting: dict = field(default_factory=dict)
 
     def features(self, rows: DataFrame) -> list[str]:
@@ -45,6 +49,31 @@ class TabularTask:
         taken = {self.row_id, self.label, SPLIT, *self.id_candidates, *self.ignored}
         return [name for name in rows.columns if name not in taken]
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """CSV files as text, with the rows numbered in file order unless they have ``row_id``."""
+        scan = delimited.read_delimited(
+            spark, path, infer_types=False, line_breaks_in_fields=self.line_breaks_in_fields
+        )
+        return delimited.with_row_numbers(scan, self.row_id)
+
+    def with_submitted_id(self, test: DataFrame) -> DataFrame:
+        """Add ``_id``, by which the submission names each test row."""
+        return with_row_id(test, [*self.id_candidates, *self.naming_features], self.row_id, "_id")
+
+    def head(self, test: DataFrame) -> DataFrame:
+        """The first few test rows, with all their columns."""
+        others = [named(name) for name in test.columns if name != self.row_id]
+        first = test.orderBy(named(self.row_id)).limit(delimited.PREVIEW_ROWS)
+        return first.select(named(self.row_id), *others)
+
+    def submit(self, predicted: DataFrame, path: str) -> str:
+        """Write the ``_id`` and ``prediction`` of test rows in order, and return where they lie."""
+        lines = predicted.select(named(self.row_id), "_id", "prediction")
+        lines = lines.toDF("_order", *self.header)
+        return delimited.write_in_order(
+            lines, "_order", self.header, path, single_file=self.single_file
+        )
+
 
 def train_and_test(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two files of a table that holds both, told apart by ``src``."""
@@ -55,10 +84,7 @@ def read_task_files(
     spark: SparkSession, train_path: str, test_path: str, task: TabularTask
 ) -> tuple[DataFrame, DataFrame, TabularTask]:
     """Read two CSV files as text, numbering rows that have no id. The label may be capitalised."""
-    train, test = (
-        with_row_numbers(read_delimited(spark, path, infer_types=False), task.row_id)
-        for path in (train_path, test_path)
-    )
+    train, test = task.read(spark, train_path), task.read(spark, test_path)
     label = first_present(train, [task.label, task.label.capitalize()])
     if label is None:
         raise ValueError(f"{train_path} has no column '{task.label}'")
@@ -89,23 +115,30 @@ def classify_table(train: DataFrame, test: DataFrame, task: TabularTask, output:
     labelled = split_labelled(train, task)
     model = fit_classifier(labelled, task)
 
-    to_score = with_row_id(spread(test.drop(task.label)), task.id_candidates, task.row_id, "_id")
+    to_score = task.with_submitted_id(spread(test.drop(task.label)))
     everything = labelled.unionByName(to_score.withColumn(SPLIT, F.lit(TEST)), True)
     scored = checkpoint(model.transform(everything).drop(*features))
 
+    def shape(name: str, table: DataFrame) -> DataFrame:
+        return table.agg(
+            F.lit(name).alias("table"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(table.drop(*task.ignored).columns)).alias("n_columns"),
+            F.lit(len(features)).alias("n_features"),
+        )
+
     def submission_head() -> DataFrame:
-        lines = scored.where(F.col(SPLIT) == TEST).select(named(task.row_id), "_id", "prediction")
-        path = f"{output}/submission"
-        write_in_order(lines.toDF("_order", *task.header), "_order", task.header, path)
-        return preview(spark, path)
+        path = task.submit(scored.where(F.col(SPLIT) == TEST), f"{output}/submission")
+        return delimited.preview(spark, path)
 
     validation = scored.where(F.col(SPLIT) == VALIDATION)
     reports = publish_reports(
         spark,
         output,
-        shapes=lambda: value_counts(scored, [SPLIT]).withColumn("n_features", F.lit(len(features))),
+        shapes=lambda: shape(TRAIN, train).union(shape(TEST, test.drop(task.label))),
         label_shares=lambda: class_shares(scored, task.label),
         validation_auc=lambda: roc_auc(validation, [], task.label, "probability"),
+        test_head=lambda: task.head(test.drop(task.label, *task.ignored)),
         submission_head=submission_head,
     )
     return JobResult(scored.drop("_id"), reports, model)

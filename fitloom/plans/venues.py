@@ -29,9 +29,13 @@ _VENUE_TYPES = {
 }
 
 
-def read_venues_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_venues_csv(
+    spark: SparkSession, path: str, line_breaks_in_fields: bool = True
+) -> DataFrame:
     """Venues from CSV files with a header, in any column order. Ids may exceed 64 bits."""
-    raw = read_delimited(spark, path, infer_types=False)
+    raw = read_delimited(
+        spark, path, infer_types=False, line_breaks_in_fields=line_breaks_in_fields
+    )
     typed = raw.select(*[F.col(name).try_cast(kind) for name, kind in _VENUE_TYPES.items()])
     return typed.withColumn("org_id", F.col("org_id").cast("decimal(38, 0)"))
 

@@ -1,7 +1,7 @@
 """Small-file access through Hadoop, so any path Spark can read or write works here too."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def join_files(spark: SparkSession, start: bytes, sources: Iterable[str], path: str) -> None:
+    """Stream ``start`` and then the sources into one file, which takes an earlier one's place."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as joined:
+        joined.write(start)
+        for source in sources:
+            source_filesystem, origin = _locate(spark, source)
+            with closing(source_filesystem.open(origin)) as part:
+                copy(part, joined, spark._jsc.hadoopConfiguration(), False)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the unused path ``target`` on the same file system."""
     filesystem, origin = _locate(spark, source)

@@ -4,6 +4,8 @@ Files are UTF-8 with a header. A field that holds the separator, a quote or a li
 quoted, an inner quote is doubled, a backslash is an ordinary character and an empty field is null.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,11 @@ from pyspark.sql.types import StructType
 from fitloom.functions.columns import named, without_nan
 from fitloom.operators.ordering import first_rows, with_rank
 from fitloom.runtime import filesystem
+from fitloom.runtime.workspace import shared_folder
 
 COMMA = ","
 TAB = "\t"
+PREVIEW_ROWS = 5
 
 _FILE_ORDER = ("_file", "_block", "_line")
 
@@ -63,10 +67,37 @@ def write_delimited(
 
 
 def write_in_order(
-    frame: DataFrame, order: str, columns: Sequence[str], path: str, header: bool = True
-) -> None:
-    """Write CSV part files whose rows, taken in file name order, ascend by ``order``."""
-    write_delimited(frame.orderBy(named(order)).select(*map(named, columns)), path, header=header)
+    frame: DataFrame,
+    order: str,
+    columns: Sequence[str],
+    path: str,
+    header: bool = True,
+    single_file: bool = False,
+) -> str:
+    """Write CSV whose rows ascend by ``order``, and return where it lies.
+
+    By default that is the new folder ``path``, whose part files are to be taken in name order.
+    With ``single_file`` it is the file ``<path>.csv``, which replaces an earlier one and has one
+    header even without rows. The executors still sort and format the rows; only the finished bytes
+    are then joined, as a stream.
+    """
+    spark, ordered = frame.sparkSession, frame.orderBy(named(order)).select(*map(named, columns))
+    if not single_file:
+        write_delimited(ordered, path, header=header)
+        return path
+    first_line = io.StringIO()
+    csv.writer(first_line, lineterminator="\n").writerows([columns] if header else [])
+    with filesystem.temporary_folder(spark, shared_folder(spark), "csv") as folder:
+        write_delimited(ordered, f"{folder}/rows", header=False)
+        names = filesystem.list_names(spark, f"{folder}/rows")
+        names = [name for name in names if name.startswith("part-")]
+        parts = [f"{folder}/rows/{name}" for name in sorted(names, key=_part_number)]
+        filesystem.join_files(spark, first_line.getvalue().encode(), parts, f"{path}.csv")
+    return f"{path}.csv"
+
+
+def _part_number(name: str) -> int:
+    return int(name.split("-")[1])
 
 
 def _with_file_order(scan: DataFrame) -> DataFrame:
@@ -85,7 +116,7 @@ def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
     return with_rank(_with_file_order(scan), _FILE_ORDER, name).drop(*_FILE_ORDER)
 
 
-def preview(spark: SparkSession, path: str, count: int = 5) -> DataFrame:
+def preview(spark: SparkSession, path: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of CSV files as they were written, with their ``position``."""
     scan = read_delimited(spark, path, infer_types=False)
     first = first_rows(_with_file_order(scan), _FILE_ORDER, count, "position")
