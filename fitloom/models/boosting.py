@@ -1,7 +1,7 @@
 """Gradient-boosted classifiers on top of MLlib's distributed tree learner."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -9,26 +9,24 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import to_lists, to_matrix
+from fitloom.functions.arrow import to_matrix
 from fitloom.functions.columns import named
-from fitloom.functions.scores import argmax, decide, sigmoid
-from fitloom.functions.vectors import vector_of_cells
+from fitloom.functions.scores import decide, sigmoid
 from fitloom.models.base import FittedModel, Learner, class_sizes
-from fitloom.models.trees import RegressionTreeGrower, Trees
+from fitloom.models.trees import Trees, laid_out, with_highest_class, with_raw_scores
 from fitloom.operators.metrics import roc_auc
-from fitloom.operators.sampling import SEED
-from fitloom.operators.statistics import value_counts
+from fitloom.operators.sampling import SEED, sample_at_most
 from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
-_ROWS_PER_PARTITION = 500_000
-_MARGINS_PER_STEP = 30_000
+_ROUNDS_PER_CHECKPOINT = 10
+_LEAVES_AT_ONCE = 30_000
 _SMALLEST_CURVATURE = 1e-6
 
 
@@ -36,36 +34,18 @@ def _feature_array(features: Sequence[str]) -> Column:
     return F.array(*[F.zeroifnull(named(name).cast("double")) for name in features])
 
 
-def _laid_out(examples: DataFrame, row_id: str, n_rows: int) -> DataFrame:
-    """MLlib samples by position, so rows get the same place whatever order they came in."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, n_rows // _ROWS_PER_PARTITION)
-    return examples.repartition(partitions, row_id).sortWithinPartitions(row_id).drop(row_id)
-
-
 def _curvature() -> Column:
     probability = sigmoid(F.col("margin"))
     return F.greatest(probability * (1 - probability), F.lit(_SMALLEST_CURVATURE))
 
 
-def _staged_margins(
-    trees: Trees, rate: float, features: np.ndarray, start: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Each row's log-odds before the first tree and after every one, a few rows at a time."""
-    step = _MARGINS_PER_STEP // (len(trees) + 1) + 1
-    for first in range(0, max(len(features), 1), step):
-        own = slice(first, first + step)
-        yield np.column_stack([start[own], rate * trees.leaf_values(features[own])]).cumsum(axis=1)
-
-
 @dataclass(eq=False)
 class BoostedClassifier(Learner):
     """Binary Newton boosting with balanced classes, stopped early on exact validation AUC.
 
-    Each round adds one tree, grown on its own sample of the rows. MLlib needs one pass over the
-    data per tree level however many trees it grows at once, so up to ``rounds_per_step`` rounds
-    share their gradients and their passes. Together they should stay well short of a full Newton
-    step, so lower it when raising ``rate``; 1 gives strictly sequential boosting.
+    In every round MLlib grows one tree, on its own sample of the rows, against the gradients that
+    all earlier trees have left. The rows stay cached, new trees are applied to them in the JVM, and
+    every few rounds the margins are checkpointed and the AUC of each of those rounds is computed.
 
     Rows where the boolean column ``validation`` is true are only scored. Null features count as 0.
     """
@@ -80,36 +60,23 @@ class BoostedClassifier(Learner):
     row_share: float = 0.8
     column_share: float = 0.8
     patience: int = 50
-    rounds_per_step: int = 50
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
-        ship_package(rows.sparkSession)
         state, n_val, curvature = self._start(rows)
-        steps: list[Trees] = []
+        grown: list[Trees] = []
         curve: list[float | None] = []
         best = 0
-        while curvature and not self._is_finished(len(curve), best):
-            count = self._step_length(len(curve))
-            steps.append(self._grow(state, count, curvature, self.seed + len(steps)))
-            state, curvature = self._advance(state, steps[-1])
-            for auc in self._validate(state, count, n_val):
+        while curvature and (left := min(self.max_rounds, best + self.patience) - len(curve)):
+            rounds = range(len(curve), len(curve) + min(left, _ROUNDS_PER_CHECKPOINT))
+            trees, state, curvature = self._boost(state, rounds, curvature)
+            grown += trees
+            for auc in self._validate(state, len(rounds), n_val):
                 curve.append(auc)
                 if auc is not None and (not best or auc > curve[best - 1]):
                     best = len(curve)
-                if self._is_finished(len(curve), best):
-                    break
-        trees = Trees.concat(steps).first(best or len(curve))
-        return BoostedClassifierModel(self.features, trees, self.rate, curve if best else [], n_val)
-
-    def _step_length(self, rounds: int) -> int:
-        """The first two steps, in which the gradients change the most, are half as long."""
-        is_early = rounds < self.rounds_per_step
-        length = math.ceil(self.rounds_per_step / 2) if is_early else self.rounds_per_step
-        return min(length, self.max_rounds - rounds)
-
-    def _is_finished(self, rounds: int, best: int) -> bool:
-        return rounds >= min(self.max_rounds, best + self.patience)
+        kept = Trees.concat(grown[: best or len(grown)])
+        return BoostedClassifierModel(self.features, kept, self.rate, curve if best else [], n_val)
 
     def _start(self, rows: DataFrame) -> tuple[DataFrame, int, float]:
         """The rows with class weights and even odds, the validation size and the curvature."""
@@ -117,7 +84,7 @@ class BoostedClassifier(Learner):
         examples, seen = checkpoint_observing(
             rows.select(
                 named(self.row_id).alias("id"),
-                _feature_array(self.features).alias("features"),
+                array_to_vector(_feature_array(self.features)).alias("features"),
                 named(self.label).cast("int").alias("label"),
                 named(self.validation).alias("is_val"),
             ),
@@ -128,9 +95,9 @@ class BoostedClassifier(Learner):
         positives, negatives = seen["positives"], seen["negatives"]
         if not positives or not negatives:
             return examples, seen["n_val"], 0.0
-        laid_out = _laid_out(examples, "id", positives + negatives)
+        placed = laid_out(examples, "id", positives + negatives)
         weight = F.when(label == 1, negatives / positives).otherwise(1.0)
-        weighted = laid_out.withColumns({"weight": weight, "margin": F.lit(0.0)})
+        weighted = placed.withColumns({"weight": weight, "margin": F.lit(0.0)})
         state, curvature = self._store(weighted)
         return state, seen["n_val"], curvature
 
@@ -140,38 +107,44 @@ class BoostedClassifier(Learner):
         state, seen = checkpoint_observing(state, curvature=total)
         return state, seen["curvature"]
 
-    def _grow(self, state: DataFrame, count: int, curvature: float, seed: int) -> Trees:
-        """Least squares on gradient over curvature, weighted by curvature, is a Newton step."""
-        targets = state.where(~F.col("is_val")).select(
-            array_to_vector(F.col("features")).alias("features"),
-            ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
-            (F.col("weight") * _curvature()).alias("weight"),
-        )
-        return RegressionTreeGrower(
-            numTrees=count,
+    def _boost(
+        self, state: DataFrame, rounds: range, curvature: float
+    ) -> tuple[list[Trees], DataFrame, float]:
+        """Run some rounds: their trees, then the new state and its curvature.
+
+        In that state, validation rows also have their margin after each round, as ``staged``.
+        """
+        learner = RandomForestRegressor(
+            numTrees=1,
             maxDepth=self.depth,
             bootstrap=False,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(math.ceil(self.column_share * len(self.features))),
             weightCol="weight",
-            # A leaf needs a curvature of 1, which keeps its step from exploding.
+            # A leaf needs a curvature of about 1, which keeps its step from exploding.
             minWeightFractionPerNode=min(1 / curvature, 0.25),
-            seed=seed,
-        ).grow(targets)
-
-    def _advance(self, state: DataFrame, trees: Trees) -> tuple[DataFrame, float]:
-        """Add the trees to every row's margin; validation rows also keep it after each tree."""
-        rate, width = self.rate, len(self.features)
-
-        @F.arrow_udf("struct<margin: double, staged: array<double>>")
-        def add_trees(features: pa.Array, margin: pa.Array, is_val: pa.Array) -> pa.Array:
-            parts = _staged_margins(trees, rate, to_matrix(features, width), margin.to_numpy())
-            staged, is_kept = np.concatenate(list(parts)), is_val.to_numpy(zero_copy_only=False)
-            columns = [pa.array(staged[:, -1]), to_lists(staged[is_kept, 1:], is_kept)]
-            return pa.StructArray.from_arrays(columns, ["margin", "staged"])
-
-        moved = state.withColumn("moved", add_trees("features", "margin", "is_val"))
-        return self._store(moved.select("features", "label", "is_val", "weight", "moved.*"))
+        )
+        # Least squares on gradient over curvature, weighted by curvature, is a Newton step.
+        newton = [
+            ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
+            (F.col("weight") * _curvature()).alias("weight"),
+        ]
+        fixed, staged, trees = ["features", "label", "is_val", "weight"], [], []
+        margin = F.col("margin") + self.rate * F.col("prediction")
+        current = state.persist()
+        try:
+            for number in rounds:
+                # MLlib seeds a partition's sample with the sum of this and its number.
+                learner.setSeed(self.seed + number * 1_000_003)
+                tree = learner.fit(current.where("NOT is_val").select("features", *newton))
+                trees.append(Trees.of(tree))
+                moved = [margin.alias(name) for name in (f"after_{len(staged)}", "margin")]
+                current = tree.transform(current).select(*fixed, *staged, *moved)
+                staged.append(f"after_{len(staged)}")
+            history = F.when(F.col("is_val"), F.array(*staged)).alias("staged")
+            return trees, *self._store(current.select(*fixed, "margin", history))
+        finally:
+            state.unpersist()
 
     @staticmethod
     def _validate(state: DataFrame, count: int, n_val: int) -> list[float | None]:
@@ -201,8 +174,9 @@ class BoostedClassifierModel(FittedModel):
         @F.arrow_udf("double")
         def margin(features: pa.Array) -> pa.Array:
             matrix = to_matrix(features, width)
-            parts = _staged_margins(trees, rate, matrix, np.zeros(len(matrix)))
-            return pa.array(np.concatenate([part[:, -1].copy() for part in parts]))
+            parts = np.array_split(matrix, len(matrix) * len(trees) // _LEAVES_AT_ONCE + 1)
+            sums = [trees.leaf_values(part).sum(axis=1) for part in parts]
+            return pa.array(rate * np.concatenate(sums))
 
         ship_package(rows.sparkSession)
         scored = rows.withColumn("probability", sigmoid(margin(_feature_array(self.features))))
@@ -222,55 +196,49 @@ class BoostedClassifierModel(FittedModel):
 
 @dataclass(eq=False)
 class MulticlassBooster(Learner):
-    """One MLlib booster per class against the rest, on sparse rows of ``width`` columns.
+    """One MLlib booster per class against the rest, on every column of the vectors ``features``.
 
-    Both sides of each booster weigh the same, which aims at balanced accuracy. MLlib stores rows
-    densely, so columns too rare to fill a leaf of ``min_leaf_share`` of the rows, on which no tree
-    could split, are dropped first.
+    Both sides of each booster weigh the same, which aims at balanced accuracy. MLlib holds rows
+    densely while it learns, so it is given a seeded sample of at most ``max_rows`` labelled rows,
+    and all of them if there are no more.
     """
 
     features: str
-    width: int
     label: str
     row_id: str
     rounds: int = 8
     rate: float = 0.5
     depth: int = 4
-    min_leaf_share: float = 0.005
+    min_leaf_rows: int = 5
+    max_rows: int = 5_000_000
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "MulticlassBoosterModel":
-        rows = rows.dropna(subset=self.label)
+        rows = sample_at_most(rows.dropna(subset=self.label), self.row_id, self.max_rows, self.seed)
         sizes = class_sizes(rows, self.label)
         n_rows = sum(sizes.values())
-        min_leaf = max(1, math.ceil(self.min_leaf_share * n_rows))
-        support = value_counts(rows.select(F.inline(self.features)), ["index"])
-        usable = sorted(index for index, _ in support.where(F.col("n") >= min_leaf).collect())
-        model = MulticlassBoosterModel(self.features, self.width, usable, list(sizes), [])
-        if len(sizes) < 2 or not usable:
-            return model
-        examples = model.with_vector(_laid_out(rows, self.row_id, n_rows))
-        examples = checkpoint(examples.select("_vector", self.label))
+        if len(sizes) < 2:
+            return MulticlassBoosterModel(self.features, list(sizes), [])
+        examples = checkpoint(laid_out(rows, self.row_id, n_rows).select(self.features, self.label))
 
         def against_rest(value: Any) -> GBTClassificationModel:
             is_class = F.col(self.label) == value
             weight = F.when(is_class, n_rows / sizes[value] - 1).otherwise(1.0)
             learner = GBTClassifier(
-                featuresCol="_vector",
+                featuresCol=self.features,
                 labelCol="_label",
                 weightCol="_weight",
                 maxIter=self.rounds,
                 stepSize=self.rate,
                 maxDepth=self.depth,
-                minInstancesPerNode=min_leaf,
+                minInstancesPerNode=self.min_leaf_rows,
                 seed=self.seed,
             )
             sides = examples.withColumns({"_label": is_class.cast("int"), "_weight": weight})
             return learner.fit(sides)
 
-        fits = [partial(against_rest, value) for value in sizes]
-        model.boosters = side_by_side(rows.sparkSession, fits)
-        return model
+        boosters = side_by_side(rows.sparkSession, [partial(against_rest, own) for own in sizes])
+        return MulticlassBoosterModel(self.features, list(sizes), boosters)
 
 
 @dataclass(eq=False)
@@ -278,25 +246,12 @@ class MulticlassBoosterModel(FittedModel):
     """Adds the ``prediction``: the class whose booster is the most confident."""
 
     features: str
-    width: int
-    usable_columns: Sequence[int]
     classes: Sequence[Any]
     boosters: Sequence[GBTClassificationModel]
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the usable columns as the MLlib vector ``_vector``."""
-        whole = rows.withColumn("_whole", vector_of_cells(F.col(self.features), self.width))
-        slicer = VectorSlicer(inputCol="_whole", outputCol="_vector", indices=self.usable_columns)
-        return slicer.transform(whole).drop("_whole")
-
     def _transform(self, rows: DataFrame) -> DataFrame:
         if not self.boosters:
             return rows.withColumn("prediction", F.lit(next(iter(self.classes), None)))
-        scored, margins = self.with_vector(rows), []
-        for place, booster in enumerate(self.boosters):
-            booster.setPredictionCol("").setProbabilityCol("").setRawPredictionCol(f"_raw_{place}")
-            scored = booster.transform(scored)
-            margins.append(vector_to_array(F.col(f"_raw_{place}"))[1])
-        prediction = F.get(F.lit(list(self.classes)), argmax(F.col("_margins")))
-        scored = scored.withColumn("_margins", F.array(*margins))
-        return scored.select(*map(named, rows.columns), prediction.alias("prediction"))
+        scored, sides = with_raw_scores(rows, self.features, self.boosters)
+        margins = F.array(*[scores[1] for scores in sides])
+        return with_highest_class(scored, margins, self.classes, rows.columns)

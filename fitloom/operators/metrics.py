@@ -12,7 +12,7 @@ from fitloom.functions.numbers import clip
 from fitloom.functions.scores import binary_log_loss, categorical_log_loss
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import OrderedGroups, running_sum
-from fitloom.operators.statistics import rank_sums, two_sample_counts, value_counts
+from fitloom.operators.statistics import rank_sums, two_sample_counts, value_counts, weight_of
 from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
 MACRO_AVERAGE = "macro avg"
@@ -167,10 +167,16 @@ def classification_summary(
 
 
 def per_class_hits(
-    frame: DataFrame, keys: Sequence[str], truth: str, prediction: str, **extra: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    truth: str,
+    prediction: str,
+    weight: str | None = None,
+    **extra: Column,
 ) -> DataFrame:
     """Per true class: its ``n`` rows, the ``hits`` among them and their ratio ``recall``."""
-    n, hits = F.count("*"), F.count_if(F.col(truth) == F.col(prediction))
+    n = F.sum(weight_of(weight))
+    hits = F.sum(F.when(F.col(truth) == F.col(prediction), weight_of(weight)).otherwise(0))
     return frame.groupBy(*keys, truth).agg(
         n.alias("n"),
         hits.alias("hits"),
@@ -180,11 +186,12 @@ def per_class_hits(
 
 
 def numeric_class_summary(
-    frame: DataFrame, keys: Sequence[str], truth: str, prediction: str
+    frame: DataFrame, keys: Sequence[str], truth: str, prediction: str, weight: str | None = None
 ) -> DataFrame:
     """``n``, ``rmse``, ``accuracy`` and ``balanced_accuracy`` where classes are also numbers."""
     error = F.col(prediction) - F.col(truth)
-    classes = per_class_hits(frame, keys, truth, prediction, _squares=F.sum(error * error))
+    squares = F.sum(weight_of(weight) * error * error)
+    classes = per_class_hits(frame, keys, truth, prediction, weight, _squares=squares)
     return classes.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sqrt(F.sum("_squares") / F.sum("n")).alias("rmse"),

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import named
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import OrderedGroups, Span, running_count, running_sum, with_rank
 from fitloom.runtime.workspace import checkpoint
@@ -175,6 +176,33 @@ def _below_ranks(
     return ranked_rows, [F.col("_rank") < F.col("_quotas")[at] for at in range(len(fractions))]
 
 
+def can_validate(rows: DataFrame) -> bool:
+    """Whether split rows include some to train on and some to validate with."""
+    return {TRAIN, VALIDATION} <= {split for (split,) in rows.select(SPLIT).distinct().collect()}
+
+
+def sample_at_most(rows: DataFrame, key: str, count: int, seed: int = SEED) -> DataFrame:
+    """The rows with the ``count`` values of ``key`` that come first in a seeded random order."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(key)), 11) / 2**53
+    draws = rows.select(draw.alias("draw")).distinct()
+    n_keys = draws.count()
+    if n_keys <= count:
+        return rows
+    # Only the neighbourhood of the cut is sorted, whatever the size of the table.
+    likely = draws.where(F.col("draw") < (2 * count + 100) / n_keys)
+    (cut,) = likely.orderBy("draw").limit(count).agg(F.max("draw")).first()
+    return rows.where(draw <= F.lit(cut))
+
+
+def stratified_folds(
+    rows: DataFrame, label: str, row_id: str, n_folds: int, seed: int = SEED
+) -> DataFrame:
+    """Add a ``fold`` from 0 by dealing out each class in the order of its shuffle keys."""
+    keyed = rows.withColumn("_key", shuffle_key(F.col(row_id), F.lit(seed)))
+    ranked = with_rank(keyed, ["_key"], "fold", [label]).drop("_key")
+    return ranked.withColumn("fold", (F.col("fold") % n_folds).cast("int"))
+
+
 def seeded_shuffle(
     rows: DataFrame, row_id: str, name: str = "position", seed: int = SEED
 ) -> DataFrame:

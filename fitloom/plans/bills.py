@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numbers import is_finite
-from fitloom.functions.vectors import cell
+from fitloom.functions.numbers import finite_or_null
+from fitloom.functions.text import words
+from fitloom.functions.vectors import cells_of_vector
 from fitloom.models.base import FittedModel
 from fitloom.models.baselines import GroupStatistic
 from fitloom.models.boosting import MulticlassBooster
@@ -18,18 +20,17 @@ from fitloom.models.encoders import (
     CompositeKey,
     ConstantFiller,
     MultiHotEncoder,
-    MultiHotEncoderModel,
     RareValuePooler,
 )
 from fitloom.operators import metrics
-from fitloom.operators.cleaning import within_cap
 from fitloom.operators.layout import spread, stack
 from fitloom.operators.ordering import with_rank
-from fitloom.operators.sampling import SPLIT, TEST, TRAIN, stratified_split
+from fitloom.operators.sampling import SPLIT, TEST, TRAIN, stratified_folds, stratified_split
+from fitloom.operators.statistics import value_counts
 from fitloom.plans.outputs import JobResult, publish_reports
-from fitloom.plans.venues import BILL, BILL_CAP, CITIES, FILLERS, bill_counts, clean_venues
+from fitloom.plans.venues import BILL, CITIES, FILLERS, bill_counts, clean_venues
 from fitloom.runtime.threads import side_by_side
-from fitloom.runtime.workspace import checkpoint, scratch_folder
+from fitloom.runtime.workspace import checkpoint, checkpoint_observing, scratch_folder
 from fitloom.sources.delimited import write_in_order
 from fitloom.sources.tables import read_table
 
@@ -40,6 +41,10 @@ KEY_SEPARATOR = " q "
 COMPARED_MODELS = ("mean", "mode", "city_mean", "rubric_city_median", "key_median")
 # These predict amounts between the classes, so counting exact hits would say nothing.
 REGRESSORS = ("mean", "city_mean")
+N_FOLDS = 5
+BAGS = {"rubric": "rubrics_id", "feature": "features_id"}
+# The boosted model holds a column for every code, and refuses a bag with more codes than this.
+MAX_CODES = 250_000
 
 
 def split_venues(venues: DataFrame) -> DataFrame:
@@ -102,40 +107,60 @@ def _row_per_model(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     return stacked.where(F.isnotnull("prediction"))
 
 
+def _is_first_city() -> Column:
+    return (F.col("city") == CITIES[0]).cast("int")
+
+
 @dataclass(eq=False)
-class VenueMatrix(FittedModel):
-    """Adds ``cells``, a venue's sparse row: city flag, rating, known codes and unseen features."""
+class VenueVectors(FittedModel):
+    """Adds the sparse vector ``features``: city flag, rating, known codes and unseen features."""
 
-    encoder: MultiHotEncoderModel
+    vocabularies: dict[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, venues: DataFrame) -> "VenueMatrix":
+    def learn(cls, venues: DataFrame) -> "VenueVectors":
         """Give every code of these venues a column."""
-        bags = {"rubric": "rubrics_id", "feature": "features_id"}
-        return cls(MultiHotEncoder(["city", "rating"], bags, ["feature"]).fit(venues))
 
-    def entries(self, venues: DataFrame, *keep: str) -> DataFrame:
-        """One row per venue and non-zero cell."""
-        city = (F.col("city") == CITIES[0]).cast("int").alias("city")
-        inputs = venues.select("org_id", *keep, city, "rating", "rubrics_id", "features_id")
-        return self.encoder.transform(inputs)
+        def codes_of(bag: str) -> list[str]:
+            distinct = venues.select(F.explode(words(F.col(bag)))).distinct()
+            codes = sorted(code for (code,) in distinct.limit(MAX_CODES + 1).collect())
+            if len(codes) > MAX_CODES:
+                raise ValueError(f"'{bag}' has more than {MAX_CODES} different codes")
+            return codes
+
+        return cls({bag: codes_of(bag) for bag in BAGS.values()})
 
     def _transform(self, venues: DataFrame) -> DataFrame:
-        cells = F.sort_array(F.collect_list(cell(F.col("col_index"), F.col("value"))))
-        finite = self.entries(venues).where(is_finite(F.col("value")))
-        sparse_rows = finite.groupBy("org_id").agg(cells.alias("cells"))
-        return venues.join(sparse_rows.hint("merge"), "org_id", "left")
+        rows, flags, n_unseen = venues, [], {}
+        for bag, vocabulary in self.vocabularies.items():
+            rows = rows.withColumn(f"_{bag}", F.array_distinct(words(F.col(bag))))
+            n_unseen[bag] = F.size(f"_{bag}")
+            if vocabulary:
+                flags.append(f"_{bag}_flags")
+                counter = CountVectorizerModel.from_vocabulary(vocabulary, f"_{bag}", flags[-1])
+                rows = counter.transform(rows)
+                n_unseen[bag] -= F.size(cells_of_vector(F.col(flags[-1])))
+        numbers = {
+            "_city": F.zeroifnull(_is_first_city()),
+            "_rating": F.zeroifnull(finite_or_null(F.col("rating"))),
+            "_unseen": n_unseen[BAGS["feature"]],
+        }
+        assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+        # Without the names of its thousands of columns, the vector's schema stays small.
+        features = F.col("features").alias("features", metadata={"sparse": True})
+        return assembler.transform(rows.withColumns(numbers)).select(*venues.columns, features)
 
 
 def compare_models(venues: DataFrame, output: str) -> JobResult:
     """Fit five models of growing detail; comparing them on both splits shows overfitting."""
-    split = split_venues(venues)
+    narrow = split_venues(venues).select(SPLIT, BILL, "city", *BAGS.values())
+    split, seen = checkpoint_observing(narrow, n_kept=F.count("*"))
     model = fit_bill_models(_only(split, TRAIN))
     predictions = _row_per_model(model.transform(split), COMPARED_MODELS)
     summary = metrics.numeric_class_summary(predictions, ["model", SPLIT], BILL, "prediction")
     is_classifier = ~F.col("model").isin(*REGRESSORS)
     hit_rates = {name: F.when(is_classifier, F.col(name)) for name in metrics.HIT_RATES}
-    n_kept = F.count_if(within_cap(F.col(BILL), BILL_CAP))
+    n_kept = F.lit(seen["n_kept"]).cast("long")
     reports = publish_reports(
         venues.sparkSession,
         output,
@@ -145,7 +170,38 @@ def compare_models(venues: DataFrame, output: str) -> JobResult:
     return JobResult(reports["comparison"], reports, model)
 
 
-def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
+def cross_validate(venues: DataFrame, output: str, n_folds: int = N_FOLDS) -> JobResult:
+    """Hold out each stratified fold in turn, and learn the type-and-city model from the others.
+
+    The rows are reduced to counts once, so the folds cost no further passes over them. A fold is
+    reported if it has rows and leaves some to learn from.
+    """
+    spark, columns = venues.sparkSession, ["rubrics_id", "city", BILL]
+    cleaned = clean_venues(venues).select("org_id", *columns)
+    dealt = stratified_folds(cleaned, BILL, "org_id", n_folds)
+    counts, seen = checkpoint_observing(value_counts(dealt, ["fold", *columns]), n=F.sum("n"))
+
+    def hold_out(fold: int) -> DataFrame:
+        model = rubric_city_median().fit(counts.where(F.col("fold") != fold))
+        _, pooler, _ = model.stages
+        n_frequent = F.lit(pooler.frequent.table.count()).cast("long")
+        scored = model.transform(counts.where(F.col("fold") == fold))
+        return scored.withColumn("n_frequent", n_frequent)
+
+    folds = side_by_side(spark, [partial(hold_out, fold) for fold in range(n_folds)])
+    summary = metrics.numeric_class_summary(
+        reduce(DataFrame.union, folds), ["fold", "n_frequent"], BILL, "prediction", weight="n"
+    )
+    figures = ["rmse", *metrics.HIT_RATES]
+    sizes = ((seen["n"] or 0) - F.col("n")).alias("n_train"), F.col("n").alias("n_held_out")
+    by_fold = summary.select("fold", *sizes, "n_frequent", *figures)
+    by_fold = checkpoint(by_fold.where(F.col("n_train") > 0))
+    means = by_fold.agg(*[F.avg(name).alias(f"mean_{name}") for name in figures])
+    reports = publish_reports(spark, output, folds=lambda: by_fold, means=lambda: means)
+    return JobResult(by_fold, reports)
+
+
+def submit_key_medians(venues: DataFrame, output: str, single_file: bool = False) -> JobResult:
     """Predict held-out bills from venues with the very same codes; write one number per line."""
     split = split_venues(venues)
     model = key_median().fit(_only(split, TRAIN))
@@ -153,7 +209,8 @@ def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
     scored = model.transform(split).select("org_id", SPLIT, BILL, known_key, "prediction")
     scored = checkpoint(scored)
     held_out = _only(scored, TEST)
-    write_in_order(held_out, "org_id", ["prediction"], f"{output}/submission", header=False)
+    path = f"{output}/submission"
+    write_in_order(held_out, "org_id", ["prediction"], path, header=False, single_file=single_file)
     reports = publish_reports(
         venues.sparkSession,
         output,
@@ -168,10 +225,9 @@ def submit_key_medians(venues: DataFrame, output: str) -> JobResult:
 def boost_bills(venues: DataFrame, output: str) -> JobResult:
     """Train multiclass boosted trees on the sparse venue matrix, with the bill as the class."""
     split = checkpoint(spread(split_venues(venues)))
-    matrix = VenueMatrix.learn(_only(split, TRAIN))
-    examples = checkpoint(matrix.transform(split).select("org_id", SPLIT, BILL, "cells"))
-    learner = MulticlassBooster("cells", matrix.encoder.width, BILL, "org_id")
-    booster = learner.fit(_only(examples, TRAIN))
+    matrix = VenueVectors.learn(_only(split, TRAIN))
+    examples = checkpoint(matrix.transform(split).select("org_id", SPLIT, BILL, "features"))
+    booster = MulticlassBooster("features", BILL, "org_id").fit(_only(examples, TRAIN))
     prediction = F.col("prediction").cast("double")
     scored = checkpoint(booster.transform(examples).select("org_id", SPLIT, BILL, prediction))
 
@@ -189,6 +245,12 @@ def bill_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(venues, scratch_folder(spark, "bill-comparison")).rows
 
 
+def bill_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors and hit rates of the type-and-city model on each of five stratified folds."""
+    venues = read_table(spark, data_dir, "organisations")
+    return cross_validate(venues, scratch_folder(spark, "bill-folds")).rows
+
+
 def bill_key_median_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out venue's line in the submission, its key and its predicted bill."""
     venues = read_table(spark, data_dir, "organisations")
@@ -204,7 +266,9 @@ def bill_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_multi_hot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero cells of the venue matrix: city, rating, known codes and unseen features."""
     split = spread(_read_split(spark, data_dir))
-    entries = VenueMatrix.learn(_only(split, TRAIN)).entries(split, SPLIT)
+    inputs = split.select("org_id", SPLIT, _is_first_city().alias("city"), "rating", *BAGS.values())
+    encoder = MultiHotEncoder(["city", "rating"], BAGS, ["feature"]).fit(_only(inputs, TRAIN))
+    entries = encoder.transform(inputs)
     return entries.select("org_id", "col_index", SPLIT, "col_name", "value")
 
 

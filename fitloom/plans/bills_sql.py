@@ -122,3 +122,36 @@ cells AS (
 SELECT * REPLACE (CAST(col_index AS INTEGER) AS col_index)
 FROM cells WHERE value <> 0 AND NOT isnan(value)
 """
+
+CROSS_VALIDATION = f"""
+WITH {CLEAN_VENUES},
+dealt AS (
+    SELECT *, (row_number() OVER (PARTITION BY average_bill ORDER BY md5('42:' || org_id)) - 1) % 5
+              AS own_fold
+    FROM clean
+),
+pooled AS (
+    SELECT *, CASE WHEN own_fold <> fold THEN average_bill END AS known,
+           CASE WHEN count(known) OVER (PARTITION BY fold, rubrics_id) >= 100
+                THEN rubrics_id END AS frequent
+    FROM (SELECT *, CAST(unnest(range(5)) AS INTEGER) AS fold FROM dealt)
+),
+scored AS (
+    SELECT *, coalesce(median(known) OVER (PARTITION BY fold, coalesce(frequent, 'other'), city),
+                       median(known) OVER (PARTITION BY fold)) AS prediction
+    FROM pooled
+),
+per_bill AS (
+    SELECT fold, count(*) AS rows, sum((prediction - average_bill) ** 2) AS squares,
+           count(*) FILTER (prediction = average_bill) AS hits
+    FROM scored WHERE own_fold = fold GROUP BY fold, average_bill
+),
+training AS (
+    SELECT fold, count(known) AS n_train, count(DISTINCT frequent) AS n_frequent
+    FROM pooled GROUP BY fold
+)
+SELECT fold, n_train, CAST(sum(rows) AS BIGINT) AS n_held_out, n_frequent,
+       sqrt(sum(squares) / sum(rows)) AS rmse, sum(hits) / sum(rows) AS accuracy,
+       avg(hits / rows) AS balanced_accuracy
+FROM per_bill JOIN training USING (fold) WHERE n_train > 0 GROUP BY fold, n_train, n_frequent
+"""

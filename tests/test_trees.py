@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import CELLS_TYPE
+from fitloom.functions.vectors import CELLS_TYPE, vector_of_cells
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
-from fitloom.models.forest import SparseForest, SparseForestModel
-from fitloom.models.sparse_trees import Entries, grow_trees
-from fitloom.models.trees import RegressionTreeGrower, Trees
+from fitloom.models.forest import RandomForest, RandomForestModel
+from fitloom.models.trees import Trees
 from tests.support import area_under_curve, assert_rows
 
 
@@ -30,21 +30,19 @@ def booster(**settings):
 
 def test_trees_read_from_mllib_predict_like_mllib(noisy):
     rows = noisy.withColumn("features", array_to_vector(F.array("a", "b", "c")))
-    forest = RegressionTreeGrower(numTrees=3, maxDepth=4).fit(rows)
+    forest = RandomForestRegressor(numTrees=3, maxDepth=4).fit(rows)
     scored = forest.transform(rows).drop("features").toPandas()
-    trees = Trees.from_description(forest.toDebugString)
-    values = trees.leaf_values(scored[["a", "b", "c"]].values)
+    values = Trees.of(forest).leaf_values(scored[["a", "b", "c"]].values)
     np.testing.assert_allclose(values.mean(axis=1), scored.prediction)
 
 
-def test_sequential_rounds_are_weighted_newton_steps(noisy):
-    settings = {"max_rounds": 2, "rounds_per_step": 1, "row_share": 1.0, "rate": 0.5, "depth": 2}
-    model = booster(**settings).fit(noisy.withColumn("is_val", F.lit(False)))
+def test_every_tree_is_a_newton_step_on_what_all_earlier_trees_have_left(noisy):
+    model = booster(max_rounds=12, row_share=1.0).fit(noisy.withColumn("is_val", F.lit(False)))
     rows = noisy.toPandas()
     steps = model.trees.leaf_values(rows[["a", "b", "c"]].values)
     weight = np.where(rows.label == 1, (1 - rows.label).sum() / rows.label.sum(), 1)
-    assert steps.shape[1] == 2 and not model.val_auc
-    for step, margin in zip(steps.T, (0, 0.5 * steps[:, 0])):
+    assert steps.shape[1] == 12 and not model.val_auc
+    for step, margin in zip(steps.T, model.rate * (steps.cumsum(axis=1) - steps).T):
         p = 1 / (1 + np.exp(-margin))
         for value in np.unique(step):
             own = weight * (step == value)
@@ -52,7 +50,7 @@ def test_sequential_rounds_are_weighted_newton_steps(noisy):
 
 
 def test_boosting_stops_when_it_stalls_and_keeps_its_best_round(spark, noisy, tmp_path):
-    model = booster(rate=0.1, patience=7, rounds_per_step=5).fit(noisy)
+    model = booster(rate=0.1, patience=7).fit(noisy)
     curve = model.curve(spark).toPandas().sort_values("round_no")
     best = int(np.argmax(curve.val_auc)) + 1
     assert curve.round_no.tolist() == list(range(1, best + 8))
@@ -72,56 +70,38 @@ def test_boosting_one_class_gives_even_odds(spark, noisy):
     assert_rows(model.transform(noisy).select("probability", "prediction").distinct(), [(0.5, 0)])
 
 
-def test_grown_trees_start_at_the_best_gini_split_and_end_pure():
-    rng = np.random.default_rng(1)
-    values = rng.integers(0, 9, 200).astype(float)
-    labels, draws = (values // 2 % 3).astype(int), rng.poisson(1, (4, 200))
-    rows = np.flatnonzero(values)
-    trees = grow_trees(Entries(rows, rows * 0, values[rows]), 1, labels, draws, rng)
-    assert (trees.leaf_values(values[:, None]) == labels[:, None]).all()
-
-    def impurity(weights):
-        counts = np.bincount(labels, weights)
-        return counts.sum() - (counts**2).sum() / counts.sum()
-
-    for root, own in zip(trees.roots, draws):
-        cuts = np.arange(0.5, 8)
-        losses = [impurity(own * (values <= cut)) + impurity(own * (values > cut)) for cut in cuts]
-        assert trees.nodes[root]["threshold"] == cuts[np.argmin(losses)]
-
-
 @pytest.fixture(scope="module")
 def sparse_rows(spark):
-    """One of the first three columns gives the class away. A third of the rows are all zero."""
+    """One column gives each class away. A third of the rows are all zero; one class is rare."""
     rng = np.random.default_rng(2)
     rows = []
-    for number in range(900):
+    for number in range(3000):
         kind = int(rng.integers(3))
         columns = [kind, *sorted(rng.choice(range(3, 40), 3, replace=False).tolist())]
         cells = [(column, rng.random() + 0.1) for column in columns]
         rows.append((number, cells, "abc"[kind]) if number % 3 else (number, [], "blank"))
-    return spark.createDataFrame(rows, f"id long, cells {CELLS_TYPE}, label string").checkpoint()
+    rows[::250] = [(number, [(40, 1.0)], "rare") for number in range(0, 3000, 250)]
+    table = spark.createDataFrame(rows, f"id long, cells {CELLS_TYPE}, label string")
+    return table.select("id", vector_of_cells(F.col("cells"), 41).alias("x"), "label").checkpoint()
 
 
 def accuracy(scored):
     return scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
 
 
-def test_a_sharded_forest_generalises_whatever_the_layout(sparse_rows, as_if_large, tmp_path):
-    learner = SparseForest("cells", 40, "label", n_trees=25, trees_per_team=10, rows_per_shard=70)
-    train = sparse_rows.where("id < 300")
+def test_a_forest_generalises_from_its_bounded_sample_whatever_the_layout(sparse_rows, tmp_path):
+    learner = RandomForest("x", "label", "id", n_trees=25, groves=2, max_rows=300)
+    train = sparse_rows.where("id < 2000")
     forest = learner.fit(train)
-    assert forest.shards == 3
-    assert forest.parts.agg(F.sum("n_trees")).first()[0] == 25 * 3
-    scored = forest.transform(sparse_rows)
-    assert accuracy(scored.where("id >= 300")) > 0.95
+    assert [grove.getNumTrees for grove in forest.groves] == [13, 12]
+    scored = forest.transform(sparse_rows).drop("x")
+    assert scored.count() == 3000 and accuracy(scored.where("id >= 2000")) > 0.95
 
     learner.fit(train.repartition(7)).save(str(tmp_path))
-    assert_rows(SparseForestModel.load(str(tmp_path)).transform(sparse_rows), scored)
+    assert_rows(RandomForestModel.load(str(tmp_path)).transform(sparse_rows).drop("x"), scored)
 
 
-def test_multiclass_boosting_drops_only_unusable_columns(sparse_rows):
-    learner = MulticlassBooster("cells", 40, "label", "id", rounds=2, min_leaf_share=0.12)
-    model = learner.fit(sparse_rows.where("id < 600"))
-    assert model.usable_columns == [0, 1, 2]
-    assert accuracy(model.transform(sparse_rows.where("id >= 600"))) > 0.95
+def test_multiclass_boosting_learns_a_class_that_one_rare_column_marks(sparse_rows):
+    model = MulticlassBooster("x", "label", "id", rounds=2).fit(sparse_rows.where("id < 2000"))
+    held_out = model.transform(sparse_rows.where("id >= 2000"))
+    assert accuracy(held_out) > 0.95 and accuracy(held_out.where("label = 'rare'")) == 1
