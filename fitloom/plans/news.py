@@ -1,20 +1,32 @@
 """News headlines: cleaning them, describing them and telling real ones from fakes."""
 
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import named
 from fitloom.functions.numbers import parse_number
 from fitloom.functions.scores import decide
 from fitloom.functions.text import UNKNOWN_DOMAIN, extract_domain
-from fitloom.models.encoders import OrdinalEncoder, Standardiser
+from fitloom.models.base import FittedModel
+from fitloom.models.encoders import OrdinalEncoder, Standardiser, StandardiserModel
 from fitloom.models.frozen import TextEncoder, TokenSumEncoder
 from fitloom.models.networks import Branch, Dense, Dropout, Network
-from fitloom.models.neural import NetworkTrainer
+from fitloom.models.neural import NetworkModel, NetworkTrainer
 from fitloom.models.schedules import Stage, history_frame
 from fitloom.operators.cleaning import drop_repeats
 from fitloom.operators.layout import spread
 from fitloom.operators.metrics import classification_report, roc_auc
-from fitloom.operators.sampling import SPLIT, TRAIN, VALIDATION, epoch_batches, stratified_split
+from fitloom.operators.sampling import (
+    SPLIT,
+    TRAIN,
+    VALIDATION,
+    can_validate,
+    epoch_batches,
+    stratified_split,
+)
 from fitloom.operators.statistics import top_values
 from fitloom.plans.outputs import JobResult, publish_reports
 from fitloom.plans.tabular import VALIDATION_SHARE
@@ -39,14 +51,22 @@ DOMAIN_STAGES = (
 DOMAIN_BATCH_SIZE = 512
 
 
-def read_news_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Articles from CSV files with a header. The label may be called ``real`` or ``is_real``."""
-    raw = with_row_numbers(read_delimited(spark, path, infer_types=False), "row_no")
+def read_news_csv(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
+    """Articles from CSV files with a header.
+
+    The label may be called ``real`` or ``is_real``. It and ``news_url`` may also be absent.
+    """
+    scan = read_delimited(
+        spark, path, infer_types=False, line_breaks_in_fields=line_breaks_in_fields
+    )
+    raw = with_row_numbers(scan, "row_no").withColumnRenamed("real", "is_real")
+    for name in {"news_url", "is_real"} - set(raw.columns):
+        raw = raw.withColumn(name, F.lit(None).cast("string"))
     numbers = {
         "tweet_num": parse_number(F.col("tweet_num")).try_cast("long"),
         "is_real": parse_number(F.col("is_real")).try_cast("int"),
     }
-    return raw.withColumnRenamed("real", "is_real").withColumns(numbers).select(*ARTICLE_COLUMNS)
+    return raw.withColumns(numbers).select(*ARTICLE_COLUMNS)
 
 
 def distinct_articles(articles: DataFrame) -> DataFrame:
@@ -89,30 +109,64 @@ def credibility_network(title_width: int) -> Network:
     return Network(branches, head=[Dense(64), Dropout(0.4), Dense(32)], outputs=1)
 
 
+@dataclass(eq=False)
+class ArticleInputs(FittedModel):
+    """Adds what the network reads of a raw article: its domain, title vector and scaled tweets."""
+
+    encoder: TextEncoder
+    scaler: StandardiserModel
+
+    def _transform(self, articles: DataFrame) -> DataFrame:
+        embedded = self.encoder.embed(self.scaler.transform(with_domain(articles)), "title")
+        return embedded.withColumn("tweets", F.array(F.zeroifnull("tweets")))
+
+
+@dataclass(eq=False)
+class CredibilityModel(FittedModel):
+    """Judges raw articles by their ``title``, ``source_domain`` and ``tweet_num``.
+
+    Adds ``clean_domain``, whether that is a ``known_domain`` from training, the ``probability`` of
+    being real and the 0/1 ``prediction``.
+    """
+
+    inputs: ArticleInputs
+    network: NetworkModel
+
+    def _transform(self, articles: DataFrame) -> DataFrame:
+        probability = F.col("probs")[1]
+        verdict = {
+            "clean_domain": F.col("clean_domain"),
+            "known_domain": F.isnotnull("vector"),
+            "probability": probability,
+            "prediction": decide(probability),
+        }
+        scored = self.network.transform(self.inputs.transform(articles)).withColumns(verdict)
+        return scored.select(*map(named, articles.drop(*verdict).columns), *verdict)
+
+
 def train_credibility(
     articles: DataFrame, encoder: TextEncoder, output: str, stage: Stage = CREDIBILITY_STAGE
 ) -> JobResult:
-    """Train the real-or-fake classifier and score every article with its best epoch."""
+    """Train the real-or-fake classifier and score every article with its best epoch.
+
+    The job's model judges raw articles by itself.
+    """
     spark = articles.sparkSession
     cleaned = checkpoint(with_domain(clean_articles(articles)))
     split = stratified_split(cleaned, "is_real", "row_no", {VALIDATION: VALIDATION_SHARE})
     scaler = Standardiser("tweet_num", "tweets").fit(split.where(F.col(SPLIT) == TRAIN))
-    inputs = encoder.embed(spread(scaler.transform(split)), "title").withColumns(
-        {
-            "tweets": F.array(F.zeroifnull("tweets")),
-            "target": (F.col("is_real") == 1).cast("int"),
-            "is_val": F.col(SPLIT) == VALIDATION,
-        }
+    inputs = ArticleInputs(encoder, scaler)
+    labelled = spread(split).withColumns(
+        {"target": (F.col("is_real") == 1).cast("int"), "is_val": F.col(SPLIT) == VALIDATION}
     )
     network = credibility_network(encoder.width)
-    model = NetworkTrainer(
+    trained = NetworkTrainer(
         network, [stage], BATCH_SIZE, "target", ["row_no"], validation="is_val", monitor="val_auc"
-    ).fit(inputs)
+    ).fit(inputs.transform(labelled))
 
-    probability = F.col("probs")[1]
-    decisions = {"probability": probability, "prediction": decide(probability)}
-    scored = model.transform(inputs).withColumns(decisions)
-    scored = checkpoint(scored.select("row_no", "is_real", SPLIT, *decisions, "target"))
+    model = CredibilityModel(inputs, trained)
+    columns = ["row_no", "is_real", SPLIT, "probability", "prediction", "target"]
+    scored = checkpoint(model.transform(labelled).select(*columns))
     held_out = scored.where(F.col(SPLIT) == VALIDATION)
     by_name = held_out.select(
         *[F.lit(list(CLASS_NAMES))[F.col(name)].alias(name) for name in ("target", "prediction")]
@@ -122,11 +176,16 @@ def train_credibility(
         output,
         top_sources=lambda: top_sources(articles),
         corpus=lambda: summarise(cleaned),
-        history=lambda: history_frame(spark, model.history),
+        history=lambda: history_frame(spark, trained.history),
         validation_auc=lambda: roc_auc(held_out, [], "target", "probability"),
         validation_classes=lambda: classification_report(by_name, [], "target", "prediction"),
     )
-    return JobResult(scored.drop("target"), reports, model)
+    return JobResult(scored.drop("target"), reports, PipelineModel([model]))
+
+
+def judge_articles(articles: DataFrame, model_path: str) -> DataFrame:
+    """Every raw article as the classifier saved at ``model_path`` judges it."""
+    return PipelineModel.load(model_path).transform(spread(articles))
 
 
 def embed_domains(articles: DataFrame, output: str) -> DataFrame:
@@ -170,6 +229,18 @@ def news_credibility_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_credibility(articles, encoder, scratch_folder(spark, "news")).rows
 
 
+def news_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw article, repeated and unlabelled ones too, judged by a reloaded classifier."""
+    articles, output = read_articles(spark, data_dir), scratch_folder(spark, "news")
+    job = train_credibility(articles, _stored_encoder(spark, data_dir), output)
+    job.model.save(f"{output}/model")
+    judged = judge_articles(articles.drop("news_url"), f"{output}/model")
+    rows = judged.join(job.rows.select("row_no", SPLIT), "row_no", "left").select(
+        "row_no", "is_real", "clean_domain", SPLIT, "known_domain", "probability", "prediction"
+    )
+    return rows if can_validate(job.rows) else rows.limit(0)
+
+
 def news_domain_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's eight learned numbers and the probability of real news that they give."""
     return embed_domains(read_articles(spark, data_dir), scratch_folder(spark, "news-domains"))

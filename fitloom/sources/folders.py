@@ -1,8 +1,15 @@
-"""Reading folders of whole files as a table of their relative ``path`` and their ``content``."""
+"""Reading folders of whole files as a table of their relative ``path`` and their ``content``.
 
+Executors list the folders and share out the reading. Spark's own file source would leave out empty
+files and names that start with a dot or an underscore, as many cameras' do.
+"""
+
+import os
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,8 +20,10 @@ from fitloom.runtime import filesystem
 from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.workspace import checkpoint_observing
 
-FILE_SCHEMA = "path string, content binary"
+PATH_SCHEMA = "path string"
+FILE_SCHEMA = f"{PATH_SCHEMA}, content binary"
 
+ENTRIES_PER_PAGE = 10_000
 _FILES_PER_TASK = 1000
 _FILES_PER_BATCH = 16
 
@@ -26,24 +35,62 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
 
-def read_folders(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """The table of the files directly inside ``root``, or inside the given folders of it.
+def _entries(root: str, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of each file or folder inside a folder, and whether it is a file.
 
-    Executors list the folders and share out the reading. Spark's own file source would leave out
-    empty files and names that start with a dot or an underscore, as many cameras' do.
+    A mounted file system is read as a stream. Arrow hands over a remote folder's names at once.
+    """
+    store, base = _open_root(root)
+    location = f"{base}/{folder}"
+    if not isinstance(store, fs.LocalFileSystem):
+        found = store.get_file_info(fs.FileSelector(location, allow_not_found=True))
+        yield from ((entry.base_name, entry.is_file) for entry in found)
+    elif os.path.isdir(location):
+        with os.scandir(location) as found:
+            for entry in found:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield entry.name, entry.is_file()
+
+
+def list_files(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("",), recursive: bool = False
+) -> DataFrame:
+    """The ``path`` of each file inside ``root``, or inside the given folders of it.
+
+    With ``recursive``, the folders that one level turns up are listed by the next, side by side.
     """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"No folder at {root}")
-    root = filesystem.qualified(spark, root)
+    root, page_size = filesystem.qualified(spark, root), ENTRIES_PER_PAGE
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_root(root)
-        for batch in batches:
-            for folder in (folders[number] for number in batch["id"].to_pylist()):
-                inside = fs.FileSelector(f"{base}/{folder}", allow_not_found=True)
-                found = [entry for entry in store.get_file_info(inside) if entry.is_file]
-                paths = [posixpath.join(folder, entry.base_name) for entry in found]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    def list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            entries = _entries(root, folder)
+            while page := list(islice(entries, page_size)):
+                paths = [posixpath.join(folder, name) for name, _ in page]
+                yield pa.record_batch({"path": paths, "is_file": [is_file for _, is_file in page]})
+
+    ship_package(spark)
+    to_list, n_folders = spark.createDataFrame(pa.table({"path": list(folders)})), len(folders)
+    levels = []
+    while n_folders:
+        tasks = min(n_folders, 4 * spark.sparkContext.defaultParallelism)
+        listing = to_list.repartition(tasks).mapInArrow(list_pages, "path string, is_file boolean")
+        level, seen = checkpoint_observing(listing, n_folders=F.count_if(~F.col("is_file")))
+        levels.append(level.where("is_file").select("path"))
+        to_list, n_folders = level.where("NOT is_file"), seen["n_folders"] if recursive else 0
+    return reduce(DataFrame.union, levels)
+
+
+def shared_out(paths: DataFrame) -> DataFrame:
+    """Paths in as many partitions as reading their files deserves."""
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(cores, paths.count() // _FILES_PER_TASK), "path")
+
+
+def with_content(paths: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of the file at each ``path`` under ``root``. Also works on streams."""
+    root = filesystem.qualified(paths.sparkSession, root)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_root(root)
@@ -55,9 +102,10 @@ def read_folders(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
                         contents.append(file.read())
                 yield part.append_column("content", pa.array(contents, pa.binary()))
 
-    ship_package(spark)
-    one_per_folder = spark.range(len(folders), numPartitions=len(folders))
-    listing = one_per_folder.mapInArrow(list_files, "path string")
-    paths, seen = checkpoint_observing(listing, n=F.count("*"))
-    tasks = max(spark.sparkContext.defaultParallelism, seen["n"] // _FILES_PER_TASK)
-    return paths.repartition(tasks, "path").mapInArrow(read_files, FILE_SCHEMA)
+    ship_package(paths.sparkSession)
+    return paths.mapInArrow(read_files, FILE_SCHEMA)
+
+
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The table of the files directly inside ``root``, or inside the given folders of it."""
+    return with_content(shared_out(list_files(spark, root, folders)), root)

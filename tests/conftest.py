@@ -1,5 +1,6 @@
 """The shared Spark session and the folders of made-up tables."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,11 @@ from tests.support import settings
 _OUTCOME = pytest.StashKey[Future]()
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -68,7 +74,7 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """The same tables without rows, except for the pretrained weights."""
     tables = {
-        name: table if name == "frozen_weights" else table.slice(0, 0)
+        name: table if name in ("frozen_weights", "backbone_layers") else table.slice(0, 0)
         for name, table in made_up_tables.odd_tables().items()
     }
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), tables)
