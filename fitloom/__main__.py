@@ -3,23 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.models.backbones import PatchBackbone
 from fitloom.models.frozen import TokenSumEncoder
+from fitloom.operators.statistics import value_counts
 from fitloom.plans import bills, birds, customers, news, passengers, point_problems, relations
 from fitloom.plans.outputs import JobResult
 from fitloom.plans.pictures import CLASSES, split_and_store
+from fitloom.plans.tabular import TabularTask
 from fitloom.plans.venues import read_venues_csv
 from fitloom.runtime.session import build_session
 from fitloom.sources.folders import read_folders
-from fitloom.sources.pictures import read_by_split
+from fitloom.sources.pictures import read_by_split, read_picture_tree
 from fitloom.sources.point_sets import read_problem_files
 from fitloom.sources.versions import VersionedFolder
 from fitloom.streaming import intake, monitoring
 from fitloom.streaming.refit import IncrementalBillModel
-from fitloom.streaming.runner import watch_files, watch_tables
+from fitloom.streaming.runner import watch_tables
 from fitloom.streaming.scoring import ScoringJob
 
 Args = argparse.Namespace
@@ -27,6 +30,7 @@ Args = argparse.Namespace
 SHOWN_ROWS = 40
 BILL_JOBS = {
     "compare": bills.compare_models,
+    "cross-validate": bills.cross_validate,
     "submit": bills.submit_key_medians,
     "boost": bills.boost_bills,
 }
@@ -37,32 +41,67 @@ WATCHED_TABLES = {
 }
 
 
+def _with_file_options(task: TabularTask, args: Args) -> TabularTask:
+    return replace(task, single_file=args.single_file, line_breaks_in_fields=args.line_breaks)
+
+
+def _stored_predictions(rows: DataFrame, output: str) -> JobResult:
+    rows.write.parquet(f"{output}/predictions")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/predictions")
+    return JobResult(stored, {"predictions": value_counts(stored, ["prediction"])})
+
+
 def _customers(spark: SparkSession, args: Args) -> JobResult:
     """Classify an untyped customer table and write the submission."""
-    return customers.classify_customer_files(spark, args.train, args.test, args.output)
+    task = _with_file_options(customers.TASK, args)
+    return customers.classify_customer_files(spark, args.train, args.test, args.output, task)
 
 
 def _passengers(spark: SparkSession, args: Args) -> JobResult:
     """Predict passenger survival and write the submission."""
-    return passengers.classify_passenger_files(spark, args.train, args.test, args.output)
+    task = _with_file_options(passengers.TASK, args)
+    return passengers.classify_passenger_files(spark, args.train, args.test, args.output, task)
+
+
+def _passenger_baseline(spark: SparkSession, args: Args) -> JobResult:
+    """Write one submission file in which exactly the women survive, replacing an earlier one."""
+    task = replace(passengers.TASK, line_breaks_in_fields=args.line_breaks)
+    return passengers.submit_baseline_for_file(spark, args.test, args.output, task)
 
 
 def _relations(spark: SparkSession, args: Args) -> JobResult:
     """Label the relation in each tagged sentence."""
-    files = relations.read_sentence_files(spark, args.locations, (args.labelled, args.unlabelled))
+    names = (args.labelled, args.unlabelled)
+    files = relations.read_sentence_files(spark, args.locations, names, args.line_breaks)
     job = relations.validate_and_refit if args.validate else relations.label_sentences
-    return job(*files, args.output)
+    forest = replace(relations.FOREST, max_rows=args.max_training_rows)
+    return job(*files, args.output, args.single_file, forest)
 
 
 def _news(spark: SparkSession, args: Args) -> JobResult:
     """Train the real-or-fake news classifier."""
     encoder = TokenSumEncoder.load(spark.read.parquet(args.weights))
-    return news.train_credibility(news.read_news_csv(spark, args.articles), encoder, args.output)
+    articles = news.read_news_csv(spark, args.articles, args.line_breaks)
+    return news.train_credibility(articles, encoder, args.output)
+
+
+def _judge_news(spark: SparkSession, args: Args) -> JobResult:
+    """Judge raw articles as real or fake with a saved model."""
+    articles = news.read_news_csv(spark, args.articles, args.line_breaks)
+    return _stored_predictions(news.judge_articles(articles, args.model), args.output)
+
+
+def _label_pictures(spark: SparkSession, args: Args) -> JobResult:
+    """Label every picture in a folder tree with a saved model."""
+    files = read_picture_tree(spark, args.pictures)
+    return _stored_predictions(birds.label_pictures(files, args.model), args.output)
 
 
 def _birds(spark: SparkSession, args: Args) -> JobResult:
     """Train a picture classifier on a pretrained backbone."""
     backbone = PatchBackbone.load(spark.read.parquet(args.weights))
+    if args.later_layers:
+        backbone = backbone.deepened(spark.read.parquet(args.later_layers))
     if args.already_split:
         split = read_by_split(spark, args.pictures, CLASSES)
     else:
@@ -75,7 +114,9 @@ def _birds(spark: SparkSession, args: Args) -> JobResult:
 
 def _bills(spark: SparkSession, args: Args) -> JobResult:
     """Model the average bill of venues."""
-    return BILL_JOBS[args.task](read_venues_csv(spark, args.venues), args.output)
+    venues = read_venues_csv(spark, args.venues, args.line_breaks)
+    options = {"single_file": args.single_file} if args.task == "submit" else {}
+    return BILL_JOBS[args.task](venues, args.output, **options)
 
 
 def _margins(spark: SparkSession, args: Args) -> JobResult:
@@ -90,7 +131,7 @@ def _margins(spark: SparkSession, args: Args) -> JobResult:
 def _watch(spark: SparkSession, args: Args) -> JobResult:
     """Bring a table up to date with what has arrived. Reuse the output folder on every run."""
     if args.table == "pictures":
-        table = intake.take_in_pictures(watch_files(spark, args.inbox), args.output)
+        table = intake.watch_class_folders(spark, args.inbox, args.output)
     else:
         schema, update = WATCHED_TABLES[args.table]
         table = update(watch_tables(spark, args.inbox, schema), args.output)
@@ -107,7 +148,7 @@ def _score(spark: SparkSession, args: Args) -> JobResult:
 def _refit(spark: SparkSession, args: Args) -> JobResult:
     """Merge a delivery of venues into a stored bill model. Reuse the output folder on every run."""
     model = IncrementalBillModel(VersionedFolder(spark, args.output))
-    model.deliver(read_venues_csv(spark, args.venues))
+    model.deliver(read_venues_csv(spark, args.venues, args.line_breaks))
     medians = model.medians()
     return JobResult(medians, {"medians": medians})
 
@@ -116,30 +157,52 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one whole job on files.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, run: Callable, **inputs: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+    reads = argparse.ArgumentParser(add_help=False)
+    reads.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no field holds a line break, so several tasks may share one large file",
+    )
+    submits = argparse.ArgumentParser(add_help=False, parents=[reads])
+    submits.add_argument("--single-file", action="store_true", help="write predictions as one CSV")
+
+    def add_job(
+        name: str, run: Callable, *shared: argparse.ArgumentParser, **inputs: str
+    ) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         for option, meaning in {**inputs, "output": "folder for the results"}.items():
             job.add_argument(f"--{option}", required=True, help=meaning)
         job.set_defaults(run=run)
         return job
 
-    weights = "Parquet table of pretrained layers"
-    add_job("customers", _customers, train="labelled CSV", test="CSV to score")
-    add_job("passengers", _passengers, train="labelled CSV", test="CSV to score")
-    add_job("news", _news, articles="news CSV", weights=weights)
+    weights, model = "Parquet table of pretrained layers", "saved pipeline model"
+    add_job("customers", _customers, submits, train="labelled CSV", test="CSV to score")
+    add_job("passengers", _passengers, submits, train="labelled CSV", test="CSV to score")
+    add_job("passenger-baseline", _passenger_baseline, reads, test="CSV to score")
+    add_job("news", _news, reads, articles="news CSV", weights=weights)
+    add_job("judge-news", _judge_news, reads, articles="news CSV; needs no labels", model=model)
+    add_job("label-pictures", _label_pictures, pictures="any folder tree", model=model)
 
-    job = add_job("relations", _relations)
+    job = add_job("relations", _relations, submits)
     job.add_argument("--locations", nargs="+", required=True, help="folders to try, in order")
     job.add_argument("--labelled", default=relations.LABELLED_FILE, help="name of the labelled TSV")
     job.add_argument("--unlabelled", default=relations.UNLABELLED_FILE, help="name of the other")
     job.add_argument("--validate", action="store_true", help="validate on a hold-out, then refit")
+    job.add_argument(
+        "--max-training-rows",
+        type=int,
+        default=relations.FOREST.max_rows,
+        help="a forest learns from a sample of at most this many labelled sentences",
+    )
 
     job = add_job("birds", _birds, pictures="folder with one folder per class", weights=weights)
     recipes = ["two-stage", "single-stage", "fine-tune"]
     job.add_argument("--recipe", choices=recipes, default=recipes[0])
+    job.add_argument("--later-layers", help="Parquet table of further layers; fine-tuning needs it")
     job.add_argument("--already-split", action="store_true", help="pictures lie by split and label")
 
-    job = add_job("bills", _bills, venues="organisations CSV")
+    job = add_job("bills", _bills, submits, venues="organisations CSV")
     job.add_argument("--task", choices=BILL_JOBS, default="compare")
 
     job = add_job("margins", _margins, problems="folder with one text file per problem")
@@ -150,11 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     job = add_job("watch", _watch, inbox=inbox)
     job.add_argument("--table", choices=[*WATCHED_TABLES, "pictures"], required=True)
 
-    job = add_job("score", _score, inbox=inbox, model="saved pipeline model")
+    job = add_job("score", _score, inbox=inbox, model=model)
     job.add_argument("--schema", required=True, help="of the arriving Parquet files, as DDL")
     job.add_argument("--columns", required=True, help="comma-separated columns to store")
 
-    add_job("refit", _refit, venues="organisations CSV")
+    add_job("refit", _refit, reads, venues="organisations CSV")
     return parser
 
 

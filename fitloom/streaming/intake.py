@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.operators.images import decode
-from fitloom.plans.pictures import CLASSES, read_picture_files
-from fitloom.runtime.workspace import scratch_folder
-from fitloom.sources.folders import FILE_SCHEMA
+from fitloom.plans.pictures import CLASSES
 from fitloom.sources.pictures import class_pictures
 from fitloom.sources.versions import AppendTable, VersionedFolder
-from fitloom.streaming.runner import backfill, process_available
+from fitloom.streaming.runner import process_available, watch_files
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -47,7 +45,9 @@ def take_in_pictures(files: DataFrame, folder: str, classes: Sequence[str] = CLA
     )
 
 
-def stream_image_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pictures, readable pictures and pixels per class after all files have streamed in."""
-    files = read_picture_files(spark, data_dir)
-    return backfill(files, FILE_SCHEMA, take_in_pictures, scratch_folder(spark, "pictures"))
+def watch_class_folders(
+    spark: SparkSession, root: str, folder: str, classes: Sequence[str] = CLASSES
+) -> DataFrame:
+    """Take in what has arrived in the class folders of a real tree since the last run."""
+    files = watch_files(spark, root, classes, f"{folder}/arrivals")
+    return take_in_pictures(files, folder, classes)

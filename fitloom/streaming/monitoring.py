@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.scores import argmax
 from fitloom.operators.history import EPOCH_KEYS, best_epochs, latest_entries
-from fitloom.plans import evaluation, news, training_runs
-from fitloom.runtime.workspace import scratch_folder
+from fitloom.plans import evaluation, news
 from fitloom.sources.versions import KeyedTable, VersionedFolder
-from fitloom.streaming.runner import backfill, process_available
+from fitloom.streaming.runner import process_available
 
 ARTICLE_SCHEMA = (
     "row_no long, title string, news_url string, source_domain string, tweet_num long, is_real int"
@@ -78,21 +77,3 @@ def update_best_epochs(logs: DataFrame, folder: str) -> DataFrame:
 
     process_available(entries, folder, write_batch)
     return runs.read()
-
-
-def stream_news_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned news table after all raw articles have streamed in."""
-    articles = news.read_articles(spark, data_dir)
-    return backfill(articles, ARTICLE_SCHEMA, update_clean_news, scratch_folder(spark, "articles"))
-
-
-def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's daily accuracy after all scores have streamed in, late or twice."""
-    scores = evaluation.read_scores(spark, data_dir)
-    return backfill(scores, SCORE_SCHEMA, update_daily_accuracy, scratch_folder(spark, "scores"))
-
-
-def stream_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's best epoch after all log entries have streamed in."""
-    logs = training_runs.read_logs(spark, data_dir)
-    return backfill(logs, LOG_SCHEMA, update_best_epochs, scratch_folder(spark, "logs"))

@@ -5,19 +5,14 @@ stored table. Offsets and state are kept in the job's folder, and its writes are
 batch, so it can be scheduled as often as needed and started again after any failure.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.functions.columns import named
 from fitloom.runtime import filesystem
 from fitloom.runtime.session import unless_chosen
-
-Job = Callable[[DataFrame, str], DataFrame]
-
-BACKFILL_DELIVERIES = 3
+from fitloom.sources.folders import PATH_SCHEMA, list_files, shared_out, with_content
 
 # Spark skips files that are a week older than the newest one; here none is too old.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
@@ -27,7 +22,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def watch_tables(
@@ -38,15 +32,18 @@ def watch_tables(
     return reader.schema(schema).parquet(inbox)
 
 
-def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The stream of the files under ``root``, as their relative ``path`` and their ``content``.
+def watch_files(spark: SparkSession, root: str, folders: Sequence[str], ledger: str) -> DataFrame:
+    """The stream of the files in some folders of ``root``: relative ``path`` and ``content``.
 
     Spark's file source does not see empty files, nor names that start with a dot or an underscore.
+    So each call lists the folders as a batch job would, and enters the new paths in the Parquet
+    folder ``ledger``, which is what the stream reads. Files must be complete when they appear.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_SOURCE_OPTIONS)
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root)
-    after_root = F.lit(len(filesystem.qualified(spark, root)) + 2)
-    return files.select(F.substr("path", after_root).alias("path"), "content")
+    arrived = list_files(spark, root, folders)
+    if filesystem.exists(spark, ledger):
+        arrived = arrived.join(spark.read.schema(PATH_SCHEMA).parquet(ledger), "path", "anti")
+    shared_out(arrived).write.mode("append").parquet(ledger)
+    return with_content(watch_tables(spark, ledger, PATH_SCHEMA), root)
 
 
 def process_available(
@@ -71,18 +68,3 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def backfill(table: DataFrame, schema: StructType | str, job: Job, folder: str) -> DataFrame:
-    """Feed a stored table to a job, unchanged, in several deliveries with one run for each."""
-    spark = table.sparkSession
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64(*map(named, table.columns)), F.lit(BACKFILL_DELIVERIES))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
-    names = [name for name in filesystem.list_names(spark, staged) if name.startswith("delivery=")]
-    if not names:
-        return job(watch_tables(spark, staged, schema), folder)
-    for number, name in enumerate(names):
-        filesystem.move(spark, f"{staged}/{name}", f"{inbox}/{number}")
-        stored = job(watch_tables(spark, inbox, schema), folder)
-    return stored

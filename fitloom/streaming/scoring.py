@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.layout import no_rows, spread
 from fitloom.plans import bills, customers, tabular, venues
-from fitloom.runtime.workspace import checkpoint, scratch_folder
-from fitloom.sources.tables import read_table
+from fitloom.runtime.workspace import checkpoint
 from fitloom.sources.versions import AppendTable, VersionedFolder
-from fitloom.streaming.runner import backfill, process_available
+from fitloom.streaming.runner import process_available
 
 VENUE_SCHEMA = "org_id long, city string, rubrics_id string"
 BILL_COLUMNS = ("org_id", "modified_rubrics", "prediction")
@@ -37,17 +36,15 @@ class ScoringJob:
         return table.read()
 
 
-def stream_bill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every venue's bill, estimated on arrival by a saved type-and-city median model."""
-    table, folder = read_table(spark, data_dir, "organisations"), scratch_folder(spark, "bills")
-    counts = checkpoint(venues.bill_counts(venues.clean_venues(table)))
-    bills.rubric_city_median().fit(counts).save(f"{folder}/model")
-    return backfill(table, VENUE_SCHEMA, ScoringJob(f"{folder}/model", BILL_COLUMNS), folder)
+def bill_scoring_job(known_venues: DataFrame, model_path: str) -> ScoringJob:
+    """Fit and save a type-and-city median model, and return the job that estimates bills by it."""
+    counts = checkpoint(venues.bill_counts(venues.clean_venues(known_venues)))
+    bills.rubric_city_median().fit(counts).save(model_path)
+    return ScoringJob(model_path, BILL_COLUMNS)
 
 
-def stream_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw customer row, scored on arrival by saved preprocessing and boosted trees."""
-    table, folder = customers.read_customers(spark, data_dir), scratch_folder(spark, "customers")
-    labelled = tabular.split_labelled(tabular.train_and_test(table)[0], customers.TASK)
-    tabular.fit_classifier(labelled, customers.TASK).save(f"{folder}/model")
-    return backfill(table, table.schema, ScoringJob(f"{folder}/model", CUSTOMER_COLUMNS), folder)
+def customer_scoring_job(training_rows: DataFrame, model_path: str) -> ScoringJob:
+    """Fit and save preprocessing and boosted trees, and return the job that scores raw rows."""
+    labelled = tabular.split_labelled(training_rows, customers.TASK)
+    tabular.fit_classifier(labelled, customers.TASK).save(model_path)
+    return ScoringJob(model_path, CUSTOMER_COLUMNS)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fitloom.__main__ import main
-from fitloom.models.backbones import PatchBackbone
-from fitloom.models.neural import NetworkModel
+from fitloom.models.backbones import PictureClassifier
 from fitloom.plans import birds, pictures
 from fitloom.sources.pictures import read_by_split
+from fitloom.sources.tables import read_table
+from fitloom.sources.versions import VersionedFolder
 from fitloom.streaming.scoring import VENUE_SCHEMA
 from tests.made_up_pictures import write_tree
 from tests.support import csv_lines, table_rows
@@ -42,6 +43,8 @@ def test_customers_without_an_id_column_are_numbered_by_position(run, tmp_path,
     assert csv_lines(output / "submission") == ["customer,target", "0,1", "1,0", "2,1"]
     assert report(output, "validation_auc").auc.item() > 0.85
     assert sorted(report(output, "label_shares").share) == [0.25, 0.75]
+    assert dict(report(output, "shapes")[["table", "n_rows"]].values) == {"train": 80, "test": 3}
+    assert report(output, "test_head")["net.income"].tolist() == ["79,5", "0,5", "75,5"]
     assert "|position|customer|target|" in capsys.readouterr().out
 
 
@@ -49,12 +52,21 @@ def test_passengers_are_submitted_in_id_order(spark, run, tmp_path):
     rows = pd.DataFrame({"PassengerId": range(60), "Name": 'Doe, "Jo"', "Sex": ["f", "m"] * 30})
     rows.assign(Survived=[1, 0] * 30).to_csv(tmp_path / "train.csv", index=False)
     rows.iloc[[10, 9]].to_csv(tmp_path / "test.csv", index=False)
-    output = run("passengers", train=tmp_path / "train.csv", test=tmp_path / "test.csv")
-    assert csv_lines(output / "submission") == ["PassengerId,survived", "9,0", "10,1"]
+    files = {"train": tmp_path / "train.csv", "test": tmp_path / "test.csv"}
+    output = run("passengers", "--single-file", "--no-line-breaks", **files)
+    assert (output / "submission.csv").read_text() == "PassengerId,survived\n9,0\n10,1\n"
     newcomer = spark.createDataFrame([("Roe", "f")], ["Name", "Sex"])
     assert PipelineModel.load(str(output / "model")).transform(newcomer).first().prediction == 1
 
 
+def test_the_baseline_names_passengers_by_id_else_name_else_position(run, tmp_path):
+    rows = pd.DataFrame({"PassengerId": [8, 7], "Name": ['Z, "Jo"', " A"], "Sex": ["female", None]})
+    for n_withheld, records in enumerate(["7,0\n8,1", '"Z, ""Jo""",1\n A,0', "0,1\n1,0"]):
+        rows.iloc[:, n_withheld:].to_csv(tmp_path / "test.csv", index=False)
+        output = run("passenger-baseline", test=tmp_path / "test.csv")
+        assert (output / "submission.csv").read_text() == f"PassengerId,survived\n{records}\n"
+
+
 def test_relations_are_labelled_in_input_order(spark, run, tmp_path):
     texts = ["A <e1>cat</e1> hosts <e2>fleas</e2>.", 'A "<e1>cat</e1>" sees <e2>fleas</e2>.']
     rows = pd.DataFrame({"text": texts * 10, "label": ["Host(e1,e2)", "Other"] * 10})
@@ -79,7 +91,12 @@ def test_news_reports(run, odd_dir, tmp_path):
     assert report(output, "validation_auc").auc.item() == best_auc
     assert {"Fake", "Real"} < set(report(output, "validation_classes").entry)
     assert report(output, "top_sources").source_domain.iloc[0] == "hot.example"
-    assert NetworkModel.load(str(output / "model")).vectors.table.count() > 5
+
+    raw = pd.DataFrame({"title": [None, "alpha"], "source_domain": ["HOT.example", "new.example"]})
+    raw.assign(tweet_num=[3, None]).to_csv(tmp_path / "raw.csv", index=False)
+    run("judge-news", articles=tmp_path / "raw.csv", model=output / "model")
+    judged = pd.read_parquet(output / "predictions").sort_values("row_no")
+    assert judged.known_domain.tolist() == [True, False] and judged.probability.between(0, 1).all()
 
 
 def test_bill_submission_has_one_number_per_line(run, tmp_path):
@@ -109,25 +126,39 @@ def test_birds_from_class_folders(run, odd_dir, tmp_path):
     assert len(report(output, "unreadable")) == 3
     assert report(output, "split_sizes").n.sum() == 53
 
+    picture = (tmp_path / "in/macaw/no 1%+я.png").read_bytes()
+    files = {"_a.PNG": picture, "x/y/.b.jpg": picture, "x/empty.webp": b"", "x/notes.txt": picture}
+    write_tree(tmp_path / "new", [{"path": path, "content": own} for path, own in files.items()])
+    run("label-pictures", pictures=tmp_path / "new", model=output / "model")
+    first, empty, second = pd.read_parquet(output / "predictions").sort_values("path").itertuples()
+    assert (first.readable, empty.readable, empty.probs) == (True, False, None)
+    assert first.probs.tolist() == second.probs.tolist() and first.prediction in pictures.CLASSES
 
-def test_tuning_on_a_split_tree_moves_the_backbone_and_ignores_test_pictures(
-    spark, odd_dir, tmp_path
-):
+
+def test_tuning_moves_only_the_last_layers_and_ignores_test_pictures(spark, odd_dir, tmp_path):
     files = [row for row in table_rows(odd_dir, "image_files") if "/no " in row["path"]]
     for place, split in enumerate(["train", "val", "test"]):
         write_tree(tmp_path / "in" / split, files[place::3])
     split = read_by_split(spark, str(tmp_path / "in"), pictures.CLASSES)
     stages = [replace(stage, epochs=stage.epochs[:1]) for stage in birds.TWO_STAGE.stages]
     recipe = replace(birds.TWO_STAGE, stages=stages)
-    stored = pictures.stored_backbone(spark, odd_dir)
+    later_layers = read_table(spark, odd_dir, "backbone_layers")
+    stored = pictures.stored_backbone(spark, odd_dir).deepened(later_layers)
 
-    def tuned_weights(chosen, name):
+    def last_saved_backbone(chosen, name):
         birds.fine_tune(chosen, stored, str(tmp_path / name), recipe)
-        return PatchBackbone.load(spark.read.parquet(f"{tmp_path}/{name}/backbone")).layer.weights
-
-    tuned = tuned_weights(split, "all")
-    assert 0 < abs(tuned - stored.layer.weights).max() < 1e-3
-    np.testing.assert_array_equal(tuned_weights(split.where("split != 'test'"), "no-test"), tuned)
+        saved = VersionedFolder(spark, f"{tmp_path}/{name}/best")
+        assert list(saved.committed()) == [0, 25]
+        return PictureClassifier.load(saved.latest()).backbone
+
+    tuned = last_saved_backbone(split, "all")
+    moved = abs(tuned.later - stored.later).max(axis=(1, 2))
+    assert (moved > 0).tolist() == [False] * 6 + [True] * 30 and moved.max() < 1e-3
+    np.testing.assert_array_equal(tuned.layer.weights, stored.layer.weights)
+    without_test = last_saved_backbone(split.where("split != 'test'"), "no-test")
+    np.testing.assert_array_equal(without_test.later, tuned.later)
+    with pytest.raises(ValueError, match="36 later layers"):
+        stored.deepened(later_layers.where("layer_no != 9 OR unit_no != 3"))
 
 
 def test_a_refitted_model_scores_arriving_venues(spark, run, tmp_path):

@@ -26,7 +26,6 @@ from fitloom.plans import (
     venues,
     venues_sql,
 )
-from fitloom.streaming import monitoring, monitoring_sql, scoring, scoring_sql
 from tests.support import assert_matches_sql, sample_dir
 
 STATED_IN_SQL = {
@@ -38,6 +37,7 @@ STATED_IN_SQL = {
     venues.bill_rating_correlation: venues_sql.RATING_CORRELATION,
     venues.rating_box_stats: venues_sql.RATING_BOXES,
     bills.bill_model_comparison: bills_sql.MODEL_COMPARISON,
+    bills.bill_cross_validation: bills_sql.CROSS_VALIDATION,
     bills.bill_key_median_submission: bills_sql.KEY_MEDIAN_SUBMISSION,
     bills.bill_multi_hot_matrix: bills_sql.MULTI_HOT_MATRIX,
     bills.bill_baseline_predictions: bills_sql.BASELINE_PREDICTIONS,
@@ -50,6 +50,7 @@ STATED_IN_SQL = {
     customers.customer_class_balance: customers_sql.CLASS_BALANCE,
     customers.customer_head_rows: customers_sql.HEAD_ROWS,
     customers.customer_row_ids: customers_sql.ROW_IDS,
+    passengers.passenger_submission_file: passengers_sql.BASELINE_SUBMISSIONS,
     passengers.passenger_ordinal_encode: passengers_sql.ORDINAL_CODES,
     passengers.passenger_csv_scan: passengers_sql.CSV_ROUND_TRIP,
     relations.relation_features: relations_sql.ENTITY_FEATURES,
@@ -79,10 +80,6 @@ STATED_IN_SQL = {
     features.align_feature_blocks: features_sql.ALIGNED_BLOCKS,
     features.coo_to_sparse_rows: features_sql.SPARSE_ROWS,
     features.zip_vector_pairs: features_sql.VECTOR_PAIRS,
-    monitoring.stream_news_clean: news_sql.CLEAN_ARTICLES,
-    monitoring.stream_model_accuracy: monitoring_sql.DAILY_ACCURACY,
-    monitoring.stream_best_epoch: monitoring_sql.BEST_EPOCHS,
-    scoring.stream_bill_scoring: scoring_sql.SCORED_VENUES,
 }
 
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)

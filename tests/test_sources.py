@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from fitloom.plans.news import read_news_csv
 from fitloom.runtime import workspace
 from fitloom.sources import delimited, versions
-from tests.support import assert_rows, csv_lines
+from tests.support import assert_rows, csv_lines, settings
 
 
 def test_reading_foreign_csv_with_inferred_types(spark, tmp_path):
@@ -33,6 +34,29 @@ def test_order_survives_writing_and_reading_many_files(spark, tmp_path, as_if_la
     assert_rows(delimited.preview(spark, path, 2), [(0, "a,0"), (1, "a,1")])
 
 
+def test_a_single_file_has_one_header_and_replaces_an_earlier_one(spark, tmp_path, as_if_large):
+    rows = spark.range(200).withColumn("a,b", F.concat(F.lit('"'), "id")).repartition(3)
+
+    def written(chosen, header):
+        path = str(tmp_path / "labels")
+        delimited.write_in_order(chosen, "id", ["a,b"], path, header, single_file=True)
+        return (tmp_path / "labels.csv").read_text().splitlines()
+
+    assert written(rows, header=True) == ['"a,b"', *[f'"""{n}"' for n in range(200)]]
+    assert written(rows.where("id = 7"), header=False) == ['"""7"']
+    assert written(rows.limit(0), header=True) == ['"a,b"']
+
+
+def test_several_tasks_share_one_large_file_without_line_breaks(spark, tmp_path):
+    path = tmp_path / "news.csv"
+    path.write_text("title,source_domain,tweet_num\n" + "".join(f"t,d,{n}\n" for n in range(900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scan = delimited.read_delimited(spark, str(path), line_breaks_in_fields=False)
+        assert scan.rdd.getNumPartitions() > 5
+        articles = read_news_csv(spark, str(path), line_breaks_in_fields=False)
+    assert_rows(articles.select("row_no", "tweet_num"), zip(range(900), range(900)))
+
+
 def test_writers_leave_existing_output_alone(spark, tmp_path):
     (tmp_path / "kept.txt").write_text("kept")
     with pytest.raises(AnalysisException):

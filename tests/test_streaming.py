@@ -3,16 +3,20 @@
 All rows and failures here are made up for the tests.
 """
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fitloom.plans import customers, tabular
+from fitloom.sources import folders
 from fitloom.sources.versions import VersionedFolder
 from fitloom.streaming import intake, monitoring
 from fitloom.streaming.monitoring import ARTICLE_SCHEMA, LOG_SCHEMA, SCORE_SCHEMA
 from fitloom.streaming.refit import IncrementalBillModel
-from fitloom.streaming.runner import watch_files, watch_tables
+from fitloom.streaming.runner import watch_tables
+from fitloom.streaming.scoring import CUSTOMER_COLUMNS, ScoringJob
 from tests.made_up_pictures import write_tree
 from tests.support import assert_rows, settings, table_rows
 
@@ -69,21 +73,31 @@ def test_late_and_repeated_scores_count_once_for_their_utc_day(spark, deliver):
     assert_rows(daily.drop("model_name", "split"), expected)
 
 
-def test_watching_real_folders_takes_each_picture_in_once(spark, odd_dir, tmp_path):
-    files = {row["path"]: row for row in table_rows(odd_dir, "image_files")}
+def test_watching_real_folders_takes_every_picture_in_once(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 2)
+    files = {row["path"]: row["content"] for row in table_rows(odd_dir, "image_files")}
+    whole = files["macaw/no 1%+я.png"]
+    first = {"no 1%+я.png": whole, "deeper/a.png": whole, "_a.png": whole, "empty.png": b""}
     root, folder = tmp_path / "new pictures", str(tmp_path / "job")
-    for paths in (["macaw/no 1%+я.png", "macaw/deeper/a.png"], ["macaw/cut.png"]):
-        write_tree(root, [files[path] for path in paths])
-        counts = intake.take_in_pictures(watch_files(spark, str(root)), folder)
-    assert_rows(counts, [("macaw", 2, 1, 35)])
-    stored = intake.intake_table(spark, folder).read().select("path", "status")
-    assert_rows(stored, [("macaw/no 1%+я.png", "accepted"), ("macaw/cut.png", "quarantined")])
-
-
-def test_picture_intake_of_a_whole_table(spark, odd_dir):
-    others = ["amazon green parrot", "gray parrot", "white parrot"]
-    expected = [("macaw", 17, 14, 12 * 35 + 2 * 6), *[(label, 12, 12, 12 * 35) for label in others]]
-    assert_rows(intake.stream_image_intake(spark, odd_dir), expected)
+    for arrivals in (first, {"cut.png": files["macaw/cut.png"], ".b.png": whole}, {}):
+        write_tree(root, [{"path": f"macaw/{name}", "content": c} for name, c in arrivals.items()])
+        counts = intake.watch_class_folders(spark, str(root), folder)
+    assert_rows(counts, [("macaw", 5, 3, 3 * 35)])
+    expected = [(f"macaw/{name}.png", "accepted") for name in ("no 1%+я", "_a", ".b")]
+    expected += [(f"macaw/{name}.png", "quarantined") for name in ("cut", "empty")]
+    assert_rows(intake.intake_table(spark, folder).read().select("path", "status"), expected)
+
+
+def test_streamed_probabilities_are_those_before_saving(spark, odd_dir, tmp_path, deliver):
+    table = customers.read_customers(spark, odd_dir)
+    task = replace(customers.TASK, boosting={"max_rounds": 5})
+    model = tabular.fit_classifier(tabular.split_labelled(table, task), task)
+    model.save(str(tmp_path / "model"))
+    job, rows = ScoringJob(str(tmp_path / "model"), CUSTOMER_COLUMNS), table.collect()
+    deliver(job, table.schema, rows[::2])
+    streamed = deliver(job, table.schema, rows[1::2])
+    assert streamed.select("probability").distinct().count() > 1
+    assert_rows(streamed, model.transform(table).select(*CUSTOMER_COLUMNS))
 
 
 def test_a_type_leaves_the_pool_with_its_earlier_venues(spark, tmp_path):
