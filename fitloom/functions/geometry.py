@@ -1,10 +1,14 @@
 """Reductions that keep the search for a separating line near-linear in the points.
 
 Point lists are ``array<struct<x, y>>`` with the pivot at the origin; inside tasks a point is a
-complex number. A line through the origin is given by the angle of its normal.
+complex number. A line through the origin is given by the angle of its normal. Tasks work on all the
+problems of a batch at once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,119 +20,204 @@ POINTS_TYPE = "array<struct<x:double,y:double>>"
 
 # Up to this many pairs, looking at each is quicker than searching among them.
 _FEW_PAIRS = 1024
+_PROBLEMS_AT_ONCE = 500
 # Sets that overlap by more than this along every normal have no line worth trying.
 _OVERLAP = 1e-6
 
 
-def _thinned(points: Column, keep: Callable[[np.ndarray], np.ndarray]) -> Column:
+@dataclass(frozen=True)
+class _Lists:
+    """A list of values for each of ``count`` problems, one list after another."""
+
+    values: np.ndarray
+    owners: np.ndarray
+    count: int
+
+    @classmethod
+    def of_points(cls, lists: pa.Array) -> "_Lists":
+        x, y = (axis.to_numpy(zero_copy_only=False) for axis in pc.list_flatten(lists).flatten())
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return cls(x + 1j * y, np.repeat(np.arange(len(lists)), sizes), len(lists))
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        return np.searchsorted(self.owners, np.arange(self.count + 1))
+
+    def of(self, problem: int) -> np.ndarray:
+        return self.values[self.offsets[problem] : self.offsets[problem + 1]]
+
+    def where(self, chosen: np.ndarray) -> "_Lists":
+        return _Lists(self.values[chosen], self.owners[chosen], self.count)
+
+    def times(self, factor: complex) -> "_Lists":
+        return _Lists(self.values * factor, self.owners, self.count)
+
+    def joined(self, *others: "_Lists") -> "_Lists":
+        values = np.concatenate([part.values for part in (self, *others)])
+        owners = np.concatenate([part.owners for part in (self, *others)])
+        return _Lists(values, owners, self.count).where(np.argsort(owners, kind="stable"))
+
+    def distinct(self) -> "_Lists":
+        """Each list in ascending order and without repeats."""
+        ordered = self.where(np.lexsort((self.values.imag, self.values.real, self.owners)))
+        return ordered.where(_run_starts(ordered.values) | _run_starts(ordered.owners))
+
+    def to_arrow(self) -> pa.Array:
+        values = self.values
+        if np.iscomplexobj(values):
+            values = pa.StructArray.from_arrays([values.real.copy(), values.imag.copy()], [*"xy"])
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), values)
+
+
+# Takes both sets of each problem and its widest normal, if any; returns the normals to try.
+_Normals = Callable[[_Lists, _Lists, _Lists], _Lists]
+
+
+def _thinned(points: Column, keep: Callable[[_Lists], _Lists]) -> Column:
     @F.arrow_udf(POINTS_TYPE)
     def thin_out(lists: pa.Array) -> pa.Array:
-        kept = [keep(own) for own in _point_sets(lists)]
-        flat = np.concatenate([np.empty(0, complex), *kept])
-        offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
-        values = pa.StructArray.from_arrays([flat.real.copy(), flat.imag.copy()], ["x", "y"])
-        return pa.ListArray.from_arrays(offsets, values)
+        return keep(_Lists.of_points(lists)).to_arrow()
 
     return thin_out(points)
 
 
 def distinct_points(points: Column) -> Column:
     """A point list without repeats. Spark's ``array_distinct`` is quadratic on structs."""
-    return _thinned(points, np.unique)
+    return _thinned(points, _Lists.distinct)
 
 
 def convex_hull(points: Column) -> Column:
     """The corners of a point list. Every extreme projection of the list is reached at one."""
-    return _thinned(points, _hull)
-
-
-def widest_normals(a: Column, b: Column) -> Column:
-    """The normal of the widest line between two sets as a list of one; empty if they overlap."""
+    return _thinned(points, _hulls)
 
-    @F.arrow_udf("array<double>")
-    def widest(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
-        angles = map(_widest_angle, _point_sets(a_lists), _point_sets(b_lists))
-        lists = [[] if angle is None else [angle] for angle in angles]
-        return pa.array(lists, pa.list_(pa.float64()))
 
-    return widest(a, b)
+def hulls_and_widest_normal(a: Column, b: Column) -> Column:
+    """``hull_a``, ``hull_b``, and as ``normals`` that of the widest line; none if sets overlap."""
+    return _reduced(a, b, lambda a, b, widest: widest)
 
 
-def candidates_near_widest(a: Column, b: Column, turns: Sequence[float], zero_sum: float) -> Column:
-    """The few candidate normals among which the best one must be.
+def hulls_and_best_candidates(
+    a: Column, b: Column, turns: Sequence[float], zero_sum: float
+) -> Column:
+    """``hull_a``, ``hull_b``, and the few candidate ``normals`` among which the best must be.
 
     Candidates are the points' directions and the perpendiculars of each sum of an A and a B point
     that has a coordinate beyond ``zero_sum``. A line's margin falls steadily as it turns away from
     the widest line, so only the nearest candidate on either side of that can win, once for each
     of the ``turns`` that will be added to the candidates.
     """
+    return _reduced(a, b, partial(_shortlists, turns=np.array(turns), zero_sum=zero_sum))
+
+
+def _reduced(a: Column, b: Column, choose: _Normals) -> Column:
+    def reduce_problems(a: _Lists, b: _Lists) -> pa.Array:
+        # A point on the pivot says nothing about the line's direction, but counts for the margin.
+        hull_a, hull_b = (_hulls(side.where(side.values != 0)) for side in (a, b))
+        parts = {
+            "hull_a": hull_a.joined(a.where(a.values == 0).distinct()),
+            "hull_b": hull_b.joined(b.where(b.values == 0).distinct()),
+            "normals": choose(a, b, _widest_angles(_hulls(hull_a.times(-1).joined(hull_b)))),
+        }
+        return pa.StructArray.from_arrays([part.to_arrow() for part in parts.values()], list(parts))
+
+    @F.arrow_udf(f"struct<hull_a:{POINTS_TYPE},hull_b:{POINTS_TYPE},normals:array<double>>")
+    def reduce_batch(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
+        cuts = pairwise([*range(0, len(a_lists), _PROBLEMS_AT_ONCE), len(a_lists)])
+        parts = ((a_lists[start:end], b_lists[start:end]) for start, end in cuts)
+        return pa.concat_arrays([reduce_problems(*map(_Lists.of_points, part)) for part in parts])
+
+    return reduce_batch(a, b)
 
-    @F.arrow_udf("array<double>")
-    def shortlists(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
-        problems = zip(_point_sets(a_lists), _point_sets(b_lists))
-        angles = [_shortlist(*problem, np.array(turns), zero_sum) for problem in problems]
-        return pa.array(angles, pa.list_(pa.float64()))
 
-    return shortlists(a, b)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
 
 
-def _point_sets(lists: pa.Array) -> list[np.ndarray]:
-    x, y = (axis.to_numpy(zero_copy_only=False) for axis in pc.list_flatten(lists).flatten())
-    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-    return np.split(x + 1j * y, ends)[:-1]
+def _first_minima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The position of the first smallest value in each run of equal ``groups``."""
+    starts = _run_starts(groups)
+    values = np.where(np.isnan(values), np.inf, values)
+    minima = np.minimum.reduceat(values, np.flatnonzero(starts))
+    lowest = np.flatnonzero(values == minima[np.cumsum(starts) - 1])
+    return lowest[_run_starts(groups[lowest])]
 
 
-def _turns_left(first: complex, second: complex, third: complex) -> bool:
-    return ((second - first).conjugate() * (third - second)).imag > 0
+def _hulls(sets: _Lists) -> _Lists:
+    """The corners of each set, counter-clockwise."""
+    ordered = sets.distinct()
+    lower, upper = _lower_chains(ordered), _lower_chains(ordered.where(slice(None, None, -1)))
+    return lower.joined(upper.where(~_is_end(upper.owners)))
 
 
-def _hull(points: np.ndarray) -> np.ndarray:
-    """Andrew's monotone chain; corners come counter-clockwise."""
-    ordered = np.unique(points)
-    if len(ordered) < 3:
-        return ordered
+def _is_end(owners: np.ndarray) -> np.ndarray:
+    return _run_starts(owners) | _run_starts(owners[::-1])[::-1]
 
-    def half(sweep: list[complex]) -> list[complex]:
-        chain: list[complex] = []
-        for point in sweep:
-            while len(chain) > 1 and not _turns_left(chain[-2], chain[-1], point):
-                chain.pop()
-            chain.append(point)
-        return chain[:-1]
 
-    return np.array(half(ordered.tolist()) + half(ordered[::-1].tolist()))
+def _lower_chains(ordered: _Lists) -> _Lists:
+    """Quickhull: under every edge found so far, the farthest point is another corner."""
+    points, is_corner = ordered.values, _is_end(ordered.owners)
+    undecided = np.flatnonzero(~is_corner)
+    while len(undecided):
+        corners = np.flatnonzero(is_corner)
+        edge = np.searchsorted(corners, undecided)
+        start, end = points[corners[edge - 1]], points[corners[edge]]
+        height = ((end - start).conj() * (points[undecided] - start)).imag
+        undecided, edge, height = (values[height < 0] for values in (undecided, edge, height))
+        is_corner[undecided[_first_minima(height, edge)]] = True
+        undecided = undecided[~is_corner[undecided]]
+    return ordered.where(is_corner)
 
 
-def _widest_angle(a: np.ndarray, b: np.ndarray) -> float | None:
+def _widest_angles(hulls: _Lists) -> _Lists:
     """With A mirrored through the origin, the widest normal points at the nearest hull point."""
-    points = np.concatenate([-a, b])
-    corners = _hull(points[points != 0])
-    if not len(corners):
-        return None
-    edges = np.concatenate([corners[1:], corners[:1]]) - corners
-    nearest = corners[np.argmin(np.abs(corners))]
-    normals = np.append(1j * edges[edges != 0], nearest)
-    normals /= np.abs(normals)
-    along_edges = (corners[edges != 0] * normals[:-1].conj()).real
-    margins = np.append(along_edges, (corners * normals[-1].conj()).real.min())
-    best = np.argmax(margins)
-    return float(np.angle(normals[best])) if margins[best] >= -_OVERLAP else None
-
-
-def _shortlist(a: np.ndarray, b: np.ndarray, turns: np.ndarray, zero_sum: float) -> np.ndarray:
-    widest = _widest_angle(a, b)
-    if widest is None:
-        return np.empty(0)
-    targets = widest - turns
-    if len(a) * len(b) <= _FEW_PAIRS:
-        sums = np.add.outer(a, b).ravel()
-    else:
-        sums = np.concatenate([_sums_across(a, b, target, 2 * zero_sum) for target in targets])
-    sums = sums[np.maximum(np.abs(sums.real), np.abs(sums.imag)) > zero_sum]
+    corners, owners = hulls.values, hulls.owners
+    following = np.arange(1, len(corners) + 1)
+    wraps = following == hulls.offsets[owners + 1]
+    edges = corners[np.where(wraps, hulls.offsets[owners], following)] - corners
+    across = _Lists(1j * edges, owners, hulls.count).where(edges != 0)
+    nearest = hulls.where(_first_minima(np.abs(corners), owners))
+
+    def reach(points: np.ndarray, normals: np.ndarray) -> np.ndarray:
+        return (points * (normals / np.abs(normals)).conj()).real
+
+    towards_nearest = reach(corners, nearest.values[np.cumsum(_run_starts(owners)) - 1])
+    lowest = towards_nearest[_first_minima(towards_nearest, owners)]
+    margins = _Lists(reach(corners[edges != 0], across.values), across.owners, hulls.count)
+    margins = margins.joined(_Lists(lowest, nearest.owners, hulls.count))
+    best = _first_minima(-margins.values, margins.owners)
+    widest = across.joined(nearest).where(best[margins.values[best] >= -_OVERLAP])
+    return _Lists(np.angle(widest.values), widest.owners, hulls.count)
+
+
+def _shortlists(a: _Lists, b: _Lists, widest: _Lists, turns: np.ndarray, zero_sum: float) -> _Lists:
+    a, b = (side.where(np.isin(side.owners, widest.owners)) for side in (a, b))
+    sums = _Lists.joined(*_telling_sums(a, b, widest, turns, 2 * zero_sum))
+    sums = sums.where(np.maximum(np.abs(sums.values.real), np.abs(sums.values.imag)) > zero_sum)
+    normals = a.joined(b, sums.times(1j), sums.times(-1j))
     # Adding 0 turns -0.0 into 0.0, so that a point on the pivot has angle 0.
-    angles = np.angle(np.concatenate([a, b, 1j * sums, -1j * sums]) + 0)
-    ahead = (angles - np.concatenate([targets, targets + np.pi])[:, None]) % (2 * np.pi)
-    return np.unique(angles[np.concatenate([ahead.argmin(axis=1), ahead.argmax(axis=1)])])
+    angles = _Lists(np.angle(normals.values + 0), normals.owners, a.count)
+    centres, nearest = widest.values[widest.offsets[angles.owners]], []
+    for offset in (*-turns, *np.pi - turns):
+        ahead = (angles.values - (centres + offset)) % (2 * np.pi)
+        nearest += [_first_minima(side, angles.owners) for side in (ahead, -ahead)]
+    return angles.where(np.concatenate(nearest)).distinct()
+
+
+def _telling_sums(
+    a: _Lists, b: _Lists, widest: _Lists, turns: np.ndarray, gap: float
+) -> Iterator[_Lists]:
+    """All sums a + b of the small problems, then those that matter of each large one."""
+    b_sizes = np.diff(b.offsets)
+    is_large = np.diff(a.offsets) * b_sizes > _FEW_PAIRS
+    n_partners = np.where(is_large, 0, b_sizes)[a.owners]
+    firsts = a.where(np.repeat(np.arange(len(a.values)), n_partners))
+    earlier_pairs = np.repeat(n_partners.cumsum() - n_partners, n_partners)
+    partners = b.offsets[firsts.owners] + np.arange(len(firsts.values)) - earlier_pairs
+    yield _Lists(firsts.values + b.values[partners], firsts.owners, a.count)
+    for problem in np.flatnonzero(is_large):
+        sides, targets = (a.of(problem), b.of(problem)), widest.of(problem) - turns
+        sums = np.concatenate([_sums_across(*sides, target, gap) for target in targets])
+        yield _Lists(sums, np.full(len(sums), problem), a.count)
 
 
 def _sums_across(a: np.ndarray, b: np.ndarray, angle: float, gap: float) -> np.ndarray:

@@ -26,17 +26,17 @@ SMALLEST_EXTENT = 1e-5
 
 _HALF_TURN = DIRECTIONS_PER_TURN // 2
 _TILE_POINTS = 128
+_DIRECTIONS_PER_FAN = 50_000
 
 
 def _centred(parsed: DataFrame) -> DataFrame:
-    """Move each pivot to the origin and add both sets' hulls."""
+    """Move each pivot to the origin."""
 
     def offset(point: Column) -> Column:
         return F.struct(*[(point[axis] - F.col("pivot")[axis]).alias(axis) for axis in "xy"])
 
     ship_package(parsed.sparkSession)
-    centred = parsed.withColumns({side: F.transform(side, offset) for side in "ab"})
-    return centred.withColumns({f"hull_{side}": geometry.convex_hull(F.col(side)) for side in "ab"})
+    return parsed.withColumns({side: F.transform(side, offset) for side in "ab"})
 
 
 def _unit(angle: Column) -> Column:
@@ -71,7 +71,7 @@ def _tolerant_value(min_a: Column, max_a: Column, min_b: Column, max_b: Column)
 
 
 def _best_margins(
-    parsed: DataFrame, normals: Column, turns: Sequence[float], rule: Callable[..., Column]
+    parsed: DataFrame, reduced: Column, turns: Sequence[float], rule: Callable[..., Column]
 ) -> DataFrame:
     def turned(angle: Column) -> Column:
         return F.array(*[_unit(angle + turn) for turn in turns])
@@ -81,7 +81,8 @@ def _best_margins(
     well_formed = F.isnull("reason")
     return (
         _centred(parsed)
-        .withColumn("normals", normals)
+        .withColumn("reduced", reduced)
+        .select("*", "reduced.*")
         .select(
             "problem_id",
             well_formed.alias("well_formed"),
@@ -93,29 +94,35 @@ def _best_margins(
 
 def exact_margins(parsed: DataFrame) -> DataFrame:
     """The ``margin`` of the widest of all strictly separating lines, or -1 if there is none."""
-    normals = geometry.widest_normals(F.col("a"), F.col("b"))
-    return _best_margins(parsed, normals, [0.0], _strict_value)
+    reduced = geometry.hulls_and_widest_normal(F.col("a"), F.col("b"))
+    return _best_margins(parsed, reduced, [0.0], _strict_value)
 
 
 def strict_margins(parsed: DataFrame) -> DataFrame:
     """The ``margin`` of the widest *candidate* line that strictly separates the sets, or -1."""
     turns = (0.0, STRICT_TURN, -STRICT_TURN)
-    normals = geometry.candidates_near_widest(F.col("a"), F.col("b"), turns, ZERO_SUM)
-    return _best_margins(parsed, normals, turns, _strict_value)
+    reduced = geometry.hulls_and_best_candidates(F.col("a"), F.col("b"), turns, ZERO_SUM)
+    return _best_margins(parsed, reduced, turns, _strict_value)
 
 
 def tolerant_margins(parsed: DataFrame) -> DataFrame:
     """Like :func:`strict_margins`, but points may touch a line that has A on its negative side."""
     turns = (0.0, TOLERANCE, -TOLERANCE)
     just_below = math.nextafter(TOLERANCE, 0)
-    normals = geometry.candidates_near_widest(F.col("a"), F.col("b"), turns, just_below)
-    return _best_margins(parsed, normals, turns, _tolerant_value)
+    reduced = geometry.hulls_and_best_candidates(F.col("a"), F.col("b"), turns, just_below)
+    return _best_margins(parsed, reduced, turns, _tolerant_value)
+
+
+def _n_fans() -> Column:
+    """Into how many bounded shares a problem's candidate directions are dealt."""
+    n_pairs = F.array_size("a").cast("long") * F.array_size("b")
+    return F.ceil(F.least(n_pairs, F.lit(_HALF_TURN)) / _DIRECTIONS_PER_FAN).cast("int")
 
 
 def _tiles(centred: DataFrame) -> DataFrame:
     """Cut each problem into pieces of bounded work and spread them over the cluster."""
     sides = [geometry.distinct_points(F.col(side)).alias(side) for side in "ab"]
-    tiles = centred.select("problem_id", "hull_a", "hull_b", *sides)
+    tiles = centred.select("problem_id", _n_fans().alias("n_fans"), *sides)
     for side in "ab":
         starts = F.sequence(F.lit(1), F.array_size(side), F.lit(_TILE_POINTS))
         tiles = tiles.withColumn(f"start_{side}", F.explode(starts))
@@ -144,15 +151,21 @@ def candidate_extents(parsed: DataFrame) -> DataFrame:
 
     Directions count in ten-millionths of a turn. Extents below 1e-5 in magnitude are given as 0.
     """
-    axes = _tiles(_centred(parsed.where(F.isnull("reason")))).select(
-        "problem_id", "hull_a", "hull_b", F.explode(_tile_axes()).alias("direction")
-    )
+    centred = _centred(parsed.where(F.isnull("reason")))
+    found = _tiles(centred).withColumn("direction", F.explode(_tile_axes()))
+    fan = (F.col("direction") % F.col("n_fans")).alias("fan")
+    fans = found.groupBy("problem_id", fan).agg(F.collect_set("direction").alias("directions"))
+    hulls = centred.select(
+        "problem_id",
+        _n_fans().alias("n_fans"),
+        *[geometry.convex_hull(F.col(side)).alias(f"hull_{side}") for side in "ab"],
+    ).withColumn("fan", F.explode(F.sequence(F.lit(0), F.col("n_fans") - 1)))
+    axes = fans.join(hulls.hint("merge"), ["problem_id", "fan"])
+    axes = axes.withColumn("direction", F.explode("directions"))
     normals = axes.withColumn("normal", _unit(F.col("direction") * math.tau / DIRECTIONS_PER_TURN))
     projected = normals.withColumn("projections", _projections(F.col("normal")))
     extents = _extents(F.col("projections"))
-    distinct = projected.groupBy("problem_id", "direction").agg(
-        *[F.any_value(extent).alias(name) for name, extent in extents.items()]
-    )
+    distinct = projected.withColumns(extents)
 
     def oriented(direction: Column, values: Sequence[Column]) -> Column:
         shown = [
