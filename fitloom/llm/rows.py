@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
+from fitloom.operators.sampling import sample_at_most
 
 ROW = "row"
 
@@ -52,14 +53,6 @@ def first_per_key(frame: DataFrame, key: str, order: Column) -> DataFrame:
 
 
 def bounded_sample(frame: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` rows, one per key: those whose keys have the smallest seeded hashes."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(key)), 11) / 2**53
-    drawn = packed(frame, draw=draw)
-    draws = drawn.select("draw").distinct()
-    n_keys = draws.count()
-    if n_keys > max_rows:
-        # Only the neighbourhood of the cut is sorted, whatever the size of the table.
-        likely = draws.where(F.col("draw") < (2 * max_rows + 100) / n_keys)
-        (cut,) = likely.orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
-        drawn = drawn.where(F.col("draw") <= F.lit(cut))
-    return unpacked(first_per_key(drawn, "draw", F.col(ROW).desc()))
+    """A seeded sample of at most ``max_rows`` rows, with only the greatest row of each key."""
+    drawn = packed(sample_at_most(frame, key, max_rows, seed), hash=F.xxhash64(named(key)))
+    return unpacked(first_per_key(drawn, "hash", F.col(ROW).desc()))

@@ -40,7 +40,7 @@ _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).is
 # Texts on which a tokenizer shows whether it reads across spaces or marks the start of its input.
 _PROBES = [
     "one of the two, in the  end .  It 's 1 2 34 ... (a) - b ",
-    " leading\tand \n trailing   space  é \u0301 中 文 🙂 !",
+    " leading\tand \n trailing \u00a0 space  é \u0301 中 文 🙂 !",
 ]
 
 
@@ -86,8 +86,7 @@ class TokenCounter:
                 return False
             vocabulary = definition["model"]["vocab"]
             entries = [entry if isinstance(entry, str) else entry[0] for entry in vocabulary]
-        # How plain, SentencePiece and byte-level vocabularies write a space.
-        if any(space in entry.lstrip(space) for space in " ▁Ġ" for entry in entries):
+        if any(map(_spans_two_words, entries)):
             return False
         return np.array_equal(self._count_by_pieces(pa.array(_PROBES)), self._count(_PROBES))
 
@@ -124,6 +123,12 @@ class TokenCounter:
         return np.diff(offsets_of(np.concatenate(counts))[first_pieces])
 
 
+def _spans_two_words(token: str) -> bool:
+    """Byte-level vocabularies write a space as Ġ, and SentencePiece ones as ▁."""
+    plain = tokenizers.decoders.ByteLevel().decode([token]) if "Ġ" in token[1:] else token
+    return " " in plain.replace("▁", " ").lstrip()
+
+
 def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, without copying them, and the offsets of each text's pieces.
 
