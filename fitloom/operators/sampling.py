@@ -184,12 +184,12 @@ def can_validate(rows: DataFrame) -> bool:
 def sample_at_most(rows: DataFrame, key: str, count: int, seed: int = SEED) -> DataFrame:
     """The rows with the ``count`` values of ``key`` that come first in a seeded random order."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(key)), 11) / 2**53
-    draws = rows.select(draw.alias("draw")).distinct()
-    n_keys = draws.count()
-    if n_keys <= count:
+    draws = rows.select(draw.alias("draw"))
+    (about,) = draws.agg(F.approx_count_distinct("draw", 0.02)).first()
+    if about <= count // 2:
         return rows
-    # Only the neighbourhood of the cut is sorted, whatever the size of the table.
-    likely = draws.where(F.col("draw") < (2 * count + 100) / n_keys)
+    # Only the neighbourhood of the cut is shuffled and sorted, whatever the size of the table.
+    likely = draws.where(F.col("draw") < (2 * count + 100) / about).distinct()
     (cut,) = likely.orderBy("draw").limit(count).agg(F.max("draw")).first()
     return rows.where(draw <= F.lit(cut))
 
