@@ -129,8 +129,8 @@ class Memo:
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """A text column in which null has become the empty text, and broken UTF-8 is replaced."""
+    return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
 def per_text(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
 from fitloom.llm.batches import text_or_empty
+from fitloom.llm.rows import only_kept
 from fitloom.operators.lookup import HOT_KEY_SHARE, Lookup
 from fitloom.runtime.workspace import store_table
 
@@ -47,6 +48,16 @@ def exact_groups(
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
+def drop_exact_copies(
+    documents: DataFrame, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """Keep one row of each group of ``exact_groups``: the one with the smallest id.
+
+    Of several rows with that id, one stays. Rows without an id all stay.
+    """
+    return only_kept(documents, exact_groups(documents, text, doc_id), text, doc_id)
+
+
 def _members(texts: DataFrame, salts: int) -> DataFrame:
     """Each row with its group. Equal texts must have equal values in ``route``."""
     rows = store_table(texts.drop("content"), "digests")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import named
 from fitloom.llm.batches import offsets_of, ranges, text_or_empty
 from fitloom.llm.components import smallest_connected
-from fitloom.llm.rows import first_per_key, packed, unpacked
+from fitloom.llm.rows import first_per_key, only_kept
 from fitloom.llm.shingles import unpack, weighted_sketches
 from fitloom.llm.weighted_sampling import WeightedMinHash
 from fitloom.runtime.workspace import Store, store_table, temporary_tables
@@ -102,10 +102,7 @@ def drop_near_duplicates(
     Of several rows with that id, one stays. Rows without an id are not judged, and all stay.
     """
     classes = near_duplicate_classes(documents, similarity, text, doc_id)
-    rows = packed(documents, doc_id=named(doc_id).cast("long"), order=F.xxhash64(named(text)))
-    judged = first_per_key(rows.where(F.col("doc_id").isNotNull()), "doc_id", F.col("order"))
-    kept = judged.join(classes.where("kept"), "doc_id", "semi")
-    return unpacked(kept.unionByName(rows.where(F.col("doc_id").isNull())))
+    return only_kept(documents, classes, text, doc_id)
 
 
 def _roots(

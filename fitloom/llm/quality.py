@@ -176,12 +176,10 @@ class QualityLearner(Learner):
     def _fit(self, documents: DataFrame) -> QualityModel:
         if not 0 < len(self.labellers) <= MAX_LABELLERS:
             raise ValueError(f"There must be between 1 and {MAX_LABELLERS} labellers")
-        spark = documents.sparkSession
         texts = documents.select(text_or_empty(self.text).alias("text"))
         label_model = self._label_model(texts)
-        with temporary_tables(spark, "quality") as store:
+        with temporary_tables(documents.sparkSession, "quality") as store:
             sample = bounded_sample(texts, "text", self.max_rows, self.seed)
-            sample = sample.repartition(spark.sparkContext.defaultParallelism)
             examples = store(self._examples(sample, label_model))
             if examples.isEmpty():
                 return QualityModel(label_model, np.zeros(1 << self.feature_bits), 0.0, self.text)

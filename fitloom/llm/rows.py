@@ -11,6 +11,8 @@ from fitloom.operators.sampling import sample_at_most
 
 ROW = "row"
 
+_MAX_SAMPLE_PARTITIONS = 64
+
 
 def packed(frame: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns inside the struct ``row``, where they cannot clash with working ones."""
@@ -52,7 +54,16 @@ def first_per_key(frame: DataFrame, key: str, order: Column) -> DataFrame:
     return frame.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
+def only_kept(documents: DataFrame, verdicts: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """One row for each ``doc_id`` that the verdicts call ``kept``, and all rows without an id."""
+    rows = packed(documents, doc_id=named(doc_id), order=F.xxhash64(named(text)))
+    judged = first_per_key(rows.where(F.isnotnull("doc_id")), "doc_id", F.col("order"))
+    kept = judged.join(verdicts.where("kept"), "doc_id", "semi")
+    return unpacked(kept.unionByName(rows.where(F.isnull("doc_id"))))
+
+
 def bounded_sample(frame: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
     """A seeded sample of at most ``max_rows`` rows, with only the greatest row of each key."""
     drawn = packed(sample_at_most(frame, key, max_rows, seed), hash=F.xxhash64(named(key)))
-    return unpacked(first_per_key(drawn, "hash", F.col(ROW).desc()))
+    n_tasks = min(frame.sparkSession.sparkContext.defaultParallelism, _MAX_SAMPLE_PARTITIONS)
+    return unpacked(first_per_key(drawn, "hash", F.col(ROW).desc())).repartition(n_tasks)

@@ -85,14 +85,12 @@ class ToxicityLearner(Learner):
     seed: int = 42
 
     def _fit(self, labelled: DataFrame) -> ToxicityModel:
-        spark = labelled.sparkSession
         label = named(self.label).try_cast("double")
         rows = labelled.where(label.isin(0, 1)).select(
             text_or_empty(self.text).alias("text"), (label == 1).alias("is_toxic")
         )
-        with temporary_tables(spark, "toxicity") as store:
-            sample = bounded_sample(rows, "text", self.max_rows, self.seed)
-            sample = store(sample.repartition(spark.sparkContext.defaultParallelism))
+        with temporary_tables(labelled.sparkSession, "toxicity") as store:
+            sample = store(bounded_sample(rows, "text", self.max_rows, self.seed))
             judge = _first_guess(sample)
             suspects = _Suspects.of(sample, judge)
             harmless: Counter[str] = Counter()

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries, queries_sql
-from fitloom.llm.exact_dedup import exact_groups, sha256
-from tests.llm.made_up_texts import documents
+from fitloom.llm.exact_dedup import drop_exact_copies, exact_groups, sha256
+from tests.llm.made_up_texts import assert_extra_columns_survive, documents
 from tests.support import assert_matches_sql, assert_rows, sample_dir
 
 LONG = "word " * 200_000
@@ -45,6 +45,13 @@ def test_groups_are_those_of_equal_texts(spark, as_if_large, digits):
     assert_rows(exact_groups(documents(spark, ROWS, 5), salts=2, digest=digest), expected)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(2, "a  b"), (2, "a  b"), (3, "a b"), (1, None), (4, ""), (None, "a b")]
+    kept = drop_exact_copies(documents(spark, rows)).collect()
+    assert_rows([row[:2] for row in kept], [(2, "a  b"), (1, None), (None, "a b")])
+    assert_extra_columns_survive(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert_rows(exact_groups(documents(spark, [])), [])
 
