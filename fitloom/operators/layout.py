@@ -21,6 +21,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose non-null ``key`` lies between a batch's lowest and highest.
+
+    The bounds reach the scan, so a table that is sorted by the key skips most of its files.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 def evaluated_once(frame: DataFrame) -> DataFrame:
     """The same rows, but later filters read the computed columns instead of recomputing them."""
     return frame.select(F.inline(F.array(F.struct("*"))))

@@ -26,7 +26,7 @@ def usable(scores: DataFrame) -> DataFrame:
 
 
 def counted_once(scores: DataFrame, *columns: Column | str) -> DataFrame:
-    """The group and the given columns of each distinct score. Also works on streams."""
+    """The group and the given columns of each distinct score."""
     return scores.select("score_id", *GROUP, *columns).distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.operators.layout import no_rows
+from fitloom.operators.layout import no_rows, within_range_of
 from fitloom.operators.lookup import Lookup
 from fitloom.runtime import filesystem
 
@@ -94,17 +94,29 @@ class KeyedTable:
         if batch and batch % SNAPSHOT_INTERVAL == 0:
             newest = changes.select(*self.schema.names, F.lit(batch).alias("version"))
             changes = self._merged(newest.unionByName(self._since_snapshot()))
-        self._log.append(changes, batch)
+        self._log.append(changes.sortWithinPartitions(*self.keys), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._merged(self._since_snapshot())
 
     def groups_touched_by(self, batch: int, group: Sequence[str]) -> DataFrame:
-        """The current rows of each group, given by some of the keys, that a batch wrote to."""
+        """The current rows of each group, given by some of the keys, that a batch wrote to.
+
+        The group's first key must never be null. Files are sorted by key, so that a batch about
+        recent groups skips the older ones.
+        """
         written = self._log.read_batches([self.folder.committed()[batch]])
-        touched = Lookup.store(written.groupBy(*group).agg(F.lit(True).alias("_touched")), group)
-        return self._merged(touched.attach(self._since_snapshot()).where("_touched"))
+        nearby = within_range_of(self._since_snapshot(), written, group[0])
+        return self._matching(nearby, written, group)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``."""
+        return self._matching(self._since_snapshot(), wanted, self.keys)
+
+    def _matching(self, log: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        touched = Lookup.store(wanted.groupBy(*keys).agg(F.lit(True).alias("_touched")), keys)
+        return self._merged(touched.attach(log).where("_touched"))
 
     def _since_snapshot(self) -> DataFrame:
         done = self.folder.committed()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.scores import argmax
 from fitloom.operators.history import EPOCH_KEYS, best_epochs, latest_entries
 from fitloom.plans import evaluation, news
+from fitloom.runtime.workspace import temporary_tables
 from fitloom.sources.versions import KeyedTable, VersionedFolder
 from fitloom.streaming.runner import process_available
 
@@ -47,17 +48,35 @@ def update_clean_news(articles: DataFrame, folder: str) -> DataFrame:
 def update_daily_accuracy(scores: DataFrame, folder: str) -> DataFrame:
     """Keep each model's accuracy per split and UTC day up to date, counting each score once."""
     days = F.floor(F.unix_micros("scored_at").cast("decimal(19, 0)") / _MICROSECONDS_PER_DAY)
-    outcomes = evaluation.counted_once(
-        evaluation.usable(scores),
-        F.date_from_unix_date(days.cast("int")).alias("score_day"),
-        (argmax(F.col("probs")) == F.col("true_class")).alias("is_hit"),
+    keys = [*evaluation.GROUP, "score_day"]
+    # Unlike a streaming distinct, an aggregate merges the copies of a score before the shuffle.
+    # The timestamp is that of the batch, so a score is new if it has been seen in no other.
+    is_new = F.min("seen_at") == F.max("seen_at")
+    outcomes = (
+        evaluation.usable(scores)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(
+            "score_id",
+            *evaluation.GROUP,
+            F.date_from_unix_date(days.cast("int")).alias("score_day"),
+            (argmax(F.col("probs")) == F.col("true_class")).cast("long").alias("hits"),
+        )
+        .agg(is_new.cast("long").alias("n"))
     )
-    keys, n, hits = [*evaluation.GROUP, "score_day"], F.count("*"), F.count_if("is_hit")
-    daily = outcomes.groupBy(*keys).agg(
-        n.alias("n"), hits.alias("hits"), (hits / n).alias("accuracy")
-    )
-    table = _keyed_table(daily, f"{folder}/daily_accuracy", keys)
-    process_available(daily, folder, lambda changes, batch: _upsert(table, changes, batch))
+
+    def per_day(counts: DataFrame) -> DataFrame:
+        n, hits = F.sum("n"), F.sum("hits")
+        figures = n.alias("n"), hits.alias("hits"), (hits / n).alias("accuracy")
+        return counts.where(F.col("n") > 0).groupBy(*keys).agg(*figures)
+
+    table = _keyed_table(per_day(outcomes), f"{folder}/daily_accuracy", keys)
+
+    def write_batch(changes: DataFrame, batch: int) -> None:
+        with temporary_tables(changes.sparkSession, "accuracy") as store:
+            added = store(per_day(changes))
+            table.upsert(per_day(table.rows_for(added).union(added)), batch)
+
+    process_available(outcomes, folder, write_batch)
     return table.read()
 
 

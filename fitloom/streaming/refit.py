@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from fitloom.operators.layout import within_range_of
 from fitloom.operators.statistics import value_counts
 from fitloom.plans.bills import rubric_city_median
 from fitloom.plans.venues import BILL, bill_counts, clean_venues
@@ -17,7 +18,7 @@ from fitloom.sources.versions import VersionedFolder
 class IncrementalBillModel:
     """A stored model that always equals one fit on all venues delivered so far.
 
-    Each version holds the ids that were new, the counts per types, city and bill of all venues,
+    Each version holds the new ids in order, the counts per types, city and bill of all venues,
     and the model refitted from those counts. Pooling is decided at each refit, so a combination
     that becomes frequent takes its earlier venues out of ``other``.
     """
@@ -31,7 +32,7 @@ class IncrementalBillModel:
         new = new.dropDuplicates(["org_id"])
         if folders:
             known = spark.read.parquet(*[f"{folder}/new_ids" for folder in folders])
-            new = new.join(known, "org_id", "left_anti")
+            new = new.join(within_range_of(known, venues, "org_id"), "org_id", "left_anti")
         new = checkpoint(new)
         if folders and new.isEmpty():
             return
@@ -42,7 +43,7 @@ class IncrementalBillModel:
 
         def write(folder: str) -> None:
             parts = [
-                lambda: new.select("org_id").write.parquet(f"{folder}/new_ids"),
+                lambda: new.select("org_id").sort("org_id").write.parquet(f"{folder}/new_ids"),
                 lambda: counts.write.parquet(f"{folder}/counts"),
                 lambda: rubric_city_median().fit(counts).save(f"{folder}/model"),
             ]
