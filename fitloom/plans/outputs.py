@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.functions.columns import named
 from fitloom.runtime.threads import side_by_side
 from fitloom.sources.delimited import read_delimited, write_delimited
 
@@ -30,7 +31,7 @@ def publish_reports(
 
     def publish(name: str) -> DataFrame:
         report, path = reports[name](), f"{output}/reports/{name}"
-        write_delimited(report.sortWithinPartitions(*report.columns[:2]), path)
+        write_delimited(report.sortWithinPartitions(*map(named, report.columns[:2])), path)
         logger.info("Wrote report %s to %s", name, path)
         return read_delimited(spark, path, schema=report.schema)
 
