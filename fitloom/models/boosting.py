@@ -10,28 +10,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import to_matrix
 from fitloom.functions.columns import named
 from fitloom.functions.scores import decide, sigmoid
 from fitloom.models.base import FittedModel, Learner, class_sizes
-from fitloom.models.trees import Trees, laid_out, with_highest_class, with_raw_scores
+from fitloom.models.trees import laid_out, sum_of_trees, with_highest_class, with_raw_scores
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.sampling import SEED, sample_at_most
-from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
 _ROUNDS_PER_CHECKPOINT = 10
-_LEAVES_AT_ONCE = 30_000
 _SMALLEST_CURVATURE = 1e-6
 
 
-def _feature_array(features: Sequence[str]) -> Column:
-    return F.array(*[F.zeroifnull(named(name).cast("double")) for name in features])
+def _feature_vector(features: Sequence[str]) -> Column:
+    numbers = [F.zeroifnull(named(name).cast("double")) for name in features]
+    return array_to_vector(F.array(*numbers))
 
 
 def _curvature() -> Column:
@@ -64,7 +66,7 @@ class BoostedClassifier(Learner):
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
         state, n_val, curvature = self._start(rows)
-        grown: list[Trees] = []
+        grown: list[DecisionTreeRegressionModel] = []
         curve: list[float | None] = []
         best = 0
         while curvature and (left := min(self.max_rounds, best + self.patience) - len(curve)):
@@ -75,8 +77,8 @@ class BoostedClassifier(Learner):
                 curve.append(auc)
                 if auc is not None and (not best or auc > curve[best - 1]):
                     best = len(curve)
-        kept = Trees.concat(grown[: best or len(grown)])
-        return BoostedClassifierModel(self.features, kept, self.rate, curve if best else [], n_val)
+        kept = sum_of_trees(rows.sparkSession, grown[: best or None], self.rate) if grown else None
+        return BoostedClassifierModel(self.features, kept, curve if best else [], n_val)
 
     def _start(self, rows: DataFrame) -> tuple[DataFrame, int, float]:
         """The rows with class weights and even odds, the validation size and the curvature."""
@@ -84,7 +86,7 @@ class BoostedClassifier(Learner):
         examples, seen = checkpoint_observing(
             rows.select(
                 named(self.row_id).alias("id"),
-                array_to_vector(_feature_array(self.features)).alias("features"),
+                _feature_vector(self.features).alias("features"),
                 named(self.label).cast("int").alias("label"),
                 named(self.validation).alias("is_val"),
             ),
@@ -109,11 +111,8 @@ class BoostedClassifier(Learner):
 
     def _boost(
         self, state: DataFrame, rounds: range, curvature: float
-    ) -> tuple[list[Trees], DataFrame, float]:
-        """Run some rounds: their trees, then the new state and its curvature.
-
-        In that state, validation rows also have their margin after each round, as ``staged``.
-        """
+    ) -> tuple[list[DecisionTreeRegressionModel], DataFrame, float]:
+        """Run some rounds: their trees, then the new state and its curvature."""
         learner = RandomForestRegressor(
             numTrees=1,
             maxDepth=self.depth,
@@ -129,23 +128,31 @@ class BoostedClassifier(Learner):
             ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
             (F.col("weight") * _curvature()).alias("weight"),
         ]
-        fixed, staged, trees = ["features", "label", "is_val", "weight"], [], []
-        margin = F.col("margin") + self.rate * F.col("prediction")
-        current = state.persist()
+        training, trees = state.persist().where(~F.col("is_val")), []
+        margin = F.col("margin") + F.col("prediction")
         try:
             for number in rounds:
+                current = training
+                if trees:
+                    recent = sum_of_trees(state.sparkSession, trees, self.rate)
+                    current = recent.transform(training).withColumn("margin", margin)
                 # MLlib seeds a partition's sample with the sum of this and its number.
                 learner.setSeed(self.seed + number * 1_000_003)
-                tree = learner.fit(current.where("NOT is_val").select("features", *newton))
-                trees.append(Trees.of(tree))
-                moved = [margin.alias(name) for name in (f"after_{len(staged)}", "margin")]
-                current = tree.transform(current).select(*fixed, *staged, *moved)
-                staged.append(f"after_{len(staged)}")
-            history = F.when(F.col("is_val"), F.array(*staged)).alias("staged")
-            return trees, *self._store(current.select(*fixed, "margin", history))
+                trees += learner.fit(current.select("features", *newton)).trees
+            return trees, *self._store(self._advanced(state, trees))
         finally:
             state.unpersist()
 
+    def _advanced(self, state: DataFrame, trees: list[DecisionTreeRegressionModel]) -> DataFrame:
+        """Add the trees to every margin. Validation rows also keep it after each, as ``staged``."""
+        margin, staged = F.col("margin"), []
+        for place, tree in enumerate(trees):
+            state = tree.transform(state).withColumnRenamed("prediction", f"step_{place}")
+            margin += self.rate * F.col(f"step_{place}")
+            staged.append(margin)
+        moved = margin.alias("margin"), F.when(F.col("is_val"), F.array(*staged)).alias("staged")
+        return state.select("features", "label", "is_val", "weight", *moved)
+
     @staticmethod
     def _validate(state: DataFrame, count: int, n_val: int) -> list[float | None]:
         scores = state.select("label", F.posexplode("staged").alias("tree", "score"))
@@ -163,23 +170,17 @@ class BoostedClassifierModel(FittedModel):
     """
 
     features: Sequence[str]
-    trees: Trees
-    rate: float
+    trees: GBTRegressionModel | None
     val_auc: Sequence[float]
     n_val: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        trees, rate, width = self.trees, self.rate, len(self.features)
-
-        @F.arrow_udf("double")
-        def margin(features: pa.Array) -> pa.Array:
-            matrix = to_matrix(features, width)
-            parts = np.array_split(matrix, len(matrix) * len(trees) // _LEAVES_AT_ONCE + 1)
-            sums = [trees.leaf_values(part).sum(axis=1) for part in parts]
-            return pa.array(rate * np.concatenate(sums))
-
-        ship_package(rows.sparkSession)
-        scored = rows.withColumn("probability", sigmoid(margin(_feature_array(self.features))))
+        scored = rows.withColumn("_margin", F.lit(0.0))
+        if self.trees is not None:
+            self.trees.setFeaturesCol("_vector").setPredictionCol("_margin")
+            vectors = rows.withColumn("_vector", _feature_vector(self.features))
+            scored = self.trees.transform(vectors).drop("_vector")
+        scored = scored.withColumn("probability", sigmoid(F.col("_margin"))).drop("_margin")
         return scored.withColumn("prediction", decide(F.col("probability")))
 
     def curve(self, spark: SparkSession) -> DataFrame:
@@ -189,7 +190,7 @@ class BoostedClassifierModel(FittedModel):
             "round_no": rounds,
             "n_val": np.full(len(rounds), self.n_val),
             "val_auc": np.array(self.val_auc, float),
-            "is_best": rounds == len(self.trees),
+            "is_best": rounds == (self.trees.getNumTrees if self.val_auc else 0),
         }
         return spark.createDataFrame(pa.table(columns))
 

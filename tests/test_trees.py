@@ -4,13 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import CELLS_TYPE, vector_of_cells
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
 from fitloom.models.forest import RandomForest, RandomForestModel
-from fitloom.models.trees import Trees
 from tests.support import area_under_curve, assert_rows
 
 
@@ -28,21 +26,17 @@ def booster(**settings):
     return BoostedClassifier(["a", "b", "c"], "label", "is_val", "id", **settings)
 
 
-def test_trees_read_from_mllib_predict_like_mllib(noisy):
-    rows = noisy.withColumn("features", array_to_vector(F.array("a", "b", "c")))
-    forest = RandomForestRegressor(numTrees=3, maxDepth=4).fit(rows)
-    scored = forest.transform(rows).drop("features").toPandas()
-    values = Trees.of(forest).leaf_values(scored[["a", "b", "c"]].values)
-    np.testing.assert_allclose(values.mean(axis=1), scored.prediction)
-
-
 def test_every_tree_is_a_newton_step_on_what_all_earlier_trees_have_left(noisy):
     model = booster(max_rounds=12, row_share=1.0).fit(noisy.withColumn("is_val", F.lit(False)))
-    rows = noisy.toPandas()
-    steps = model.trees.leaf_values(rows[["a", "b", "c"]].values)
+    scored = noisy.withColumn("features", array_to_vector(F.array("a", "b", "c")))
+    for place, tree in enumerate(model.trees.trees):
+        scored = tree.transform(scored).withColumnRenamed("prediction", f"step_{place}")
+    rows = model.transform(scored.drop("features")).toPandas()
+    steps = rows.filter(like="step_").values
+    np.testing.assert_allclose(rows.probability, 1 / (1 + np.exp(-0.01 * steps.sum(axis=1))))
     weight = np.where(rows.label == 1, (1 - rows.label).sum() / rows.label.sum(), 1)
     assert steps.shape[1] == 12 and not model.val_auc
-    for step, margin in zip(steps.T, model.rate * (steps.cumsum(axis=1) - steps).T):
+    for step, margin in zip(steps.T, 0.01 * (steps.cumsum(axis=1) - steps).T):
         p = 1 / (1 + np.exp(-margin))
         for value in np.unique(step):
             own = weight * (step == value)
@@ -54,7 +48,7 @@ def test_boosting_stops_when_it_stalls_and_keeps_its_best_round(spark, noisy, tm
     curve = model.curve(spark).toPandas().sort_values("round_no")
     best = int(np.argmax(curve.val_auc)) + 1
     assert curve.round_no.tolist() == list(range(1, best + 8))
-    assert curve[curve.is_best].round_no.tolist() == [best] == [len(model.trees)]
+    assert curve[curve.is_best].round_no.tolist() == [best] == [model.trees.getNumTrees]
 
     held_out = model.transform(noisy.where("is_val")).toPandas()
     assert curve.val_auc.max() > 0.7
