@@ -40,10 +40,10 @@ def drop_repeated_lines(
         F.xxhash64(named(text), named(text).isNull()).alias("hash"),
     )
     rows = packed(documents, document=document)
-    lines = documents.select(
-        document.alias("document"),
-        F.posexplode(F.split(named(text), "\n")).alias("line_no", "line"),
-    ).where(~_is_blank(F.col("line")))
+    # In one projection with the explode, the whole text would be hashed again for every line.
+    texts = documents.select(document.alias("document"), named(text).alias("text"))
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(~_is_blank(F.col("line")))
 
     with temporary_tables(documents.sparkSession, "line-dedup") as store:
         distinct = store(_distinct_lines(lines, max_edits))

@@ -53,11 +53,13 @@ def test_odd_rows(spark):
     once, twice = long[:40_000] + long[40_001:], f"{long[:-9]}##{long[-7:]}"
     rows = [(None, "shared\nwithout an id"), (1, None), (2, ""), (3, "shared\n\n \nshared!")]
     rows += [(4, "repeated"), (4, "repeated"), (4, "same id"), (5, long), (6, once), (7, twice)]
+    rows += [(8, "one of very many lines\n" * 200_000)]
     frame = documents(spark, rows).withColumn("LINES_KEPT", F.lit("replaced"))
     result = drop_repeated_lines(frame).collect()
     expected = [(None, "without an id", 1, 1), (1, None, 0, 0), (2, "", 0, 0)]
     expected += [(3, "shared\n\n ", 1, 1), (4, "repeated", 1, 0), (4, "same id", 1, 0)]
     expected += [(5, long, 1, 0), (6, "", 0, 1), (7, twice, 1, 0)]
+    expected += [(8, "one of very many lines\n", 1, 199_999)]
     assert_rows([[row[name] for name in RESULT] for row in result], expected)
     assert_extra_columns_survive(result)
 
