@@ -183,7 +183,8 @@ def _score_batch(judge: WordJudge, calibration: np.ndarray, texts: pa.Array) ->
 def _suspect_batch(judge: WordJudge, texts: pa.Array) -> pa.Array:
     ranking = judge.worst_words(texts, _SUSPECTS_PER_TEXT)
     fields = judge.worst_readings(ranking.words), ranking.margins, _evidence(ranking)
-    return pa.StructArray.from_arrays(list(map(to_lists, fields)), ["strings", "margins", "evidence"])
+    lists = list(map(to_lists, fields))
+    return pa.StructArray.from_arrays(lists, ["strings", "margins", "evidence"])
 
 
 @dataclass(frozen=True)

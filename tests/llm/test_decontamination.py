@@ -54,7 +54,8 @@ def test_odd_rows(spark, max_index_chars):
     first, second, unnamed = prose(rng, 15), prose(rng, 14), prose(rng, 15)
     items = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "ba"), (None, unnamed)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    rows = [(1, None), (2, ""), (3, second + ". " + first.upper().replace(" ", "!\n ")), (4, unnamed)]
+    shouted = first.upper().replace(" ", "!\n ")
+    rows = [(1, None), (2, ""), (3, f"{second}. {shouted}"), (4, unnamed)]
     rows += [(5, first), (5, first), (None, prose(rng, 100_000) + second[:30] + "x" + second[30:])]
     frame = documents(spark, rows).withColumn("leaks", F.lit("replaced"))
     found = with_leaks(frame, benchmark, max_index_chars=max_index_chars).drop("text").collect()

@@ -13,9 +13,9 @@ from tests.llm.made_up_texts import assert_extra_columns_survive, documents
 from tests.support import assert_matches_sql, assert_rows, sample_dir
 
 LONG = "word " * 200_000
-TEXTS = ["a b", "a \t\r\n b", " a b", "a\u00a0b", "A b", None, "", " ", "\v\f", LONG, LONG + "x", LONG]
+TEXTS = ["a b", "a \t\r\n b", " a b", "a\u00a0b", "A b", None, "", " ", "\v\f"]
 ROWS = [
-    *enumerate(TEXTS, start=-2),
+    *enumerate([*TEXTS, LONG, LONG + "x", LONG], start=-2),
     *[(100 + number, "hot  text") for number in range(300)],
     (50, "twice"),
     (50, "twice"),

@@ -41,7 +41,8 @@ def targets_by_resharing(sizes, weights, scale):
 def test_seats_go_to_the_highest_quotients(spark, as_if_large):
     rng = random.Random(0)
     contests = [([53, 24, 23], 7), ([5, 5, 5], 4), ([0, 0], 3), ([1000, *[1] * 30], 400), ([4], 0)]
-    contests += [(rng.choices(range(60), k=rng.randint(1, 9)), rng.randint(0, 90)) for _ in range(40)]
+    for _ in range(40):
+        contests.append((rng.choices(range(60), k=rng.randint(1, 9)), rng.randint(0, 90)))
     rows = [
         (contest, party, own, sum(votes), n_seats, len(votes))
         for contest, (votes, n_seats) in enumerate(contests)

@@ -50,7 +50,8 @@ def spans_of(spark, texts, **options):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = [*"@@..--++  ()_a7\n🙂٣", "1.2", "256", "0000000000009", "10.0.0.1", "b@c.de", "555 0100"]
+    parts = [*"@@..--++  ()_a7\n🙂٣", "1.2", "256", "0000000000009", "10.0.0.1"]
+    parts += ["b@c.de", "555 0100"]
     parts += ["4111111111111111", "4111 1111-1111 1111", "+1 (202) 555-0100", "00000000000000"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(2500)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3.4@5.6.7.8", "1.2.3.4@5.6.7.8"]
@@ -60,8 +61,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 
 def test_endless_words_and_numbers_and_very_many_spans(spark):
     endless = ["a" * 300_000 + "@", "7" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000]
-    *found, many = spans_of(spark, [*endless, "é a@b.cd" * 5000])
-    assert [[span[:3] for span in spans] for spans in found] == [[], [], [], [("email", 0, 200_003)]]
+    *nothing, address, many = spans_of(spark, [*endless, "é a@b.cd" * 5000])
+    assert not any(nothing) and [span[:3] for span in address] == [("email", 0, 200_003)]
     assert [span[1:3] for span in many] == [(8 * at + 2, 8 * at + 8) for at in range(5000)]
 
 

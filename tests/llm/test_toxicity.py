@@ -61,8 +61,8 @@ def sentences(spark):
 def test_disguised_insults_and_odd_rows(spark, sentences, tmp_path):
     ToxicityLearner().fit(sentences).save(str(tmp_path))
     model, rng = ToxicityModel.load(str(tmp_path)), random.Random(1)
-    toxic = ["NITWIT!!", "ba n i t w i t", "s.c.o.u.n.d.r.e.l", "blocxkhead", "nittwit", "ba,nitwit"]
-    toxic += [prose(rng, 100_000) + " nitwit scoundrel nitwit", "NITWIT!!"]
+    toxic = ["NITWIT!!", "ba n i t w i t", "s.c.o.u.n.d.r.e.l", "blocxkhead", "nittwit"]
+    toxic += ["ba,nitwit", prose(rng, 100_000) + " nitwit scoundrel nitwit", "NITWIT!!"]
     clean = [prose(rng, 20), prose(rng, 5000), "ba" * 20_000, "k o l u"]
     blank = [None, "", " ?! "]
     frame = documents(spark, list(enumerate(toxic + clean + blank)))
@@ -78,7 +78,8 @@ def test_disguised_insults_and_odd_rows(spark, sentences, tmp_path):
 @pytest.mark.parametrize(("n_rows", "share"), [(0, 1 / 2), (8, 1 / 10)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, sentences, n_rows, share):
     model = ToxicityLearner().fit(sentences.limit(n_rows))
-    assert model.transform(documents(spark, [(1, "nitwit")])).first().toxicity == pytest.approx(share)
+    scored = model.transform(documents(spark, [(1, "nitwit")]))
+    assert scored.first().toxicity == pytest.approx(share)
 
 
 def test_the_training_sample_is_bounded_and_ignores_the_layout(spark):
