@@ -16,6 +16,9 @@ from fitloom.functions.columns import named
 from fitloom.llm.rows import ROW, first_per_key, packed, unpacked
 from fitloom.runtime.workspace import Store, store_table, temporary_tables
 
+# The 64-bit words of the broadcast bitmap that spares most lines a shuffle.
+_BITMAP_WORDS = 1 << 20
+
 
 def drop_repeated_lines(
     documents: DataFrame, max_edits: int = 1, text: str = "text", doc_id: str = "doc_id"
@@ -97,7 +100,17 @@ def _suspects(distinct: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     keys = distinct.select("line_id", F.explode("segments").alias("key"))
     shared = store(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
     places = distinct.drop("segments").join(keys.join(shared, "key", "semi"), "line_id", "semi")
-    return lines.join(store(places), ["document", "line_no"]).select("line_id", "line").distinct()
+    return _lines_at(store(places), lines).select("line_id", "line").distinct()
+
+
+def _lines_at(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join few places with all lines. A Bloom filter of fixed size first thins out the lines."""
+    hashed = F.xxhash64("document", "line_no")
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.shiftrightunsigned(hashed, 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    probed = lines.select("*", word).join(F.broadcast(places.groupBy(word).agg(bits)), "word")
+    return probed.where(F.bit_get("bits", bit) == 1).join(places, ["document", "line_no"])
 
 
 def _block_numbers(line: Column) -> Column:
