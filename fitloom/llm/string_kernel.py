@@ -21,6 +21,7 @@ SLOT_BITS = 22
 _GAP_BITS = 32 - SLOT_BITS
 _GAP_MASK = np.uint32((1 << _GAP_BITS) - 1)
 _SUBSEQUENCES_AT_ONCE = 1 << 16
+_PRODUCTS_AT_ONCE = 1 << 21
 
 
 @cache
@@ -46,8 +47,10 @@ class SubsequenceKernel:
     length: int = 3
     decay: float = 0.8
 
-    def features(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """The unit feature vectors of the strings, in groups of bounded size.
+    def features(
+        self, strings: Sequence[str], group_size: int = _SUBSEQUENCES_AT_ONCE
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The unit feature vectors of the strings, in groups of about ``group_size`` entries.
 
         A group has the numbers of its strings, where the entries of each begin, and the slots and
         values of all entries.
@@ -57,7 +60,7 @@ class SubsequenceKernel:
         starts = np.cumsum(lengths) - lengths
         for n_characters in np.unique(lengths).tolist():
             alike = np.flatnonzero(lengths == n_characters)
-            step = max(_SUBSEQUENCES_AT_ONCE // len(_choices(n_characters, self.length)[1]), 1)
+            step = max(group_size // len(_choices(n_characters, self.length)[1]), 1)
             for first in range(0, len(alike), step):
                 group = alike[first : first + step]
                 yield group, *self._vectors(codes[starts[group, None] + np.arange(n_characters)])
@@ -107,7 +110,8 @@ class SubsequenceKernel:
         order = np.argsort(known)
         columns, known, known_values = columns[order], known[order], known_values[order]
         matrix = np.zeros((len(strings), len(landmarks)), dtype=np.float32)
-        for group, begins, slots, values in self.features(strings):
+        group_size = _PRODUCTS_AT_ONCE // len(landmarks)
+        for group, begins, slots, values in self.features(strings, group_size):
             rows = np.repeat(np.arange(len(group)), np.diff(begins, append=len(slots)))
             firsts = np.searchsorted(known, slots)
             counts = np.searchsorted(known, slots, side="right") - firsts
