@@ -169,8 +169,8 @@ class QualityLearner(Learner):
     labellers: Sequence[Labeller] = LABELLERS
     max_rows: int = 20_000
     feature_bits: int = 16
-    regularisation: float = 1e-4
-    max_iterations: int = 30
+    regularisation: float = 1e-6
+    max_iterations: int = 60
     seed: int = 42
 
     def _fit(self, documents: DataFrame) -> QualityModel:
