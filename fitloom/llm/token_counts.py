@@ -1,12 +1,14 @@
 """Counting the tokens of whole texts in Arrow batches, returning only the lengths.
 
-Texts are cut wherever the tokenizer is certain to begin a new token: before a space that follows
-a character other than white space. Each different piece is encoded once, in batches of equal
-size in bytes, so neither time nor memory depends on how long a single text is.
+Texts are cut wherever the tokenizer is certain to begin a new token: before a space, and for
+most tokenizers a tab or a line break, that follows a character other than white space. Each
+different piece is encoded once, in batches of equal size in bytes, so neither time nor memory
+depends on how long a single text is.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -33,14 +35,19 @@ MAX_TOKENIZER_BYTES = 64 << 20
 # An encoding takes about a hundred times the memory of its text.
 _ENCODE_BYTES = 64 << 10
 
-# The bytes in which the UTF-8 form of some white space character ends.
-_MAY_END_SPACE = np.zeros(256, dtype=bool)
-_MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+_SEPARATORS = " \t\n\r"
+# The same four as byte-level vocabularies write them.
+_BYTE_LEVEL_SEPARATOR = re.compile("[ĠĉĊč]")
+
+# All white space characters and SentencePiece's sign for one in UTF-8, and their last bytes.
+_WHITE_SPACE = [sign.encode() for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "▁"]
+_MAY_END_SPACE = np.isin(np.arange(256), [form[-1] for form in _WHITE_SPACE])
 
 # Texts on which a tokenizer shows whether it reads across spaces or marks the start of its input.
 _PROBES = [
     "one of the two, in the  end .  It 's 1 2 34 ... (a) - b ",
     " leading\tand \n trailing \u00a0 space  é \u0301 中 文 🙂 !",
+    "a\nline.\n\nthe\tnext,\r\n12\n34\t\tend\n",
 ]
 
 
@@ -70,25 +77,35 @@ class TokenCounter:
         return TokenCounter, (self._definition, self._is_sentencepiece)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        counts = self._count_by_pieces(texts) if self.may_cut else self._count(strings_of(texts))
-        return pa.array(counts, pa.int64())
+        if self.may_cut:
+            return pa.array(self._count_by_pieces(texts, self.separators), pa.int64())
+        return pa.array(self._count(strings_of(texts)), pa.int64())
 
-    @cached_property
+    @property
     def may_cut(self) -> bool:
         """Whether the tokens of a text are those of its pieces."""
+        return bool(self.separators)
+
+    @cached_property
+    def separators(self) -> str:
+        """The white space characters before which this tokenizer always begins a new token."""
         if self._is_sentencepiece:
             model = sentencepiece.SentencePieceProcessor(model_proto=self._definition)
             entries = model.id_to_piece(list(range(len(model))))
         else:
             definition = json.loads(self._definition)
             added = definition.get("added_tokens") or []
-            if any(token["rstrip"] or " " in token["content"] for token in added):
-                return False
+            if any(token["rstrip"] or set(token["content"]) & set(_SEPARATORS) for token in added):
+                return ""
             vocabulary = definition["model"]["vocab"]
             entries = [entry if isinstance(entry, str) else entry[0] for entry in vocabulary]
-        if any(map(_spans_two_words, entries)):
-            return False
-        return np.array_equal(self._count_by_pieces(pa.array(_PROBES)), self._count(_PROBES))
+        within_tokens = set("".join(map(_without_leading_space, entries)))
+        # SentencePiece puts a space before every piece, so only a space may begin one.
+        for separators in (" ",) if self._is_sentencepiece else (_SEPARATORS, " "):
+            counts = self._count_by_pieces(pa.array(_PROBES), separators)
+            if within_tokens.isdisjoint(separators) and all(counts == self._count(_PROBES)):
+                return separators
+        return ""
 
     @cached_property
     def _encode(self) -> Callable[[list[str]], list]:
@@ -110,11 +127,11 @@ class TokenCounter:
     def _count_pieces(self, pieces: list[str]) -> np.ndarray:
         return self._count([piece[1:] for piece in pieces] if self._is_sentencepiece else pieces)
 
-    def _count_by_pieces(self, texts: pa.Array) -> np.ndarray:
+    def _count_by_pieces(self, texts: pa.Array, separators: str) -> np.ndarray:
         if self._is_sentencepiece:
             # It puts a space before its input. Giving texts that space makes all pieces alike.
             texts = pc.utf8_replace_slice(texts, 0, 0, " ")
-        pieces, first_pieces = split_before_spaces(texts)
+        pieces, first_pieces = split_before(texts, separators)
         counts = [np.zeros(0)]
         for batch in balanced_batches(pieces, 2 * BATCH_BYTES):
             distinct = pc.dictionary_encode(batch)
@@ -123,24 +140,36 @@ class TokenCounter:
         return np.diff(offsets_of(np.concatenate(counts))[first_pieces])
 
 
-def _spans_two_words(token: str) -> bool:
+def _without_leading_space(token: str) -> str:
     """Byte-level vocabularies write a space as Ġ, and SentencePiece ones as ▁."""
-    plain = tokenizers.decoders.ByteLevel().decode([token]) if "Ġ" in token[1:] else token
-    return " " in plain.replace("▁", " ").lstrip()
+    if _BYTE_LEVEL_SEPARATOR.search(token, 1):
+        token = tokenizers.decoders.ByteLevel().decode([token])
+    return token.replace("▁", " ").lstrip()
+
+
+def _ends_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the byte at each place is the last of a white space character."""
+    ends = _MAY_END_SPACE[data[places]]
+    doubtful = places[ends]
+    last_bytes = [data[doubtful - back].astype(np.int64) << 8 * back for back in range(3)]
+    forms = list(map(int.from_bytes, _WHITE_SPACE))
+    ends[np.flatnonzero(ends)] = np.isin(np.cumsum(last_bytes, axis=0), forms).any(axis=0)
+    return ends
 
 
-def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_before(texts: pa.Array, separators: str) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, without copying them, and the offsets of each text's pieces.
 
-    A text is cut before every space that neither follows white space nor ends the text.
+    A text is cut before every separator that neither follows white space nor ends the text.
     """
     texts = texts.cast(pa.large_string())
     _, offset_buffer, content = texts.buffers()
     edges = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[edges[0] : edges[-1]]
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    spaces = np.flatnonzero(data[1:] == ord(" "))
-    is_cut[spaces + 1] = ~_MAY_END_SPACE[data[spaces]]
+    spaces = np.flatnonzero(data[1:] <= ord(" "))
+    spaces = spaces[np.isin(data[spaces + 1], list(separators.encode()))]
+    is_cut[spaces + 1] = ~_ends_white_space(data, spaces)
     is_cut[edges - edges[0] - 1] = False
     is_cut[edges - edges[0]] = True
     cuts = np.flatnonzero(is_cut) + edges[0]

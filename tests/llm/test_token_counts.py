@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fitloom.llm import queries
 from fitloom.llm.batches import balanced_batches
-from fitloom.llm.token_counts import TokenCounter, with_token_counts
+from fitloom.llm.token_counts import TokenCounter, split_before, with_token_counts
 from tests.llm.made_up_texts import assert_extra_columns_survive, documents, prose
 from tests.support import assert_rows, physical_plan, sample_dir, table_rows
 
@@ -49,6 +49,21 @@ def test_a_tokenizer_that_marks_its_start_gets_whole_texts():
     assert counter(pa.array(["one two three"])).to_pylist() == [4]
 
 
+def test_a_long_text_without_spaces_is_cut_at_its_line_breaks_and_tabs():
+    counter = TokenCounter(Path(path_of(queries.TOKENIZER_FILE)).read_bytes(), False)
+    line = "中文。\t12,5\r\n"
+    texts = pa.array([line * 100_000])
+    assert max(map(len, split_before(texts, counter.separators)[0].to_pylist())) < len(line)
+    (once,) = whole_counts(queries.TOKENIZER_FILE, [line])
+    assert counter(texts).to_pylist() == [100_000 * once]
+
+
+def test_a_token_that_ends_in_a_line_break_leaves_only_spaces_to_cut_at():
+    definition = json.loads(Path(path_of("byte_bpe_50k.json")).read_text())
+    definition["model"]["vocab"][".Ċ"] = 50_257
+    assert TokenCounter(json.dumps(definition).encode(), False).separators == " "
+
+
 def test_batches_are_balanced_by_bytes():
     texts = ["x" * 1000] * 10 + ["y"] * 5000
     batches = [batch.to_pylist() for batch in balanced_batches(pa.array(texts), 4000)]
