@@ -5,12 +5,14 @@ or lower its score. The patterns start only at the edge of a run and do not back
 the time is linear even for a text that is one endless word or number.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import named
 from fitloom.llm.batches import text_or_empty
 
 CONTEXT_CHARS = 40
@@ -19,6 +21,28 @@ DOUBT_PENALTY = 0.2
 
 _SPANS_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
+# Countries by the length of their account numbers, from the registry of ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -48,6 +72,16 @@ def passes_mod_97(value: Column) -> Column:
     return F.length(compact).between(15, 34) & (remainder == 1)
 
 
+def _iban_pattern() -> str:
+    """An account number ends at its country's length, even if an amount or a bank code follows."""
+    by_country = [
+        f"(?<=(?:{'|'.join(countries.split())})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_length = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{'|'.join([*by_country, any_length])})\b"
+
+
 def _has_byte_parts(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -123,7 +157,7 @@ BASE_RECOGNISERS = (
 FURTHER_RECOGNISERS = (
     Recogniser(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         score=0.85,
         confirm=passes_mod_97,
         support=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -180,6 +214,35 @@ def with_personal_data(
     return documents.withColumn(output, spans)
 
 
+def redact(found: DataFrame, text: str = "text", spans: str = "personal_data") -> DataFrame:
+    """Replace each span of ``with_personal_data`` in the text by its kind, as in ``<EMAIL>``.
+
+    Spans that overlap are replaced together, by the kind of the first. A text without spans, such
+    as a null or empty one, stays as it is. The spans still refer to the original text. Repeated
+    rows stay repeated, and no rows give no rows.
+    """
+    listed = named(spans)
+
+    # Cutting an array of characters takes linear time; each substring would scan the text anew.
+    def rewritten(characters: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, at: Column) -> Column:
+            resume = F.zeroifnull(F.get(reached, at - 1))
+            marker = F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(span["start"] >= resume, F.concat(between(resume, span["start"]), marker))
+
+        rest = between(F.element_at(reached, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(listed, up_to), ""), rest)
+
+    def from_characters(characters: Column) -> Column:
+        return _let(_running(listed["end"], F.greatest), lambda ends: rewritten(characters, ends))
+
+    redacted = _let(F.split(text_or_empty(text), ""), from_characters)
+    return found.withColumn(text, F.when(F.size(listed) > 0, redacted).otherwise(named(text)))
+
+
 def _only_if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS_TYPE))
 
@@ -189,12 +252,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array, by doubling: n log n steps where appending would take n²."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Prefix sums or maxima, by doubling: n log n steps where appending would take n²."""
 
     def add_earlier(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
+        return F.transform(
+            totals, lambda own, at: combine(own, F.zeroifnull(F.get(totals, at - reach)))
+        )
 
     def over_levels(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
@@ -234,7 +299,7 @@ def _spans(text: Column, recogniser: Recogniser, rank: int) -> Column:
             )
 
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(_running_totals(steps), span)
+        return F.transform(_running(steps, operator.add), span)
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, recogniser.pattern)

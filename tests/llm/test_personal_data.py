@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries
-from fitloom.llm.personal_data import BASE_RECOGNISERS, with_personal_data
+from fitloom.llm.personal_data import BASE_RECOGNISERS, redact, with_personal_data
 from tests.llm.made_up_texts import assert_extra_columns_survive, documents
 from tests.support import assert_rows, physical_plan, sample_dir, table_rows
 
@@ -75,6 +75,10 @@ def test_checksums_confirm_and_context_adjusts(spark):
         f"version{far} 10.1.2.3 hostile": [("ip", 0.75)],
         "GB82 WEST 1234 5698 7654 32": [("iban", 0.85)],
         "GB83 WEST 1234 5698 7654 32": [],
+        "BE68 5390 0754 7034 EUR 100": [("iban", 0.85)],
+        "IBAN ES9121000418450200051332 BIC": [("iban", 1.0)],
+        "BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32": [("iban", 0.85)] * 2,
+        "BE68 5390 0754 7034X": [],
         "123-45-6789": [],
         "SSN: 123-45-6789": [("ssn", 0.75)],
         "SSN: 666-45-6789": [],
@@ -87,8 +91,26 @@ def test_checksums_confirm_and_context_adjusts(spark):
         assert [(span.kind, pytest.approx(span.score)) for span in spans] == expected[text], text
 
 
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    expected = {
+        None: None,
+        "": "",
+        "version 999.1.2.3": "version 999.1.2.3",
+        "a@b.cd": "<EMAIL>",
+        "🙂 a@b.cd,\n10.0.0.1+1 202 555 0100 é": "🙂 <EMAIL>,\n<IP><PHONE> é",
+        "(1.2.3.4@5.6.7.8.example)": "(<EMAIL>)",
+        "+1 202 555 0100@b.cd!": "<PHONE>!",
+        "é a@b.cd" * 5000: "é <EMAIL>" * 5000,
+    }
+    rows = [*enumerate(expected), (3, "a@b.cd"), (None, "a@b.cd")]
+    redacted = redact(with_personal_data(documents(spark, rows))).collect()
+    assert_rows([row[:2] for row in redacted], [(doc_id, expected[text]) for doc_id, text in rows])
+    assert_extra_columns_survive(redacted)
+
+
 def test_no_rows_give_no_rows(spark):
     assert_rows(with_personal_data(documents(spark, [])), [])
+    assert_rows(redact(with_personal_data(documents(spark, []))), [])
 
 
 def test_the_query_digests_the_base_spans_without_python_or_a_shuffle(spark):
