@@ -8,13 +8,23 @@ are aligned in columns.
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.llm.batches import per_text, strings_of
-from fitloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse_page, tags
+from fitloom.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    MAX_DEPTH,
+    ROW_GROUPS,
+    Element,
+    parse_page,
+    tags,
+)
 
 # A wider cell is shown in full, but does not make the other rows any wider.
 MAX_COLUMN_WIDTH = 60
@@ -31,9 +41,13 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _SET_OFF = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _ON_OWN_LINES = BLOCKS | CELLS | tags("caption legend optgroup option textarea tr")
 _MAX_COLSPAN = 1000
+# A table's head and foot are shown first and last, wherever they are written.
+_ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 
 _IRREGULAR_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?"
+)
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -41,16 +55,18 @@ _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 def render_page(page: str) -> str:
     """The visible text of an HTML page."""
     body, sheets = parse_page(page)
-    return "\n".join(_Renderer(sheets).lines(body.children, _Inherited()))
+    renderer = _Renderer(sheets)
+    return "\n".join(renderer.lines(body.children, renderer.of_body()))
 
 
 def with_page_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """Add the visible text of each page.
 
     Hidden are scripts, styles, the head, comments, closed dialogs and details, and whatever the
-    ``hidden`` attribute, a ``style`` attribute or a style sheet rule with a plain tag, class or id
-    selector hides. Broken or cut-off markup never fails, and a null or empty page gives the empty
-    text. Every row is rendered alone, so repeated rows stay repeated and no rows give no rows.
+    ``hidden`` attribute, a ``style`` attribute or a style sheet rule hides; rules may select by
+    tag, class, id and ancestors. Broken or cut-off markup never fails, and a null or empty page
+    gives the empty text. Every row is rendered alone, so repeated rows stay repeated and no rows
+    give no rows.
     """
     return pages.withColumn(output, per_text(pages, html, _render_batch, "string"))
 
@@ -59,10 +75,30 @@ def _render_batch(pages: pa.Array) -> pa.Array:
     return pa.array(map(render_page, strings_of(pages)), pa.string())
 
 
+class _Markers:
+    """The markers of a list's items: dashes, or numbers or letters that count on."""
+
+    def __init__(self, element: Element) -> None:
+        self._kind = element.attributes.get("type", "1") if element.tag == "ol" else "-"
+        self._step = -1 if "reversed" in element.attributes else 1
+        n_items = sum(getattr(node, "tag", "") == "li" for node in element.children)
+        self._next = _integer(element, "start", 1 if self._step > 0 else n_items)
+
+    def of(self, item: Element) -> str:
+        number, letters = _integer(item, "value", self._next), ""
+        self._next = number + self._step
+        while self._kind in ("a", "A") and number > 0:
+            number, letter = divmod(number - 1, 26)
+            letters = chr(ord(self._kind) + letter) + letters
+        return "- " if self._kind == "-" else f"{letters or number}. "
+
+
 class _Inherited(NamedTuple):
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
+    # The beginnings of selectors that the ancestors have matched, each with a space after it.
+    scopes: tuple[str, ...] = ("",)
 
 
 class _Cell(NamedTuple):
@@ -112,12 +148,24 @@ class _Flow:
 
 class _Renderer:
     def __init__(self, sheets: list[str]) -> None:
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in sheets:
-            for selectors, declarations in _top_level_rules(sheet):
-                if style := dict(_DECLARATION.findall(declarations.lower())):
-                    for selector in selectors.split(","):
-                        self._rules.setdefault(selector.strip(), {}).update(style)
+        self._rules: dict[str, dict[tuple[bool, str], tuple[tuple, str]]] = {}
+        self._scopes: set[str] = set()
+        rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
+        for place, (selectors, declarations) in enumerate(rules):
+            declared = _declared(declarations)
+            for selector in selectors.split(",") if declared else ():
+                steps = selector.split()
+                if not 0 < len(steps) <= MAX_DEPTH:
+                    continue
+                n_tags = sum(step[0].isalpha() for step in steps)
+                rank = (selector.count("#"), selector.count("."), n_tags, place)
+                ranked = {key: (rank, value) for key, value in declared.items()}
+                self._rules.setdefault(" ".join(steps), {}).update(ranked)
+                self._scopes.update(accumulate(f"{step} " for step in steps[:-1]))
+
+    def of_body(self) -> _Inherited:
+        """What the body hands down."""
+        return _Inherited(scopes=("", *self._scopes & {"html ", "body ", "html body "}))
 
     def lines(self, nodes: Iterable[Element | str], inherited: _Inherited) -> list[str]:
         """The nodes rendered into a box of their own."""
@@ -141,18 +189,30 @@ class _Renderer:
         if tag in _NOT_RENDERED or "hidden" in attributes or is_closed:
             return "none", inherited
         style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            for name in ["", *names, f"#{attributes.get('id', '')}"]:
-                style |= self._rules.get(name, {}) | self._rules.get(tag + name, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        if self._rules or "style" in attributes:
+            selectors = [scope + own for own in _selectors(element) for scope in inherited.scopes]
+            style |= self._cascade(selectors, attributes.get("style", ""))
+            if entered := self._scopes.intersection(f"{selector} " for selector in selectors):
+                inherited = inherited._replace(scopes=tuple(entered.union(inherited.scopes)))
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             inherited = inherited._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
             inherited = inherited._replace(preformatted=style["white-space"].startswith("pre"))
         return style.get("display", "block" if tag in _ON_OWN_LINES else "inline"), inherited
 
+    def _cascade(self, selectors: list[str], inline: str) -> dict[str, str]:
+        """Important declarations win, then inline ones, then the most specific, then the last."""
+        claims = [
+            (is_important, False, rank, name, value)
+            for selector in selectors
+            for (is_important, name), (rank, value) in self._rules.get(selector, {}).items()
+        ]
+        claims += [
+            (is_important, True, (), name, value)
+            for (is_important, name), value in _declared(inline).items()
+        ]
+        return {name: value for *_, name, value in sorted(claims)}
+
     def _add_element(self, element: Element, flow: _Flow, inherited: _Inherited) -> None:
         display, inherited = self._style(element, inherited)
         if display == "none":
@@ -162,7 +222,7 @@ class _Renderer:
         is_inline = display.startswith("inline") or display == "contents"
         breaks = 0 if is_inline else 2 if tag in _SET_OFF and not is_sublist else 1
         if tag in _LISTS:
-            inherited = inherited._replace(markers=_list_markers(element))
+            inherited = inherited._replace(markers=_Markers(element))
 
         flow.require_breaks(breaks)
         if tag == "br":
@@ -170,7 +230,7 @@ class _Renderer:
         elif tag == "table":
             flow.add_lines(self._table(element, inherited._replace(markers=None)))
         elif tag == "li" and not is_inline:
-            marker = next(inherited.markers) if inherited.markers else "- "
+            marker = inherited.markers.of(element) if inherited.markers else "- "
             flow.add_lines(_indented(self.lines(children, inherited), marker))
         elif tag in ("blockquote", "dd") and not is_inline:
             flow.add_lines(_indented(self.lines(children, inherited), "  "))
@@ -197,7 +257,7 @@ class _Renderer:
         self, parent: Element, wanted: frozenset[str], outside: _Flow, inherited: _Inherited
     ) -> Iterator[tuple[Element, _Inherited]]:
         """The displayed rows of a table or cells of a row; other content goes ``outside``."""
-        for node in parent.children:
+        for node in sorted(parent.children, key=_row_group_order):
             if isinstance(node, str) or not (node.tag in wanted or node.tag in ROW_GROUPS):
                 self._add([node], outside, inherited)
                 continue
@@ -219,6 +279,23 @@ def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)
 
 
+def _declared(declarations: str) -> dict[tuple[bool, str], str]:
+    """The values of the properties that matter here, by whether they are important and by name."""
+    found = _DECLARATION.findall(declarations.lower())
+    return {(bool(important), name): value for name, value, important in found}
+
+
+def _selectors(element: Element) -> list[str]:
+    """The ways to select an element by its tag, by a class or its id, or by both."""
+    names = [f".{name}" for name in element.attributes.get("class", "").split()]
+    names += [f"#{name}" for name in element.attributes.get("id", "").split()[:1]]
+    return [element.tag, *names, *(element.tag + name for name in names)]
+
+
+def _row_group_order(node: Element | str) -> int:
+    return _ROW_GROUP_ORDER.get(getattr(node, "tag", ""), 0)
+
+
 def _shown_children(element: Element) -> list[Element | str]:
     children = element.children
     if element.tag == "details" and "open" not in element.attributes:
@@ -233,15 +310,6 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _list_markers(element: Element) -> Iterator[str]:
-    step = -1 if "reversed" in element.attributes else 1
-    n_items = sum(getattr(node, "tag", "") == "li" for node in element.children)
-    number = _integer(element, "start", 1 if step > 0 else n_items)
-    while True:
-        yield f"{number}. " if element.tag == "ol" else "- "
-        number += step
-
-
 def _indented(lines: list[str], marker: str) -> list[str]:
     indent = " " * len(marker)
     return [line and (indent if place else marker) + line for place, line in enumerate(lines)]

@@ -30,6 +30,21 @@ CASES = {
         "<b class='w x'>a</b><b id=y>b</b><i>c</i>",
         "c",
     ),
+    "empty selector": ("<style>.x,{display:none}#{display:none}</style><p>a", "a"),
+    "ancestors": (
+        "<style>body .menu  ul{display:none}</style>"
+        "<div class=menu>a<div><ul><li>b</ul></div></div><ul><li>c</ul>",
+        "a\n\n- c",
+    ),
+    "specificity and order": (
+        "<style>#k{display:inline}.y{display:inline}.x{display:none}b{display:inline}</style>"
+        "<b class='x y'>a</b><b class=x id=k>b</b><b class=x style='display:inline'>c</b>",
+        "bc",
+    ),
+    "important": (
+        "<style>.x{display:none !important}</style><b class=x style='display:block'>a</b>b",
+        "b",
+    ),
     "closed parts": ("<details><summary>a</summary>b</details><dialog>c</dialog>", "a"),
     "preformatted": ("a<pre>\n  b  c\n\n   d</pre>e", "a\n\n  b  c\n\n   d\n\ne"),
     "misnested": ("<b><p>a</b> b</p>c", "a b\n\nc"),
@@ -38,6 +53,9 @@ CASES = {
         "9. a\n   - b\n   - c\n     d\n10. e",
     ),
     "reversed list": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "item values": ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
+    "lettered list": ("<ol type=A start=26><li>a<li>b<li value=0>c</ol>", "Z. a\nAA. b\n0. c"),
+    "foot before body": ("<table><tfoot><td>c<tbody><td>b<thead><td>a</table>", "a\nb\nc"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "table": (
         "<table><caption>T</caption><th>name<th>n<tr><td>a<td>100<tr hidden><td>x</table>b",
