@@ -10,18 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    GBTRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
 from fitloom.functions.scores import decide, sigmoid
 from fitloom.models.base import FittedModel, Learner, class_sizes
-from fitloom.models.trees import laid_out, sum_of_trees, with_highest_class, with_raw_scores
+from fitloom.models.trees import TreeSum, laid_out, with_highest_class, with_raw_scores
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.sampling import SEED, sample_at_most
 from fitloom.runtime.threads import side_by_side
@@ -29,6 +25,8 @@ from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
 _ROUNDS_PER_CHECKPOINT = 10
 _SMALLEST_CURVATURE = 1e-6
+# MLlib reads all rows three times before it grows a tree, which a few tasks do sooner than one.
+_MIN_TASKS = 4
 
 
 def _feature_vector(features: Sequence[str]) -> Column:
@@ -66,18 +64,24 @@ class BoostedClassifier(Learner):
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
         state, n_val, curvature = self._start(rows)
-        grown: list[DecisionTreeRegressionModel] = []
+        learner = RandomForestRegressor(
+            maxDepth=self.depth,
+            bootstrap=False,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(max(math.ceil(self.column_share * len(self.features)), 1)),
+            weightCol="weight",
+        )
+        trees = TreeSum(rows.sparkSession, learner, self.rate)
         curve: list[float | None] = []
         best = 0
         while curvature and (left := min(self.max_rounds, best + self.patience) - len(curve)):
             rounds = range(len(curve), len(curve) + min(left, _ROUNDS_PER_CHECKPOINT))
-            trees, state, curvature = self._boost(state, rounds, curvature)
-            grown += trees
+            state, curvature = self._boost(trees, state, rounds, curvature)
             for auc in self._validate(state, len(rounds), n_val):
                 curve.append(auc)
                 if auc is not None and (not best or auc > curve[best - 1]):
                     best = len(curve)
-        kept = sum_of_trees(rows.sparkSession, grown[: best or None], self.rate) if grown else None
+        kept = trees.model(best or len(trees)) if trees else None
         return BoostedClassifierModel(self.features, kept, curve if best else [], n_val)
 
     def _start(self, rows: DataFrame) -> tuple[DataFrame, int, float]:
@@ -97,7 +101,7 @@ class BoostedClassifier(Learner):
         positives, negatives = seen["positives"], seen["negatives"]
         if not positives or not negatives:
             return examples, seen["n_val"], 0.0
-        placed = laid_out(examples, "id", positives + negatives)
+        placed = laid_out(examples, "id", positives + negatives, _MIN_TASKS)
         weight = F.when(label == 1, negatives / positives).otherwise(1.0)
         weighted = placed.withColumns({"weight": weight, "margin": F.lit(0.0)})
         state, curvature = self._store(weighted)
@@ -110,45 +114,37 @@ class BoostedClassifier(Learner):
         return state, seen["curvature"]
 
     def _boost(
-        self, state: DataFrame, rounds: range, curvature: float
-    ) -> tuple[list[DecisionTreeRegressionModel], DataFrame, float]:
-        """Run some rounds: their trees, then the new state and its curvature."""
-        learner = RandomForestRegressor(
-            numTrees=1,
-            maxDepth=self.depth,
-            bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(math.ceil(self.column_share * len(self.features))),
-            weightCol="weight",
-            # A leaf needs a curvature of about 1, which keeps its step from exploding.
-            minWeightFractionPerNode=min(1 / curvature, 0.25),
-        )
+        self, trees: TreeSum, state: DataFrame, rounds: range, curvature: float
+    ) -> tuple[DataFrame, float]:
+        """Grow the trees of some rounds, and return the new state and its curvature."""
+        # A leaf needs a curvature of about 1, which keeps its step from exploding.
+        min_leaf_share = min(1 / curvature, 0.25)
         # Least squares on gradient over curvature, weighted by curvature, is a Newton step.
         newton = [
+            F.col("features"),
             ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
             (F.col("weight") * _curvature()).alias("weight"),
         ]
-        training, trees = state.persist().where(~F.col("is_val")), []
+        training = state.persist().where(~F.col("is_val"))
         margin = F.col("margin") + F.col("prediction")
         try:
             for number in rounds:
-                current = training
-                if trees:
-                    recent = sum_of_trees(state.sparkSession, trees, self.rate)
-                    current = recent.transform(training).withColumn("margin", margin)
+                current = trees.with_prediction(training, rounds.start, number)
+                examples = current.withColumn("margin", margin).select(newton)
                 # MLlib seeds a partition's sample with the sum of this and its number.
-                learner.setSeed(self.seed + number * 1_000_003)
-                trees += learner.fit(current.select("features", *newton)).trees
-            return trees, *self._store(self._advanced(state, trees))
+                trees.grow(examples, self.seed + number * 1_000_003, min_leaf_share)
+            return self._store(self._advanced(trees, state, rounds))
         finally:
             state.unpersist()
 
-    def _advanced(self, state: DataFrame, trees: list[DecisionTreeRegressionModel]) -> DataFrame:
-        """Add the trees to every margin. Validation rows also keep it after each, as ``staged``."""
+    @staticmethod
+    def _advanced(trees: TreeSum, state: DataFrame, rounds: range) -> DataFrame:
+        """Add some rounds to each margin. Validation rows also keep it after each: ``staged``."""
         margin, staged = F.col("margin"), []
-        for place, tree in enumerate(trees):
-            state = tree.transform(state).withColumnRenamed("prediction", f"step_{place}")
-            margin += self.rate * F.col(f"step_{place}")
+        for place, number in enumerate(rounds):
+            state = trees.with_prediction(state, number, number + 1)
+            state = state.withColumnRenamed("prediction", f"step_{place}")
+            margin += F.col(f"step_{place}")
             staged.append(margin)
         moved = margin.alias("margin"), F.when(F.col("is_val"), F.array(*staged)).alias("staged")
         return state.select("features", "label", "is_val", "weight", *moved)
