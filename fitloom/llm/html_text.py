@@ -55,8 +55,7 @@ _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 def render_page(page: str) -> str:
     """The visible text of an HTML page."""
     body, sheets = parse_page(page)
-    renderer = _Renderer(sheets)
-    return "\n".join(renderer.lines(body.children, renderer.of_body()))
+    return "\n".join(_Renderer(sheets).lines(body.children, _Inherited()))
 
 
 def with_page_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -98,7 +97,7 @@ class _Inherited(NamedTuple):
     preformatted: bool = False
     markers: _Markers | None = None
     # The beginnings of selectors that the ancestors have matched, each with a space after it.
-    scopes: tuple[str, ...] = ("",)
+    scopes: frozenset[str] = frozenset(["", "html ", "body ", "html body "])
 
 
 class _Cell(NamedTuple):
@@ -149,7 +148,8 @@ class _Flow:
 class _Renderer:
     def __init__(self, sheets: list[str]) -> None:
         self._rules: dict[str, dict[tuple[bool, str], tuple[tuple, str]]] = {}
-        self._scopes: set[str] = set()
+        # Per step of a selector, such as "li.open": the beginnings that it may follow.
+        self._follows: dict[str, set[str]] = {}
         rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
         for place, (selectors, declarations) in enumerate(rules):
             declared = _declared(declarations)
@@ -161,11 +161,9 @@ class _Renderer:
                 rank = (selector.count("#"), selector.count("."), n_tags, place)
                 ranked = {key: (rank, value) for key, value in declared.items()}
                 self._rules.setdefault(" ".join(steps), {}).update(ranked)
-                self._scopes.update(accumulate(f"{step} " for step in steps[:-1]))
-
-    def of_body(self) -> _Inherited:
-        """What the body hands down."""
-        return _Inherited(scopes=("", *self._scopes & {"html ", "body ", "html body "}))
+                for step, scope in zip(steps, accumulate((f"{s} " for s in steps), initial="")):
+                    self._follows.setdefault(step, set()).add(scope)
+        self._scopes = set().union(*self._follows.values())
 
     def lines(self, nodes: Iterable[Element | str], inherited: _Inherited) -> list[str]:
         """The nodes rendered into a box of their own."""
@@ -190,10 +188,14 @@ class _Renderer:
             return "none", inherited
         style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
         if self._rules or "style" in attributes:
-            selectors = [scope + own for own in _selectors(element) for scope in inherited.scopes]
+            selectors = [
+                scope + step
+                for step in self._follows.keys() & _selectors(element)
+                for scope in self._follows[step] & inherited.scopes
+            ]
             style |= self._cascade(selectors, attributes.get("style", ""))
             if entered := self._scopes.intersection(f"{selector} " for selector in selectors):
-                inherited = inherited._replace(scopes=tuple(entered.union(inherited.scopes)))
+                inherited = inherited._replace(scopes=inherited.scopes | entered)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             inherited = inherited._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
@@ -285,11 +287,11 @@ def _declared(declarations: str) -> dict[tuple[bool, str], str]:
     return {(bool(important), name): value for name, value, important in found}
 
 
-def _selectors(element: Element) -> list[str]:
+def _selectors(element: Element) -> set[str]:
     """The ways to select an element by its tag, by a class or its id, or by both."""
     names = [f".{name}" for name in element.attributes.get("class", "").split()]
     names += [f"#{name}" for name in element.attributes.get("id", "").split()[:1]]
-    return [element.tag, *names, *(element.tag + name for name in names)]
+    return {element.tag, *names, *(element.tag + name for name in names)}
 
 
 def _row_group_order(node: Element | str) -> int:

@@ -98,6 +98,13 @@ def test_hostile_pages_stay_bounded(unit):
     assert text.startswith("start") and len(text) <= len(page)
 
 
+def test_very_many_rules_about_ancestors():
+    names = [f"c{number}" for number in range(5000)]
+    sheet = "".join(f".{name} b{{display:none}}" for name in names)
+    page = f"<style>{sheet}</style>" + f"<div class='{' '.join(names)}'>" * 2
+    assert render_page(page + "<i>x</i>" * 5000 + "<b>y</b>") == "x" * 5000
+
+
 def test_one_huge_cell_does_not_widen_the_other_rows():
     text = render_page(f"<table><td>{'x' * 100_000}<td>a" + "<tr><td>b<td>c" * 1000)
     assert text.count("x") == 100_000 and len(text) < 200_000
