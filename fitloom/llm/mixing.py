@@ -43,8 +43,9 @@ class Mix:
             raise ValueError(f"The sizes of a mix must be positive: {self}")
 
     def shard(self) -> Column:
-        """The shard of a document, from its ``doc_id`` and its source's ``n_shards``."""
-        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit("shard"), "doc_id"), F.col("n_shards"))
+        """One of its source's ``n_shards`` for a document. Sizes part rows that share an id."""
+        hashed = F.xxhash64(F.lit(self.seed), F.lit("shard"), "doc_id", "size")
+        return F.pmod(hashed, F.col("n_shards"))
 
 
 def word_count(text: str) -> Column:

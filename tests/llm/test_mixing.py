@@ -113,6 +113,11 @@ def test_a_rerun_agrees_whatever_the_layout(corpus, weights, plan, as_if_large):
     assert_rows(plan_mix(corpus.repartition(7), weights, MIX), plan)
 
 
+def test_rows_without_an_id_do_not_gather_in_one_shard(spark):
+    rows = spark.range(4000).selectExpr("bigint(null) AS doc_id", "id AS size", "8 AS n_shards")
+    assert max(row["count"] for row in rows.groupBy(MIX.shard()).count().collect()) < 700
+
+
 def test_no_rows_give_no_rows(corpus, weights):
     assert_rows(mixed_texts(plan_mix(corpus.limit(0), weights, MIX)), [])
 
