@@ -1,14 +1,18 @@
 """Removing repeated and nearly repeated lines by a deletion-neighbourhood join.
 
-Only Spark SQL functions are used. A *variant* of a line has ``max_edits`` holes, each of which
-deletes one character or none. Two lines are within the edit bound exactly if they have a variant
-in common. The holes' places are part of a variant, so all lines that share one are close to each
-other, and it is enough to compare each with the earliest of them: no pairs are listed.
+Only Spark SQL functions are used. Lines are compared in two *units*, characters and words. A
+*variant* of a line has one hole per allowed edit, each of which deletes one unit or none. Two lines
+are within the edit bound exactly if they have a variant in common. The holes' places are part of a
+variant, so all lines that share one are close to each other, and it is enough to compare each with
+the earliest of them: no pairs are listed.
 
 A line has many variants, so two steps that lose nothing come first. Equal lines are reduced to the
 earliest, and a line is set aside if no other line shares a long segment with it.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +20,42 @@ from fitloom.functions.columns import named
 from fitloom.llm.rows import ROW, first_per_key, packed, unpacked
 from fitloom.runtime.workspace import Store, store_table, temporary_tables
 
+# In a shorter line, one other word makes another statement rather than a copy.
+MIN_WORDS = 8
+
 # The 64-bit words of the broadcast bitmap that spares most lines a shuffle.
 _BITMAP_WORDS = 1 << 20
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, text: str = "text", doc_id: str = "doc_id"
+    documents: DataFrame,
+    max_edits: int = 1,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    max_word_edits: int | None = None,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Remove each line that is within ``max_edits`` of an earlier line of the corpus.
+    """Remove each line that is within a few characters or words of an earlier line of the corpus.
 
-    An edit inserts, deletes or replaces one character. Lines end at line feeds and are ordered by
-    document id, then by their place in the document. The earlier line counts even if it is removed
-    itself. Blank lines are layout and always stay.
+    An edit inserts, deletes or replaces one unit. Lines are close if they are within ``max_edits``
+    characters, or if both have ``min_words`` words or more and are within ``max_word_edits`` words,
+    whatever white space parts them. By default the two bounds are equal; a word bound of 0 leaves
+    words uncompared.
+
+    Lines end at line feeds and are ordered by document id, then by their place in the document.
+    The earlier line counts even if it is removed itself. Blank lines are layout and always stay.
 
     Each document comes back with its text cut down, and with the counts ``lines_kept`` and
     ``lines_removed`` of its non-blank lines. A null text stays null. Rows that repeat both id and
     text become one row. Different texts under one id are ordered by their hashes, and rows without
-    an id come last. No rows give no rows. A line of n characters has about
-    ``(2n) ** max_edits`` variants, so bounds above 1 suit short lines only.
+    an id come last. No rows give no rows. With a bound of k, a line of n units that shares a
+    segment with another has about ``(2n) ** k`` variants.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    max_word_edits = max_edits if max_word_edits is None else max_word_edits
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    units = [_Characters(max_edits), _Words(max_word_edits, min_words)]
+    units = [unit for unit in units if unit.max_edits]
     document = F.struct(
         named(doc_id).isNull().alias("is_last"),
         named(doc_id).alias("id"),
@@ -49,11 +68,12 @@ def drop_repeated_lines(
     lines = lines.where(~_is_blank(F.col("line")))
 
     with temporary_tables(documents.sparkSession, "line-dedup") as store:
-        distinct = store(_distinct_lines(lines, max_edits))
-        if max_edits:
-            suspects = store(_suspects(distinct, lines, store))
-            repeats = store(_near_repeats(suspects, max_edits)).where(F.col("distance") >= 0)
-            distinct = distinct.join(repeats, "line_id", "anti")
+        distinct = store(_distinct_lines(lines, units))
+        if units:
+            suspects = store(_suspects(distinct, lines, units, store))
+            for unit in units:
+                repeats = store(_near_repeats(suspects, unit)).where("is_close")
+                distinct = distinct.join(repeats, "line_id", "anti")
         kept = distinct.groupBy("document").agg(F.collect_list("line_no").alias("kept"))
         kept = store_table(kept, "kept-lines")
 
@@ -61,46 +81,136 @@ def drop_repeated_lines(
     return _rebuilt(rows, text)
 
 
+@dataclass(frozen=True)
+class _Characters:
+    """Lines as strings."""
+
+    max_edits: int
+    name = "characters"
+    fewest = 0
+
+    def of(self, line: Column) -> Column:
+        return line
+
+    def length(self, line: Column) -> Column:
+        return F.length(line)
+
+    def part(self, line: Column, start: Column, length: Column) -> Column:
+        return F.substring(line, start + 1, length)
+
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        """Whether each ``line`` is within the bound of its ``earliest``."""
+        cores = _trimmed_and_reversed(_trimmed_and_reversed(pairs))
+        distance = F.levenshtein("line", "earliest", self.max_edits)
+        return cores.select("line_id", (distance >= 0).alias("is_close"))
+
+
+@dataclass(frozen=True)
+class _Words:
+    """Lines of at least ``fewest`` words, as arrays of them."""
+
+    max_edits: int
+    fewest: int
+    name = "words"
+
+    def of(self, line: Column) -> Column:
+        # Splitting at one fixed character is much quicker than splitting by a pattern.
+        for space in "\t\r\f\v":
+            line = F.replace(line, F.lit(space), F.lit(" "))
+        return F.array_remove(F.split(line, " "), "")
+
+    def length(self, line: Column) -> Column:
+        return F.array_size(line)
+
+    def part(self, line: Column, start: Column, length: Column) -> Column:
+        return F.slice(line, F.greatest(start, F.lit(0)) + 1, F.greatest(length, F.lit(0)))
+
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        """Whether each ``line`` is within the bound of its ``earliest``.
+
+        For each number of edits, ``reached`` holds how many words of the line can be aligned on
+        each diagonal (Ukkonen, 1985).
+        """
+        bound, length = self.max_edits, F.array_size("line")
+
+        def slide(start: Column, shift: Column) -> Column:
+            def differs(at: Column) -> Column:
+                is_equal = F.get("line", at) == F.get("earliest", at + shift)
+                return ~F.coalesce(is_equal, F.lit(False))
+
+            return F.array_min(F.filter(F.sequence(start, length), differs))
+
+        def after_edit(shift: Column, at: Column) -> Column:
+            lower, same, higher = (F.get("reached", at + step) for step in (-1, 0, 1))
+            return slide(F.greatest(lower, same + 1, higher + 1), shift)
+
+        shifts = F.sequence(F.lit(-bound), F.lit(bound))
+        unedited = F.transform(shifts, lambda shift: slide(F.when(shift == 0, 0), shift))
+        pairs = pairs.withColumn("reached", unedited)
+        for _ in range(bound):
+            pairs = pairs.withColumn("reached", F.transform(shifts, after_edit))
+        at_end = F.get("reached", F.array_size("earliest") - length + bound)
+        return pairs.select("line_id", at_end.eqNullSafe(length).alias("is_close"))
+
+
+_Unit = _Characters | _Words
+
+
 def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v")) == ""
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The first place of every different line, with an id that rises in corpus order."""
-    measured = lines.withColumn("length", F.length("line"))
-    place = F.struct("document", "line_no", _segment_keys(max_edits).alias("segments"))
-    digests = measured.select(F.unhex(F.sha2("line", 224)).alias("digest"), place.alias("place"))
+def _distinct_lines(lines: DataFrame, units: list[_Unit]) -> DataFrame:
+    """The first place of every different line, with an id that rises in corpus order.
+
+    Each unit has a column with the line's segment keys.
+    """
+    for unit in units:
+        lines = (
+            lines.withColumn("units", unit.of(F.col("line")))
+            .withColumn("length", unit.length(F.col("units")))
+            .withColumn(unit.name, F.when(F.col("length") >= unit.fewest, _segment_keys(unit)))
+        )
+    place = F.struct("document", "line_no", *[unit.name for unit in units])
+    digests = lines.select(F.unhex(F.sha2("line", 224)).alias("digest"), place.alias("place"))
     firsts = digests.groupBy("digest").agg(F.min("place").alias("place")).select("place.*")
     ordered = firsts.orderBy("document.is_last", "document.id", "document.hash", "line_no")
     return ordered.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _segment_keys(max_edits: int) -> Column:
+def _segment_keys(unit: _Unit) -> Column:
     """Keys of which two lines within the edit bound share at least one.
 
     If the shorter line is cut into ``max_edits + 1`` segments, one of them is untouched, and lies
     in the longer line at most as far from its place as the edits before and after it allow (Li et
     al., "Pass-Join", 2011). A line emits the keys for each length that its partner may have.
     """
-    n_segments, keys = max_edits + 1, []
+    n_segments, keys = unit.max_edits + 1, []
     for surplus in range(n_segments):
         shorter = F.col("length").cast("long") - surplus
         for segment in range(n_segments):
             start = F.floor(shorter * segment / n_segments).cast("int")
             end = F.floor(shorter * (segment + 1) / n_segments).cast("int")
-            later = max_edits - segment
+            later = unit.max_edits - segment
             for shift in range(max(-segment, surplus - later), min(segment, surplus + later) + 1):
-                content = F.substring("line", start + shift + 1, end - start)
+                content = unit.part(F.col("units"), start + shift, end - start)
                 keys.append(F.xxhash64(shorter, F.lit(segment), content))
     return F.array_distinct(F.array(*keys))
 
 
-def _suspects(distinct: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
-    """The id and content of the lines that share a segment with another line."""
-    keys = distinct.select("line_id", F.explode("segments").alias("key"))
-    shared = store(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    places = distinct.drop("segments").join(keys.join(shared, "key", "semi"), "line_id", "semi")
-    return _lines_at(store(places), lines).select("line_id", "line").distinct()
+def _suspects(distinct: DataFrame, lines: DataFrame, units: list[_Unit], store: Store) -> DataFrame:
+    """The id and content of the lines that share a segment with another, and in which ``units``."""
+
+    def sharing(unit: _Unit) -> DataFrame:
+        keys = distinct.select("line_id", F.explode(unit.name).alias("key"))
+        shared = store(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
+        ids = store(keys.join(shared, "key", "semi").select("line_id"))
+        return ids.withColumn("unit", F.lit(unit.name))
+
+    found = reduce(DataFrame.union, map(sharing, units)).groupBy("line_id")
+    found = found.agg(F.collect_set("unit").alias("units"))
+    places = distinct.select("line_id", "document", "line_no").join(found, "line_id")
+    return _lines_at(store(places), lines).select("line_id", "line", "units").distinct()
 
 
 def _lines_at(places: DataFrame, lines: DataFrame) -> DataFrame:
@@ -113,53 +223,57 @@ def _lines_at(places: DataFrame, lines: DataFrame) -> DataFrame:
     return probed.where(F.bit_get("bits", bit) == 1).join(places, ["document", "line_no"])
 
 
-def _block_numbers(line: Column) -> Column:
-    return F.sequence(F.lit(0), F.sqrt(F.length(line)).cast("int"))
+def _block_numbers(length: Column) -> Column:
+    return F.sequence(F.lit(0), F.sqrt(length).cast("int"))
 
 
-def _blocks(line: Column) -> Column:
+def _blocks(line: Column, unit: _Unit) -> Column:
     """A line cut at the square numbers: each block with the hash of everything before it."""
     return F.transform(
-        _block_numbers(line),
+        _block_numbers(unit.length(line)),
         lambda block: F.struct(
-            F.xxhash64(F.left(line, block * block)).alias("before"),
-            F.substring(line, block * block + 1, 2 * block + 1).alias("content"),
+            F.xxhash64(unit.part(line, F.lit(0), block * block)).alias("before"),
+            unit.part(line, block * block, 2 * block + 1).alias("content"),
         ),
     )
 
 
-def _prefix_hash(blocks: Column, length: Column) -> Column:
-    """A hash of a line's first characters, in time that grows with the root of their number."""
+def _prefix_hash(blocks: Column, length: Column, unit: _Unit) -> Column:
+    """A hash of a line's first units, in time that grows with the root of their number."""
     block = F.sqrt(length).cast("int")
-    rest = F.left(blocks[block]["content"], length - block * block)
+    rest = unit.part(blocks[block]["content"], F.lit(0), length - block * block)
     return F.xxhash64(blocks[block]["before"], rest)
 
 
-def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _variants(suspects: DataFrame, unit: _Unit) -> DataFrame:
     """One row per line and variant, with the variant as a hashed ``key``."""
     n_tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    line = F.col("line")
     variants = (
         suspects.repartition(n_tasks, "line_id")
-        .withColumns({"length": F.length("line"), "reversed": F.reverse("line")})
-        .withColumns({"heads": _blocks(F.col("line")), "tails": _blocks(F.col("reversed"))})
+        .withColumns({"length": unit.length(line), "reversed": F.reverse(line)})
+        .withColumns({"heads": _blocks(line, unit), "tails": _blocks(F.col("reversed"), unit)})
     )
     length, resume, parts = F.col("length"), F.lit(0), []
-    for hole in (f"hole_{number}" for number in range(max_edits)):
-        # Hole 2p lies before character p, and hole 2p + 1 takes that character's place.
+    for hole in (f"hole_{number}" for number in range(unit.max_edits)):
+        # Hole 2p lies before unit p, and hole 2p + 1 takes that unit's place.
         variants = variants.withColumn(hole, F.explode(F.sequence(2 * resume, 2 * length)))
         place = F.shiftright(hole, 1)
-        between = F.substring("line", resume + 1, place - resume)
-        parts.append(between if parts else _prefix_hash(F.col("heads"), place))
+        between = F.xxhash64(unit.part(line, resume, place - resume))
+        parts.append(between if parts else _prefix_hash(F.col("heads"), place, unit))
         resume = place + F.col(hole) % 2
-    key = F.xxhash64(*parts, _prefix_hash(F.col("tails"), length - resume))
+    key = F.xxhash64(*parts, _prefix_hash(F.col("tails"), length - resume, unit))
     return variants.select("line_id", key.alias("key"))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Lines that share a variant with an earlier one, and their distance: -1 if it is too large."""
+def _near_repeats(suspects: DataFrame, unit: _Unit) -> DataFrame:
+    """Lines that share a variant with an earlier one, and whether each really ``is_close``."""
+    # Spark would test the id for null on only one side of the join, and then shuffle each anew.
+    suspects = suspects.where(F.array_contains("units", unit.name) & F.isnotnull("line_id"))
+    suspects = suspects.select("line_id", unit.of(F.col("line")).alias("line"))
     # Nearly all keys are unique, so one shuffle serves both sides of the join. A key belongs to
     # at most as many lines as there are ways to fill its holes.
-    variants = _variants(suspects, max_edits).repartition("key")
+    variants = _variants(suspects, unit).repartition("key")
     shared = variants.groupBy("key").agg(
         F.min("line_id").alias("earliest_id"), F.max("line_id").alias("latest_id")
     )
@@ -167,15 +281,13 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     pairs = variants.join(shared.hint("shuffle_hash"), "key")
     pairs = pairs.where(F.col("earliest_id") < F.col("line_id")).select("line_id", "earliest_id")
     earliest = suspects.toDF("earliest_id", "earliest")
-    pairs = pairs.distinct().join(suspects, "line_id").join(earliest, "earliest_id")
-    cores = _trimmed_and_reversed(_trimmed_and_reversed(pairs))
-    return cores.select("line_id", F.levenshtein("line", "earliest", max_edits).alias("distance"))
+    return unit.compared(pairs.distinct().join(suspects, "line_id").join(earliest, "earliest_id"))
 
 
 def _trimmed_and_reversed(pairs: DataFrame) -> DataFrame:
     """Drop the blocks that both lines begin with, which keeps their distance and saves its cost."""
     line, earliest = F.col("line"), F.col("earliest")
-    edges = F.transform(_block_numbers(line), lambda block: block * block)
+    edges = F.transform(_block_numbers(F.length(line)), lambda block: block * block)
     common = F.array_max(F.filter(edges, lambda edge: F.left(line, edge) == F.left(earliest, edge)))
     return pairs.withColumn("common", common).select(
         "line_id",

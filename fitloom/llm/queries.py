@@ -145,7 +145,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line."""
+    """Each document without the lines within one character or one word of an earlier line."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

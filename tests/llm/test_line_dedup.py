@@ -48,6 +48,39 @@ def test_a_line_goes_if_any_earlier_one_is_close(spark, as_if_large, max_edits):
     assert_rows(result.select(RESULT), by_brute_force(rows, max_edits))
 
 
+def test_a_paragraph_goes_if_one_word_differs(spark):
+    words = prose(random.Random(2), 87).split()
+    copies = [[*words[:40], "another", *words[41:]], words[1:], [*words, "another"]]
+    staying = [" ".join(words), "the door is open", "the door is closed"]
+    staying += [" ".join(["first", *words[1:-1], "last"])]
+    texts = [*staying, *map(" ".join, copies), " \t".join(words)]
+    result = drop_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert_rows(result.select("doc_id", "text"), list(enumerate([*staying, "", "", "", ""])))
+
+
+@pytest.mark.parametrize("max_word_edits, min_words", [(1, 8), (2, 1)])
+def test_word_edits_agree_with_comparing_all_pairs(spark, as_if_large, max_word_edits, min_words):
+    # Each letter of a sketch stands for one word of a line.
+    rng, words = random.Random(min_words), {"a": "ba", "b": "kilo", "c": "ña🙂", "d": "baba"}
+    bases = ["".join(rng.choices("abcd", k=length)) for length in [*range(1, 12), 16, 17, 26]]
+    sketches = [edited(rng, rng.choice(bases), rng.randint(0, 4), "abcd") for _ in range(150)]
+    sketches = [sketch for sketch in sketches if sketch]
+
+    def is_close(sketch, other):
+        bound = max_word_edits if min(len(sketch), len(other)) >= min_words else 0
+        return abs(len(sketch) - len(other)) <= bound and edit_distance(sketch, other) <= bound
+
+    rows = [(at, " ".join(map(words.get, sketch))) for at, sketch in enumerate(sketches)]
+    result = drop_repeated_lines(
+        documents(spark, rows), 0, max_word_edits=max_word_edits, min_words=min_words
+    )
+    expected = [
+        (at, int(any(is_close(sketch, other) for other in sketches[:at])))
+        for at, sketch in enumerate(sketches)
+    ]
+    assert_rows(result.select("doc_id", "lines_removed"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 15_000)
     once, twice = long[:40_000] + long[40_001:], f"{long[:-9]}##{long[-7:]}"
