@@ -2,8 +2,9 @@
 
 A passage of m characters that occurs with at most e edits shares at least ``m + 1 - q * (e + 1)``
 of its q-grams with the text, and they lie on e + 1 neighbouring diagonals (the q-gram lemma).
-Shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach this
-bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+The q-grams shared with a whole item are gathered in overlapping bands of diagonals. A passage slides
+along each band, and is aligned wherever it reaches this bound (Rasmussen, Stoye and Myers, 2006).
+The filter loses no match.
 """
 
 import math
@@ -14,6 +15,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from fitloom.llm.batches import (
     offsets_of,
     per_text,
     ranges,
+    run_starts,
     strings_of,
     text_or_empty,
 )
@@ -48,9 +51,9 @@ class Matching:
     """What counts as a leak.
 
     Texts are compared without regard to case, and with every run of characters other than letters
-    and digits as one space. An item of more than ``passage_chars`` characters is cut into passages
-    of that length, which overlap by half or more. An item has leaked if a document holds one of its
-    passages with at most ``error_rate`` edits per character.
+    and digits as one space. Every stretch of ``passage_chars`` characters of an item is a passage,
+    wherever it begins, and a shorter item is one passage. An item has leaked if a document holds
+    one of its passages with at most ``error_rate`` edits per character.
 
     A short passage gets only as many edits as leave one of its q-grams intact, and an item of
     fewer than ``q`` characters is not looked for.
@@ -70,12 +73,11 @@ class Matching:
 
     def passages(self, item: str) -> list[np.ndarray]:
         """The passages of an item, as folded code points."""
-        codes = _fold(f" {item.casefold().replace(_SEPARATOR, ' ')} ")[0][1:-1]
+        codes = _fold_item(item)
         if len(codes) < self.q:
             return []
         last = max(len(codes) - self.passage_chars, 0)
-        starts = np.linspace(0, last, math.ceil(2 * last / self.passage_chars) + 1).astype(int)
-        return [codes[start : start + self.passage_chars] for start in starts]
+        return [codes[start : start + self.passage_chars] for start in range(last + 1)]
 
 
 def with_leaks(
@@ -137,34 +139,51 @@ def _fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[~is_repeat], np.flatnonzero(is_repeat)
 
 
+def _fold_item(item: str) -> np.ndarray:
+    return _fold(f" {item.casefold().replace(_SEPARATOR, ' ')} ")[0][1:-1]
+
+
 class PassageIndex:
     """The q-grams of some benchmark items. Calling it lists the leaks of each of some texts."""
 
     def __init__(self, items: Sequence[tuple[int, str]], matching: Matching) -> None:
-        passages = [(item, codes) for item, text in items for codes in matching.passages(text)]
-        self._q = matching.q
-        self._item_ids = np.array([item for item, _ in passages], dtype=np.int64)
-        self._lengths = np.array([len(codes) for _, codes in passages], dtype=np.int64)
+        folded = [(item, _fold_item(text)) for item, text in items]
+        folded = [(item, codes) for item, codes in folded if len(codes) >= matching.q]
+        sizes = np.array([len(codes) for _, codes in folded], dtype=np.int64)
+        self._q, self._passage_chars = matching.q, matching.passage_chars
+        self._item_ids = np.array([item for item, _ in folded], dtype=np.int64)
+        # The items lie one after another, and a passage is known by the place where it begins.
+        padding = np.zeros(matching.passage_chars, dtype=np.uint32)
+        self._codes = np.concatenate([*(codes for _, codes in folded), padding])
+        self._begins, self._sizes = offsets_of(sizes)[:-1], sizes
+        self._longest = int(sizes.max(initial=0))
+        self._lengths = np.minimum(sizes, matching.passage_chars)
         self._budgets = np.array([matching.budget(n) for n in self._lengths], dtype=np.int64)
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        self._passages = np.zeros((len(passages), matching.passage_chars), dtype=np.uint32)
-        for row, (_, codes) in zip(self._passages, passages):
-            row[: len(codes)] = codes
         # A band is two bins of diagonals, and a bin is wider than any match can drift.
-        self._bin_bits = matching.budget(matching.passage_chars).bit_length()
-        self._reach = matching.passage_chars + (2 << self._bin_bits)
-        self._slot_bits = min(max(int(self._lengths.sum()).bit_length() + 4, 10), 23)
+        self._drift = matching.budget(matching.passage_chars)
+        self._bin_bits = self._drift.bit_length()
+        self._width = (1 << self._bin_bits) + 2 * self._drift
+        self._reach = matching.passage_chars + self._width
+        self._slot_bits = min(max(int(sizes.sum()).bit_length() + 4, 10), 23)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        leaks = []
+        # Filtering is fastest on pieces that fit the cache.
+        for batch in balanced_batches(texts, _SEARCH_BYTES):
+            leaks += self._leaks(batch)
+        return pa.array(leaks, _ARROW_LEAKS_TYPE)
+
+    def _leaks(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         leaks = [[] for _ in range(len(texts))]
-        if len(self._passages):
+        if len(self._item_ids):
             closest: dict[tuple[int, int], dict[int, int]] = {}
-            for owner, passage, edits in self._matches(texts):
-                found = closest.setdefault((owner, int(self._item_ids[passage])), {})
+            for owner, item_id, passage, edits in self._matches(texts):
+                found = closest.setdefault((owner, item_id), {})
                 found[passage] = min(edits, found.get(passage, edits))
             for (owner, item_id), found in sorted(closest.items()):
                 leaks[owner].append((item_id, len(found), min(found.values())))
-        return pa.array(leaks, _ARROW_LEAKS_TYPE)
+        return leaks
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash slot of each q-gram. Collisions only add hits, which alignment then refutes."""
@@ -179,41 +198,35 @@ class PassageIndex:
     def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each slot is used, where its entries begin, and the entries.
 
-        Adding a text position to an entry gives the passage in the high half of the sum and the
-        diagonal in the low half.
+        Adding a text position to an entry gives the item in the high half of the sum and the
+        diagonal in the low half, raised by the longest item's size so that it is never negative.
         """
-        slots = self._slots(self._passages)
-        passage, offset = np.nonzero(np.arange(slots.shape[1]) <= self._lengths[:, None] - self._q)
-        slots = slots[passage, offset]
+        n_grams = self._sizes - self._q + 1
+        item, places = np.repeat(np.arange(len(n_grams)), n_grams), ranges(self._begins, n_grams)
+        slots = self._slots(self._codes)[places]
         counts = np.bincount(slots, minlength=1 << self._slot_bits)
-        entries = ((passage << 32) - offset)[np.argsort(slots)]
-        return counts > 0, offsets_of(counts).astype(np.int32), entries
+        entries = (item << 32) + self._longest - (places - self._begins[item])
+        return counts > 0, offsets_of(counts).astype(np.int32), entries[np.argsort(slots)]
 
-    def _matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """The text, the passage and the edits of each match."""
+    def _matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the item's id, the passage and the edits of each match."""
         margin = _SEPARATOR * self._reach
-        parts, starts, bands, n_codes = [], [], [], 0
-        # Filtering is fastest on pieces that fit the cache, and aligning on many bands at once.
-        for batch in balanced_batches(texts, _SEARCH_BYTES):
-            folded = [text.casefold() for text in strings_of(batch)]
-            codes, dropped = _fold(margin + margin.join(folded) + margin)
-            edges = offsets_of([len(text) + self._reach for text in folded])[:-1] + self._reach
-            starts.append(edges - np.searchsorted(dropped, edges) + n_codes)
-            bands += [found + n_codes for found in self._promising_bands(codes)]
-            parts.append(codes)
-            n_codes += len(codes)
-        if not bands:
-            return
-        codes, starts, bands = map(np.concatenate, (parts, starts, bands))
-        for first in range(0, len(bands), _BANDS_AT_ONCE):
-            passage, end, edits = self._align(codes, bands[first : first + _BANDS_AT_ONCE])
-            owner = np.searchsorted(starts, end) - 1
-            yield from np.unique(np.column_stack([owner, passage, edits]), axis=0).tolist()
-
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands that meet the lemma's bound, each as its passage and its lowest diagonal."""
+        folded = [text.casefold() for text in strings_of(texts)]
+        codes, dropped = _fold(margin + margin.join(folded) + margin)
+        edges = offsets_of([len(text) + self._reach for text in folded])[:-1] + self._reach
+        starts = edges - np.searchsorted(dropped, edges)
+        for hits, positions in self._hits(codes):
+            promising = self._promising_passages(hits, positions)
+            for first in range(0, len(promising), _BANDS_AT_ONCE):
+                chosen = promising[first : first + _BANDS_AT_ONCE]
+                for item, passage, end, edits in self._verified(codes, *chosen.T):
+                    found = (np.searchsorted(starts, end) - 1, self._item_ids[item], passage, edits)
+                    yield from zip(*(column.tolist() for column in found))
+
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shared q-grams, each as its item and diagonal, and their positions in the text."""
         is_used, begins, entries = self._postings
-        slots = self._slots(codes)
+        slots = self._slots(codes[: -self._reach])
         positions = np.flatnonzero(is_used.take(slots))
         slots = slots[positions]
         firsts = begins.take(slots)
@@ -224,31 +237,87 @@ class PassageIndex:
             # the length of a match.
             stop = np.searchsorted(hits_before, hits_before[start] + _HITS_AT_ONCE)
             own = slice(start, stop + self._reach)
-            hits = entries.take(ranges(firsts[own], counts[own]))
-            hits += np.repeat(positions[own], counts[own])
-            bins, in_band = np.unique(hits >> self._bin_bits, return_counts=True)
-            in_band[:-1] += in_band[1:] * (np.diff(bins) == 1)
-            bands = bins << self._bin_bits
-            yield bands[in_band >= self._needed.take(bands >> 32)]
+            repeated = np.repeat(positions[own], counts[own])
+            yield entries.take(ranges(firsts[own], counts[own])) + repeated, repeated
             start = stop
 
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Align each passage within its band: the passage, end and edits of every match.
+    def _promising_passages(self, hits: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """A row for each passage and band in which it meets the lemma's bound.
 
-        All bands advance together, one passage character at a time. A match may begin and end
-        anywhere in the text.
+        The row has the item, the passage, and the text positions where the passage would begin on
+        the band's lowest diagonal and on the diagonal of one of its hits.
+        """
+        order = np.argsort(hits)
+        all_bins = hits[order] >> self._bin_bits
+        firsts = np.flatnonzero(run_starts(all_bins))
+        bins, in_band = all_bins[firsts], np.diff(firsts, append=len(hits))
+        in_band[:-1] += in_band[1:] * (np.diff(bins) == 1)
+        bands = bins << self._bin_bits
+        is_full = in_band >= self._needed.take(bands >> 32)
+        bands, firsts, in_band = bands[is_full], firsts[is_full], in_band[is_full]
+
+        # Each band's hits, in the order of their offsets in the item.
+        chosen, band = order[ranges(firsts, in_band)], np.repeat(bands, in_band)
+        diagonal = (hits[chosen] & 0xFFFFFFFF) - self._longest
+        offset = positions[chosen] - diagonal
+        order = np.lexsort((offset, band))
+        item, diagonal, offset = band >> 32, diagonal[order], offset[order]
+
+        # The passages in which a hit is the first begin after the hit before it, and late enough
+        # to hold the last of the needed hits.
+        last = np.arange(len(band)) + self._needed[item] - 1
+        has_enough = (last < len(band)) & (band.take(last, mode="clip") == band)
+        earliest = np.maximum(
+            np.where(run_starts(band), 0, np.roll(offset, 1) + 1),
+            offset.take(last, mode="clip") + self._q - self._lengths[item],
+        )
+        latest = np.minimum(offset, self._sizes[item] - self._lengths[item])
+        counts = (latest + 1 - earliest).clip(0) * has_enough
+        start = ranges(earliest, counts)
+        item, band, diagonal = (np.repeat(values, counts) for values in (item, band, diagonal))
+        lowest = (band & 0xFFFFFFFF) - self._longest
+        return np.column_stack([item, self._begins[item] + start, lowest + start, diagonal + start])
+
+    def _verified(
+        self,
+        codes: np.ndarray,
+        item: np.ndarray,
+        passage: np.ndarray,
+        lowest: np.ndarray,
+        likely: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The item, passage, end and edits of the matches. Verbatim ones need no alignment."""
+        wanted = sliding_window_view(self._codes, self._passage_chars)[passage]
+        lengths, likely = self._lengths[item], likely.clip(0)
+        is_equal = sliding_window_view(codes, self._passage_chars)[likely] == wanted
+        exact = (is_equal | (np.arange(self._passage_chars) >= lengths[:, None])).all(axis=1)
+        yield item[exact], passage[exact], (likely + lengths)[exact], np.zeros(exact.sum(), int)
+        if not exact.all():
+            item, passage = item[~exact], passage[~exact]
+            end, edits = self._align(codes, wanted[~exact], lengths[~exact], lowest[~exact])
+            close = edits <= self._budgets[item]
+            yield item[close], passage[close], end[close], edits[close]
+
+    def _align(
+        self, codes: np.ndarray, passages: np.ndarray, lengths: np.ndarray, lowest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The end and the edits of each passage's best alignment around its band's first bin.
+
+        All passages advance together, one character at a time. A match may begin and end anywhere
+        in the text, and drift to either side of its hits.
         """
-        passage, lowest = bands >> 32, bands & 0xFFFFFFFF
-        width = 2 << self._bin_bits
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        window = codes[lowest + np.arange(self._reach - 1)[:, None]]
-        wanted, lengths = self._passages[passage].T, self._lengths[passage]
-        costs = np.zeros((width, len(bands)), dtype=np.int32)
+        width, lowest = self._width, lowest - self._drift
+        window = codes.take(lowest + np.arange(self._reach - 1)[:, None], mode="clip")
+        wanted = np.ascontiguousarray(passages.T)
+        costs = np.zeros((width, len(lengths)), dtype=np.min_scalar_type(self._reach))
         final = np.empty_like(costs)
         for row in range(lengths.max()):
             reached = costs + (window[row : row + width] != wanted[row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps) + steps
-            np.copyto(final, costs, where=lengths == row + 1)
-        diagonal, band = np.nonzero(final <= self._budgets[passage])
-        return passage[band], lowest[band] + diagonal + lengths[band], final[diagonal, band]
+            # Any run of insertions within the budget is a sum of these steps.
+            for step in (1 << bit for bit in range(self._bin_bits)):
+                np.minimum(reached[step:], reached[:-step] + step, out=reached[step:])
+            costs = reached
+            ending = np.flatnonzero(lengths == row + 1)
+            final[:, ending] = costs[:, ending]
+        return lowest + final.argmin(axis=0) + lengths, final.min(axis=0)

@@ -48,6 +48,18 @@ def test_the_filter_loses_no_match(matching, in_small_pieces, monkeypatch):
     assert PassageIndex(items, matching)(pa.array(texts)).to_pylist() == expected
 
 
+def test_an_excerpt_is_found_at_every_offset():
+    item = prose(random.Random(2), 80).casefold()[:300].strip()
+    index = PassageIndex([(7, item)], Matching())
+
+    def fewest_edits(length):
+        excerpts = [item[start : start + length] for start in range(len(item) - length + 1)]
+        found = index(pa.array(excerpts)).to_pylist()
+        return {leaks[0]["edits"] if leaks else None for leaks in found}
+
+    assert [fewest_edits(length) for length in (120, 108, 107)] == [{0}, {12}, {None}]
+
+
 @pytest.mark.parametrize("max_index_chars", [10_000, 200], ids=["one index", "several"])
 def test_odd_rows(spark, max_index_chars):
     rng = random.Random(1)
