@@ -19,8 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import named
 from fitloom.llm.batches import (
+    BATCH_BYTES,
     balanced_batches,
     code_points,
     offsets_of,
@@ -30,6 +30,8 @@ from fitloom.llm.batches import (
     strings_of,
     text_or_empty,
 )
+from fitloom.llm.rows import ROW, packed, unpacked
+from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.workspace import store_table
 
 _LEAKS_TYPE = "array<struct<item_id:long,passages:int,edits:int>>"
@@ -96,30 +98,56 @@ def with_leaks(
     A null or empty document, and any document against an empty benchmark, has an empty list.
     Every row is searched alone, so repeated rows stay repeated and no rows give no rows.
 
-    The documents are never shuffled. The benchmark is broadcast in parts of ``max_index_chars``
-    characters, with one pass over the documents for each part.
+    A benchmark of up to ``max_index_chars`` characters is broadcast, and the documents are not
+    shuffled. A larger one stays on the executors, which index it in parts of about that size. The
+    documents are then stored once, and every part is searched for in them.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
-    parts = _index_parts(items.dropna().distinct(), matching, max_index_chars)
-    for number, index in enumerate(parts):
-        leaks = per_text(documents, text, index, _LEAKS_TYPE)
-        if number:
-            documents = store_table(documents, "leaks")
-            leaks = F.sort_array(F.concat(named(output), leaks))
-        documents = documents.withColumn(output, leaks)
-    return documents
-
-
-def _index_parts(items: DataFrame, matching: Matching, max_chars: int) -> Iterator["PassageIndex"]:
-    """At least one index; each holds up to ``max_chars`` characters, or a single longer item."""
-    part, n_chars = [], 0
-    for item_id, content in items.toLocalIterator():
-        if part and n_chars + len(content) > max_chars:
-            yield PassageIndex(part, matching)
-            part, n_chars = [], 0
-        part.append((item_id, content))
-        n_chars += max(len(content), matching.passage_chars)
-    yield PassageIndex(part, matching)
+    items = items.dropna().distinct()
+    size = F.greatest(F.length("text"), F.lit(matching.passage_chars))
+    n_parts = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_index_chars)
+    if n_parts <= 1:
+        index = PassageIndex(items.collect(), matching)
+        return documents.withColumn(output, per_text(documents, text, index, _LEAKS_TYPE))
+
+    rows = store_table(packed(documents, row_id=F.monotonically_increasing_id()), "searched")
+    texts = rows.select("row_id", F.col(ROW)[text].alias("text"))
+    found = _search_in_parts(texts, items, n_parts, matching)
+    found = found.groupBy("row_id").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    leaks = F.coalesce("leaks", F.array().cast(_LEAKS_TYPE))
+    rows = rows.join(store_table(found, "leaks"), "row_id", "left")
+    return unpacked(rows.select(F.col(ROW).withField(f"`{output}`", leaks).alias(ROW)))
+
+
+def _search_in_parts(
+    texts: DataFrame, items: DataFrame, n_parts: int, matching: Matching
+) -> DataFrame:
+    """Each ``leak`` with its ``row_id``, from pairing blocks of texts with parts of the items."""
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for block in balanced_batches(batch["text"], BATCH_BYTES):
+                columns = batch.slice(start, len(block)).columns
+                lists = [pa.ListArray.from_arrays([0, len(block)], own) for own in columns]
+                yield pa.record_batch(lists, ["row_ids", "texts"])
+                start += len(block)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row_ids, block, part in zip(batch["row_ids"], batch["texts"], batch["items"]):
+                index = PassageIndex([tuple(item.values()) for item in part.as_py()], matching)
+                yield pa.record_batch([row_ids.values, index(block.values)], ["row_id", "leaks"])
+
+    ship_package(texts.sparkSession)
+    parts = items.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)).alias("part"))
+    parts = parts.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    parts = store_table(parts.repartition(n_parts, "part"), "benchmark-parts")
+    blocks = texts.withColumn("text", text_or_empty("text"))
+    blocks = blocks.mapInArrow(in_blocks, "row_ids array<long>, texts array<string>")
+    pairs = blocks.crossJoin(parts.hint("shuffle_replicate_nl"))
+    found = pairs.mapInArrow(search, f"row_id long, leaks {_LEAKS_TYPE}")
+    return found.select("row_id", F.explode("leaks").alias("leak"))
 
 
 @cache

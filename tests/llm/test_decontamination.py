@@ -79,6 +79,24 @@ def test_odd_rows(spark, max_index_chars):
     assert_rows(with_leaks(frame, benchmark.limit(0)).select("leaks").distinct(), [([],)])
 
 
+def test_a_large_benchmark_is_not_collected_and_needs_no_copy_per_part(spark, monkeypatch):
+    rng, store, stored = random.Random(3), decontamination.store_table, []
+    items = [(item_id, prose(rng, 12)) for item_id in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def counted(frame, purpose):
+        stored.append(purpose)
+        return store(frame, purpose)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(decontamination, "store_table", counted)
+        patch.setattr(decontamination, "BATCH_BYTES", 100)
+        patch.setattr(type(benchmark), "toLocalIterator", None)
+        result = with_leaks(documents(spark, items), benchmark, max_index_chars=240)
+    assert len(stored) <= 3
+    assert_rows(result.select("doc_id", "leaks"), [(at, [(at, 1, 0)]) for at, _ in items])
+
+
 def test_the_query_finds_every_whole_item_and_little_else(spark):
     data_dir = sample_dir("sf0.01")
     result, items = queries.benchmark_leaks(spark, data_dir), table_rows(data_dir, "benchmark")
