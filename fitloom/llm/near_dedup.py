@@ -3,6 +3,10 @@
 Documents that share a band of their signatures are candidates. Two candidates are linked if their
 weighted Jaccard similarity reaches the threshold, and a class is a connected set of links.
 
+The more copies a text has, the less its shingles weigh against each copy's own edits, so TF-IDF
+alone would break up the largest groups. Documents are therefore also sampled and compared by their
+shingle counts, and either similarity makes a link.
+
 A bucket of candidates may hold a large share of the corpus, so its pairs are never listed. Each
 member is first compared with the bucket's most typical one, which settles a group of near copies
 in linear time. If a bucket then still holds several classes, the members outside its largest class
@@ -11,6 +15,7 @@ are compared with all others, so no link that could change a class is lost. Comp
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from fitloom.functions.columns import named
 from fitloom.llm.batches import offsets_of, ranges, text_or_empty
 from fitloom.llm.components import smallest_connected
 from fitloom.llm.rows import first_per_key, only_kept
-from fitloom.llm.shingles import unpack, weighted_sketches
+from fitloom.llm.shingles import WEIGHTINGS, unpack, weighted_sketches
 from fitloom.llm.weighted_sampling import WeightedMinHash
 from fitloom.runtime.workspace import Store, store_table, temporary_tables
 
@@ -29,15 +34,16 @@ from fitloom.runtime.workspace import Store, store_table, temporary_tables
 _ROUNDING = 1e-6
 # A member of a tile counts as at least this many shingles.
 _LEAST_LOAD = 1000
+_MASSES = [f"{name}_{mass}" for name in WEIGHTINGS for mass in ("mass", "shared_mass")]
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When two documents are near duplicates, and how they are found.
 
-    Texts are lower-cased and split at white space into shingles of ``shingle_words`` words. Rare
-    shingles weigh more than those that much of the corpus shares. Each side of a tile holds about
-    ``tile_shingles`` shingles, which changes no result.
+    Texts are lower-cased and split at white space into shingles of ``shingle_words`` words. Sharing
+    rare shingles can lift a pair to the threshold; sharing common ones never pulls it below. Each
+    side of a tile holds about ``tile_shingles`` shingles, which changes no result.
     """
 
     threshold: float = 0.8
@@ -109,11 +115,10 @@ def _roots(
     nodes: DataFrame, originals: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """For each node that is linked to a smaller one, directly or not, the smallest as ``root``."""
-    signatures = nodes.drop("shingles", "weights").join(originals, ["digest", "node"], "semi")
+    signatures = nodes.drop("shingles", *WEIGHTINGS).join(originals, ["digest", "node"], "semi")
     members = store(signatures.distinct()).select(
         "node",
-        "mass",
-        "shared_mass",
+        *_MASSES,
         F.greatest("n_shared", F.lit(_LEAST_LOAD)).alias("load"),
         F.explode("bands").alias("bucket"),
     )
@@ -130,15 +135,18 @@ def _roots(
 
 def _in_shared_buckets(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The members that may have a link within their bucket, each with the bucket's ``pivot``."""
-    typical_first = F.struct((-F.col("shared_mass") / F.col("mass")).alias("rank"), "node")
+    typical_first = F.struct((-F.col("tf_shared_mass") / F.col("tf_mass")).alias("rank"), "node")
     buckets = members.groupBy("bucket").agg(
         F.min(typical_first)["node"].alias("pivot"),
-        F.min("mass").alias("least_mass"),
+        *[F.min(f"{name}_mass").alias(f"{name}_least_mass") for name in WEIGHTINGS],
         F.count("*").alias("size"),
     )
     joined = members.join(store(buckets.where(F.col("size") > 1)), "bucket")
-    needed = similarity.least_overlap * (F.col("mass") + F.col("least_mass"))
-    return joined.where(F.col("shared_mass") >= needed).select("bucket", "node", "load", "pivot")
+    may_reach = F.lit(False)
+    for name in WEIGHTINGS:
+        needed = similarity.least_overlap * (F.col(f"{name}_mass") + F.col(f"{name}_least_mass"))
+        may_reach |= F.col(f"{name}_shared_mass") >= needed
+    return joined.where(may_reach).select("bucket", "node", "load", "pivot")
 
 
 def _n_slices(load: Column, similarity: Similarity) -> Column:
@@ -213,7 +221,7 @@ def _links(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     roles = tiles.groupBy("node", "tile", "label").agg(
         F.max("is_probe").alias("is_probe"), (~F.min("is_probe")).alias("is_target")
     )
-    sets = nodes.select("node", "mass", "shared_mass", "shingles", "weights")
+    sets = nodes.select("node", *_MASSES, "shingles", *WEIGHTINGS)
     filled = roles.join(sets, "node").withColumn("tile", F.xxhash64("tile"))
     return filled.groupBy("tile").applyInArrow(verify, "first long, second long")
 
@@ -221,12 +229,19 @@ def _links(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
 def _spanning_links(tile: pa.Table, least_overlap: float) -> list[tuple[int, int]]:
     """Compare each probe with the targets that it is not connected to yet and might be like."""
     labels, is_target = tile["label"].to_numpy().copy(), tile["is_target"].to_numpy().copy()
-    mass, shared_mass = tile["mass"].to_numpy(), tile["shared_mass"].to_numpy()
+    weightings = [
+        (
+            tile[f"{name}_mass"].to_numpy(),
+            tile[f"{name}_shared_mass"].to_numpy(),
+            unpack(tile[name], np.float32)[0],
+        )
+        for name in WEIGHTINGS
+    ]
     hashes, offsets = unpack(tile["shingles"], np.uint64)
-    weights, sizes = unpack(tile["weights"], np.float32)[0], np.diff(offsets)
+    probes, sizes = np.flatnonzero(tile["is_probe"].to_numpy()), np.diff(offsets)
     distinct, shingles = np.unique(hashes, return_inverse=True)
     of_probe, links = np.zeros(len(distinct), dtype=np.float32), []
-    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
+    for probe, (mass, shared_mass, weights) in product(probes, weightings):
         needed = least_overlap * (mass + mass[probe])
         may_reach = np.minimum(shared_mass, shared_mass[probe]) >= needed
         targets = np.flatnonzero(is_target & may_reach & (labels != labels[probe]))

@@ -26,18 +26,20 @@ from fitloom.runtime.shipping import ship_package
 from fitloom.runtime.workspace import Store
 
 BLOCK_BYTES = 4 << 20
+# A shingle weighs its count in the text, with and without its rarity in the corpus.
+WEIGHTINGS = ("tfidf", "tf")
 
 _BYTES_PER_ROW = 64
 _SKETCH_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
         "digest": pa.binary(),
-        "mass": pa.float64(),
-        "shared_mass": pa.float64(),
         "n_shared": pa.int64(),
         "bands": pa.list_(pa.int64()),
         "shingles": pa.binary(),
-        "weights": pa.binary(),
+        **{f"{name}_mass": pa.float64() for name in WEIGHTINGS},
+        **{f"{name}_shared_mass": pa.float64() for name in WEIGHTINGS},
+        **{name: pa.binary() for name in WEIGHTINGS},
     }
 )
 
@@ -87,11 +89,12 @@ def weighted_sketches(
 ) -> DataFrame:
     """Describe each row of ``doc_id`` and ``text`` by its weighted set of shingles.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + n))``, where n of the N
-    rows hold it. The result has a ``digest`` of the set, its total ``mass``, and the
-    ``shared_mass`` of the ``n_shared`` shingles that other rows hold too. Only these can count
-    towards a similarity. If they make up at least ``least_shared`` of the mass, they are listed as
-    packed ``shingles`` and ``weights``, and ``bands`` has the signature of the whole set.
+    A shingle's ``tf`` is its count in the text, and its ``tfidf`` is that times
+    ``1 + ln((1 + N) / (1 + n))``, where n of the N rows hold it. The result has a ``digest`` of the
+    set and, for each weighting, its total ``mass`` and the ``shared_mass`` of the ``n_shared``
+    shingles that other rows hold too. Only these can count towards a similarity. If they make up at
+    least ``least_shared`` of a mass, they are listed as packed ``shingles`` with both weights, and
+    ``bands`` includes the signature of the whole set under that weighting.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -127,21 +130,24 @@ def weighted_sketches(
         totals, _ = unpack(answers.sort_by("range")["totals"], np.float32)
         holders = totals[np.unique(shingles.hashes, return_inverse=True)[1]].astype(float)
         weights = (shingles.counts * (1 + np.log((1 + n_rows) / (1 + holders)))).astype(np.float32)
-        rows = []
+        counts, rows = shingles.counts.astype(np.float32), []
         for doc_id, (start, end) in zip(block["doc_id"].to_pylist(), pairwise(shingles.offsets)):
             hashes, own = shingles.hashes[start:end], weights[start:end]
             is_shared = holders[start:end] > 1
-            shared = own[is_shared]
             row = {
                 "doc_id": doc_id,
                 "digest": xxhash.xxh3_128_digest(hashes.tobytes() + own.tobytes()),
-                "mass": own.sum(dtype=float),
-                "shared_mass": shared.sum(dtype=float),
-                "n_shared": len(shared),
+                "n_shared": np.count_nonzero(is_shared),
             }
-            if row["shared_mass"] >= least_shared * row["mass"]:
-                row["bands"] = minhash.bands(hashes, own)
-                row["shingles"], row["weights"] = hashes[is_shared].tobytes(), shared.tobytes()
+            weighted, bands = dict(zip(WEIGHTINGS, (own, counts[start:end]))), []
+            for name, values in weighted.items():
+                mass, shared_mass = values.sum(dtype=float), values[is_shared].sum(dtype=float)
+                row |= {f"{name}_mass": mass, f"{name}_shared_mass": shared_mass}
+                if shared_mass >= least_shared * mass:
+                    bands.append(minhash.bands(hashes, values))
+            if bands:
+                row |= {name: values[is_shared].tobytes() for name, values in weighted.items()}
+                row |= {"bands": np.unique(bands), "shingles": hashes[is_shared].tobytes()}
             rows.append(row)
         return pa.Table.from_pylist(rows, _SKETCH_SCHEMA)
 

@@ -39,6 +39,7 @@ def links_by_brute_force(rows):
         (first, second)
         for (first, own), (second, other) in combinations(counts.items(), 2)
         if mass(own & other) >= 0.8 * mass(own | other)
+        or (own & other).total() >= 0.8 * (own | other).total()
     ]
 
 
@@ -90,6 +91,16 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, as_if_large):
     assert_rows(classes, [(doc_id, label, doc_id == label) for doc_id, label in labels.items()])
 
 
+@pytest.mark.parametrize("n_copies", [2, 150])
+def test_near_copies_form_one_class_however_many_there_are(spark, n_copies):
+    rng = random.Random(3)
+    words = prose(rng, 160).split()
+    copies = [" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]) for at in range(5, 155)]
+    rows = list(enumerate(copies[:n_copies] + [prose(rng, 30) for _ in range(50)]))
+    classes = near_duplicate_classes(documents(spark, rows)).drop("kept")
+    assert_rows(classes, [(doc_id, 0 if doc_id < n_copies else doc_id) for doc_id, _ in rows])
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(random.Random(2), 60_000)
     rows = [(3, None), (2, ""), (4, " \n"), (5, "twice"), (5, "twice"), (6, "Twice"), (7, "other")]
