@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
 from fitloom.functions.scores import decide, sigmoid
+from fitloom.functions.vectors import cells_of_vector
 from fitloom.models.base import FittedModel, Learner, class_sizes
+from fitloom.models.binning import Bins, cached_blocks
+from fitloom.models.gradient_trees import Growth, Margins, as_ensemble
 from fitloom.models.trees import TreeSum, laid_out, with_highest_class, with_raw_scores
 from fitloom.operators.metrics import roc_auc
-from fitloom.operators.sampling import SEED, sample_at_most
+from fitloom.operators.sampling import SEED
 from fitloom.runtime.threads import side_by_side
 from fitloom.runtime.workspace import checkpoint, checkpoint_observing
 
@@ -193,11 +196,11 @@ class BoostedClassifierModel(FittedModel):
 
 @dataclass(eq=False)
 class MulticlassBooster(Learner):
-    """One MLlib booster per class against the rest, on every column of the vectors ``features``.
+    """One booster per class against the rest, on every column of the vectors ``features``.
 
-    Both sides of each booster weigh the same, which aims at balanced accuracy. MLlib holds rows
-    densely while it learns, so it is given a seeded sample of at most ``max_rows`` labelled rows,
-    and all of them if there are no more.
+    Both sides of each booster weigh the same, which aims at balanced accuracy. It learns from all
+    labelled rows, at a cost that follows their stored cells, and takes the steps of MLlib's
+    ``GBTClassifier``: the first tree fits the labels, and later ones the gradients at ``rate``.
     """
 
     features: str
@@ -207,34 +210,41 @@ class MulticlassBooster(Learner):
     rate: float = 0.5
     depth: int = 4
     min_leaf_rows: int = 5
-    max_rows: int = 5_000_000
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "MulticlassBoosterModel":
-        rows = sample_at_most(rows.dropna(subset=self.label), self.row_id, self.max_rows, self.seed)
-        sizes = class_sizes(rows, self.label)
+        spark, sizes = rows.sparkSession, class_sizes(rows, self.label)
         n_rows = sum(sizes.values())
         if len(sizes) < 2:
             return MulticlassBoosterModel(self.features, list(sizes), [])
-        examples = checkpoint(laid_out(rows, self.row_id, n_rows).select(self.features, self.label))
-
-        def against_rest(value: Any) -> GBTClassificationModel:
-            is_class = F.col(self.label) == value
-            weight = F.when(is_class, n_rows / sizes[value] - 1).otherwise(1.0)
-            learner = GBTClassifier(
-                featuresCol=self.features,
-                labelCol="_label",
-                weightCol="_weight",
-                maxIter=self.rounds,
-                stepSize=self.rate,
-                maxDepth=self.depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                seed=self.seed,
+        examples = rows.dropna(subset=self.label).select(
+            F.xxhash64(named(self.row_id)).alias("key"),
+            (F.array_position(F.lit(list(sizes)), F.col(self.label)) - 1).alias("label"),
+            cells_of_vector(F.col(self.features)).alias("cells"),
+        )
+        bins = Bins.learn(examples, n_rows, self.min_leaf_rows)
+        # MLlib's margins are half the log odds.
+        weights = [0.5, *[self.rate] * (self.rounds - 1)]
+
+        def against_rest(number: int, size: int) -> GBTClassificationModel:
+            growth = Growth(
+                positive=number,
+                positive_weight=n_rows / size - 1,
+                depth=self.depth,
+                least_curvature=0.25,
+                min_leaf_rows=self.min_leaf_rows,
             )
-            sides = examples.withColumns({"_label": is_class.cast("int"), "_weight": weight})
-            return learner.fit(sides)
-
-        boosters = side_by_side(rows.sparkSession, [partial(against_rest, own) for own in sizes])
+            trees, rng = [], np.random.default_rng(self.seed)
+            with Margins(spark, blocks, bins, n_rows) as margins:
+                for weight in weights:
+                    trees.append(margins.grow(growth, rng))
+                    margins.advance(trees[-1:], 2 * weight)
+            kind = "classification.GBTClassificationModel"
+            return GBTClassificationModel(as_ensemble(spark, kind, bins, trees, weights))
+
+        with cached_blocks(examples, bins, n_rows) as blocks:
+            fits = [partial(against_rest, *own) for own in enumerate(sizes.values())]
+            boosters = side_by_side(spark, fits)
         return MulticlassBoosterModel(self.features, list(sizes), boosters)
 
 

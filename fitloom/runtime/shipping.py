@@ -62,6 +62,20 @@ def _compile(spark: SparkSession, source: Traversable) -> tuple[str, JavaObject]
     return _write_archive(spark, "jar", files), loaded.newInstance()
 
 
+def ship_java_class(spark: SparkSession, source: Traversable) -> JavaObject:
+    """An instance of the one-file Java class in ``source``, which RDD and SQL tasks can load."""
+    key = (spark.sparkContext.applicationId, source.name)
+    with _lock:
+        if key not in _compiled:
+            _compiled[key] = _compile(spark, source)
+            spark.sparkContext._jsc.addJar(_compiled[key][0])
+        jar, instance = _compiled[key]
+        if source.name not in _registered.setdefault(spark, set()):
+            spark.sql(f"ADD JAR '{jar}'")
+            _registered[spark].add(source.name)
+    return instance
+
+
 def register_java_function(
     spark: SparkSession, name: str, source: Traversable, returns: DataType
 ) -> None:

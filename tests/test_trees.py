@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import CELLS_TYPE, vector_of_cells
+from fitloom.functions.vectors import CELLS_TYPE, cells_of_vector, vector_of_cells
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
 from fitloom.models.forest import RandomForest, RandomForestModel
 from tests.support import area_under_curve, assert_rows
@@ -99,3 +99,10 @@ def test_multiclass_boosting_learns_a_class_that_one_rare_column_marks(sparse_ro
     model = MulticlassBooster("x", "label", "id", rounds=2).fit(sparse_rows.where("id < 2000"))
     held_out = model.transform(sparse_rows.where("id >= 2000"))
     assert accuracy(held_out) > 0.95 and accuracy(held_out.where("label = 'rare'")) == 1
+
+
+def test_multiclass_boosting_costs_nothing_for_empty_columns(sparse_rows):
+    # Held densely, these rows would take 400 MB each.
+    wide = sparse_rows.withColumn("x", vector_of_cells(cells_of_vector(F.col("x")), 100_000_000))
+    model = MulticlassBooster("x", "label", "id", rounds=2).fit(wide)
+    assert accuracy(model.transform(wide)) > 0.95
