@@ -1,6 +1,5 @@
-"""Gradient-boosted classifiers on top of MLlib's distributed tree learner."""
+"""Gradient-boosted classifiers that are fitted by Spark aggregations and scored as MLlib models."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,45 +9,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
 from fitloom.functions.scores import decide, sigmoid
-from fitloom.functions.vectors import cells_of_vector
+from fitloom.functions.vectors import cell, cells_of_vector
 from fitloom.models.base import FittedModel, Learner, class_sizes
 from fitloom.models.binning import Bins, cached_blocks
 from fitloom.models.gradient_trees import Growth, Margins, as_ensemble
-from fitloom.models.trees import TreeSum, laid_out, with_highest_class, with_raw_scores
-from fitloom.operators.metrics import roc_auc
+from fitloom.models.trees import with_highest_class, with_raw_scores
+from fitloom.operators.metrics import packed_roc_auc
 from fitloom.operators.sampling import SEED
 from fitloom.runtime.threads import side_by_side
-from fitloom.runtime.workspace import checkpoint, checkpoint_observing
+from fitloom.runtime.workspace import checkpoint_observing
 
-_ROUNDS_PER_CHECKPOINT = 10
+_ROUNDS_PER_VALIDATION = 50
 _SMALLEST_CURVATURE = 1e-6
-# MLlib reads all rows three times before it grows a tree, which a few tasks do sooner than one.
-_MIN_TASKS = 4
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    numbers = [F.zeroifnull(named(name).cast("double")) for name in features]
-    return array_to_vector(F.array(*numbers))
+def _numbers(features: Sequence[str]) -> list[Column]:
+    return [F.zeroifnull(named(name).cast("double")) for name in features]
 
 
-def _curvature() -> Column:
-    probability = sigmoid(F.col("margin"))
-    return F.greatest(probability * (1 - probability), F.lit(_SMALLEST_CURVATURE))
+def _feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*_numbers(features)))
 
 
 @dataclass(eq=False)
 class BoostedClassifier(Learner):
     """Binary Newton boosting with balanced classes, stopped early on exact validation AUC.
 
-    In every round MLlib grows one tree, on its own sample of the rows, against the gradients that
-    all earlier trees have left. The rows stay cached, new trees are applied to them in the JVM, and
-    every few rounds the margins are checkpointed and the AUC of each of those rounds is computed.
+    Every round grows one tree, on its own sample of the rows, against the gradients that all
+    earlier trees have left. The rows are binned once and stay cached. Rounds that must be run
+    whatever their AUC are validated together, each under its own margins.
 
     Rows where the boolean column ``validation`` is true are only scored. Null features count as 0.
     """
@@ -66,98 +61,61 @@ class BoostedClassifier(Learner):
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> "BoostedClassifierModel":
-        state, n_val, curvature = self._start(rows)
-        learner = RandomForestRegressor(
-            maxDepth=self.depth,
-            bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(max(math.ceil(self.column_share * len(self.features)), 1)),
-            weightCol="weight",
-        )
-        trees = TreeSum(rows.sparkSession, learner, self.rate)
-        curve: list[float | None] = []
-        best = 0
-        while curvature and (left := min(self.max_rounds, best + self.patience) - len(curve)):
-            rounds = range(len(curve), len(curve) + min(left, _ROUNDS_PER_CHECKPOINT))
-            state, curvature = self._boost(trees, state, rounds, curvature)
-            for auc in self._validate(state, len(rounds), n_val):
-                curve.append(auc)
-                if auc is not None and (not best or auc > curve[best - 1]):
-                    best = len(curve)
-        kept = trees.model(best or len(trees)) if trees else None
-        return BoostedClassifierModel(self.features, kept, curve if best else [], n_val)
-
-    def _start(self, rows: DataFrame) -> tuple[DataFrame, int, float]:
-        """The rows with class weights and even odds, the validation size and the curvature."""
         is_val, label = F.col("is_val"), F.col("label")
+        cells = [cell(F.lit(index), own) for index, own in enumerate(_numbers(self.features))]
         examples, seen = checkpoint_observing(
             rows.select(
-                named(self.row_id).alias("id"),
-                _feature_vector(self.features).alias("features"),
+                F.xxhash64(named(self.row_id)).alias("key"),
                 named(self.label).cast("int").alias("label"),
+                F.array(*cells).alias("cells"),
                 named(self.validation).alias("is_val"),
             ),
             n_val=F.count_if(is_val),
             positives=F.count_if(~is_val & (label == 1)),
             negatives=F.count_if(~is_val & (label == 0)),
         )
-        positives, negatives = seen["positives"], seen["negatives"]
-        if not positives or not negatives:
-            return examples, seen["n_val"], 0.0
-        placed = laid_out(examples, "id", positives + negatives, _MIN_TASKS)
-        weight = F.when(label == 1, negatives / positives).otherwise(1.0)
-        weighted = placed.withColumns({"weight": weight, "margin": F.lit(0.0)})
-        state, curvature = self._store(weighted)
-        return state, seen["n_val"], curvature
-
-    @staticmethod
-    def _store(state: DataFrame) -> tuple[DataFrame, float]:
-        total = F.sum(F.when(~F.col("is_val"), F.col("weight") * _curvature()))
-        state, seen = checkpoint_observing(state, curvature=total)
-        return state, seen["curvature"]
+        if not seen["positives"] or not seen["negatives"]:
+            return BoostedClassifierModel(self.features, None, [], seen["n_val"])
+        training = examples.where(~is_val & label.isin(0, 1))
+        return self._boost(training, examples.where(is_val & label.isNotNull()), **seen)
 
     def _boost(
-        self, trees: TreeSum, state: DataFrame, rounds: range, curvature: float
-    ) -> tuple[DataFrame, float]:
-        """Grow the trees of some rounds, and return the new state and its curvature."""
-        # A leaf needs a curvature of about 1, which keeps its step from exploding.
-        min_leaf_share = min(1 / curvature, 0.25)
-        # Least squares on gradient over curvature, weighted by curvature, is a Newton step.
-        newton = [
-            F.col("features"),
-            ((F.col("label") - sigmoid(F.col("margin"))) / _curvature()).alias("label"),
-            (F.col("weight") * _curvature()).alias("weight"),
-        ]
-        training = state.persist().where(~F.col("is_val"))
-        margin = F.col("margin") + F.col("prediction")
-        try:
-            for number in rounds:
-                current = trees.with_prediction(training, rounds.start, number)
-                examples = current.withColumn("margin", margin).select(newton)
-                # MLlib seeds a partition's sample with the sum of this and its number.
-                trees.grow(examples, self.seed + number * 1_000_003, min_leaf_share)
-            return self._store(self._advanced(trees, state, rounds))
-        finally:
-            state.unpersist()
-
-    @staticmethod
-    def _advanced(trees: TreeSum, state: DataFrame, rounds: range) -> DataFrame:
-        """Add some rounds to each margin. Validation rows also keep it after each: ``staged``."""
-        margin, staged = F.col("margin"), []
-        for place, number in enumerate(rounds):
-            state = trees.with_prediction(state, number, number + 1)
-            state = state.withColumnRenamed("prediction", f"step_{place}")
-            margin += F.col(f"step_{place}")
-            staged.append(margin)
-        moved = margin.alias("margin"), F.when(F.col("is_val"), F.array(*staged)).alias("staged")
-        return state.select("features", "label", "is_val", "weight", *moved)
-
-    @staticmethod
-    def _validate(state: DataFrame, count: int, n_val: int) -> list[float | None]:
-        scores = state.select("label", F.posexplode("staged").alias("tree", "score"))
-        areas = roc_auc(scores, ["tree"], "label", "score", largest_group=n_val)
-        by_tree = dict(areas.select("tree", "auc").collect())
-        return [by_tree.get(tree) for tree in range(count)]
+        self, training: DataFrame, held_out: DataFrame, n_val: int, positives: int, negatives: int
+    ) -> "BoostedClassifierModel":
+        spark, n_rows = training.sparkSession, positives + negatives
+        growth = Growth(
+            positive=1,
+            positive_weight=negatives / positives,
+            depth=self.depth,
+            least_curvature=_SMALLEST_CURVATURE,
+            # This keeps a leaf's step from exploding.
+            min_leaf_curvature=1.0,
+            row_share=self.row_share,
+            column_share=self.column_share,
+        )
+        bins, rng = Bins.learn(training, n_rows), np.random.default_rng(self.seed)
+        trees, curve, best = [], [], 0
+        with (
+            cached_blocks(training, bins, n_rows) as blocks,
+            cached_blocks(held_out, bins, n_val) as val_blocks,
+            Margins(spark, blocks, bins, n_rows) as margins,
+            Margins(spark, val_blocks, bins, n_val) as val_margins,
+        ):
+            while left := min(self.max_rounds, best + self.patience) - len(curve):
+                for _ in range(min(left, _ROUNDS_PER_VALIDATION)):
+                    trees.append(margins.grow(growth, rng))
+                    margins.advance(trees[-1:], self.rate)
+                new = trees[len(curve) :]
+                for auc in packed_roc_auc(val_margins.staged(new, self.rate), len(new), n_val):
+                    curve.append(auc)
+                    if auc is not None and (not best or auc > curve[best - 1]):
+                        best = len(curve)
+                val_margins.advance(new, self.rate)
+        model = None
+        if kept := trees[: best or None]:
+            kind, weights = "regression.GBTRegressionModel", [self.rate] * len(kept)
+            model = GBTRegressionModel(as_ensemble(spark, kind, bins, kept, weights))
+        return BoostedClassifierModel(self.features, model, curve if best else [], n_val)
 
 
 @dataclass(eq=False)

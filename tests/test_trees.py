@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.vectors import CELLS_TYPE, cells_of_vector, vector_of_cells
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
 from fitloom.models.forest import RandomForest, RandomForestModel
+from fitloom.operators import metrics
 from tests.support import area_under_curve, assert_rows
 
 
@@ -58,6 +59,21 @@ def test_boosting_stops_when_it_stalls_and_keeps_its_best_round(spark, noisy, tm
     assert_rows(BoostedClassifierModel.load(str(tmp_path)).transform(noisy), model.transform(noisy))
 
 
+def test_packed_auc_is_exact_across_blocks_ranges_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "SCORES_PER_RANGE", 40)
+    rng = np.random.default_rng(1)
+    labels = rng.integers(2, size=300, dtype=np.int32)
+    models = [rng.normal(labels), rng.normal(labels).round(), np.zeros(300)]
+    rows = [
+        (number, labels[block].tobytes(), scores[block].tobytes())
+        for block in np.split(np.arange(300), [100, 101])
+        for number, scores in enumerate(models)
+    ]
+    blocks = spark.createDataFrame(rows, "model int, labels binary, scores binary")
+    expected = [area_under_curve(labels, scores) for scores in models]
+    assert metrics.packed_roc_auc(blocks, 3, 300) == expected
+
+
 def test_boosting_one_class_gives_even_odds(spark, noisy):
     model = booster().fit(noisy.where("label = 0"))
     assert model.curve(spark).isEmpty()
