@@ -22,6 +22,8 @@ _NODE_FIELDS = 6
 _STEPS_PER_CHECKPOINT = 20
 # Beyond this size, the tasks' sums are merged on the executors first.
 _BYTES_TO_COLLECT = 32 << 20
+# A reply beyond Py4J's buffer of 8 KB waits some 40 ms for a delayed TCP acknowledgement.
+_SUMS_PER_CALL = 750
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Margins:
     def __init__(self, spark: SparkSession, blocks: JavaObject, bins: Bins, n_rows: int) -> None:
         self._spark, self._blocks, self._bins = spark, blocks, bins
         self._tasks, self._level = tree_tasks(spark), cache_level(spark)
-        self._n_tasks, self._add = blocks.getNumPartitions(), self._tasks.add()
+        self._n_tasks = blocks.getNumPartitions()
         # Balanced classes weigh at most twice their rows, so no sum overflows.
         self._unit = 2.0 ** (61 - n_rows.bit_length())
         self._paired = blocks.zip(blocks.map(self._tasks.evenOdds()))
@@ -129,14 +131,16 @@ class Margins:
         places[leaves] = np.arange(len(leaves))
         weights = self._unit, self._unit * growth.positive_weight
         settings = np.array([growth.row_share, *weights, growth.least_curvature])
-        partial_sums = self._paired.mapPartitions(
-            self._tasks.histograms(
-                nodes.tobytes(), places.tobytes(), n_bins, seed, growth.positive, settings.tobytes()
-            )
+        per_task = self._tasks.histograms(
+            nodes.tobytes(), places.tobytes(), n_bins, seed, growth.positive, settings.tobytes()
         )
-        is_large = self._n_tasks * len(leaves) * n_bins * 3 * 8 > _BYTES_TO_COLLECT
-        total = partial_sums.treeReduce(self._add) if is_large else partial_sums.reduce(self._add)
-        flat = np.frombuffer(base64.b64decode(self._tasks.encode(total)), np.int64)
+        if self._n_tasks * len(leaves) * n_bins * 3 * 8 > _BYTES_TO_COLLECT:
+            total = self._paired.mapPartitions(per_task).treeReduce(self._tasks.add())
+        else:
+            total = self._tasks.total(self._paired, per_task)
+        starts = range(0, len(leaves) * (n_bins + 1) * 3, _SUMS_PER_CALL)
+        pieces = (self._tasks.encode(total, start, _SUMS_PER_CALL) for start in starts)
+        flat = np.frombuffer(b"".join(map(base64.b64decode, pieces)), np.int64)
         by_bin, sums = np.split(flat.reshape(len(leaves), -1, 3).copy(), [n_bins], axis=1)
         # A row without a cell in some column is zero there.
         by_bin[:, bins.zeros] += sums - np.add.reduceat(by_bin, bins.edges[:-1], axis=1)

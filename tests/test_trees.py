@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import CELLS_TYPE, cells_of_vector, vector_of_cells
+from fitloom.models import gradient_trees
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
 from fitloom.models.forest import RandomForest, RandomForestModel
 from fitloom.operators import metrics
@@ -74,6 +75,24 @@ def test_packed_auc_is_exact_across_blocks_ranges_and_ties(spark, monkeypatch):
     assert metrics.packed_roc_auc(blocks, 3, 300) == expected
 
 
+def test_a_boosting_round_takes_about_one_stage_per_level(spark, noisy):
+    context, learner = spark.sparkContext, booster(max_rounds=25)
+    context.setLocalProperty("spark.jobGroup.id", "counted boosting")
+    try:
+        assert len(learner.fit(noisy).val_auc) == 25
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counted boosting"))
+    assert 25 < sum(len(job.stageIds) for job in jobs) < 25 * (learner.depth + 2)
+
+
+def test_boosting_does_not_depend_on_the_layout_or_on_how_sums_merge(noisy, monkeypatch):
+    curve = booster(max_rounds=3).fit(noisy).val_auc
+    monkeypatch.setattr(gradient_trees, "_BYTES_TO_COLLECT", 0)
+    assert booster(max_rounds=3).fit(noisy.orderBy("c")).val_auc == curve
+
+
 def test_boosting_one_class_gives_even_odds(spark, noisy):
     model = booster().fit(noisy.where("label = 0"))
     assert model.curve(spark).isEmpty()
