@@ -1,6 +1,6 @@
 """News headlines: cleaning them, describing them and telling real ones from fakes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +144,18 @@ class CredibilityModel(FittedModel):
         return scored.select(*map(named, articles.drop(*verdict).columns), *verdict)
 
 
+def _fit_network(examples: DataFrame, encoder: TextEncoder, stage: Stage) -> NetworkModel:
+    network = credibility_network(encoder.width)
+    title, *others = network.branches
+    if isinstance(encoder, TokenSumEncoder):
+        examples, title = encoder.deferred(examples, "title", title)
+    learning = replace(network, branches=[title, *others])
+    trainer = NetworkTrainer(
+        learning, [stage], BATCH_SIZE, "target", ["row_no"], validation="is_val", monitor="val_auc"
+    )
+    return replace(trainer.fit(examples), network=network)
+
+
 def train_credibility(
     articles: DataFrame, encoder: TextEncoder, output: str, stage: Stage = CREDIBILITY_STAGE
 ) -> JobResult:
@@ -159,10 +171,7 @@ def train_credibility(
     labelled = spread(split).withColumns(
         {"target": (F.col("is_real") == 1).cast("int"), "is_val": F.col(SPLIT) == VALIDATION}
     )
-    network = credibility_network(encoder.width)
-    trained = NetworkTrainer(
-        network, [stage], BATCH_SIZE, "target", ["row_no"], validation="is_val", monitor="val_auc"
-    ).fit(inputs.transform(labelled))
+    trained = _fit_network(inputs.transform(labelled), encoder, stage)
 
     model = CredibilityModel(inputs, trained)
     columns = ["row_no", "is_real", SPLIT, "probability", "prediction", "target"]
