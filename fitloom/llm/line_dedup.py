@@ -92,6 +92,9 @@ class _Characters:
     def of(self, line: Column) -> Column:
         return line
 
+    def condensed(self, line: Column) -> Column:
+        return line
+
     def length(self, line: Column) -> Column:
         return F.length(line)
 
@@ -115,9 +118,15 @@ class _Words:
 
     def of(self, line: Column) -> Column:
         # Splitting at one fixed character is much quicker than splitting by a pattern.
+        spaced, has_others = line, F.lit(False)
         for space in "\t\r\f\v":
-            line = F.replace(line, F.lit(space), F.lit(" "))
-        return F.array_remove(F.split(line, " "), "")
+            spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+            has_others |= line.contains(space)
+        return F.array_remove(F.split(F.when(has_others, spaced).otherwise(line), " "), "")
+
+    def condensed(self, line: Column) -> Column:
+        """A number for each word, which the many variants slice and hash faster than text."""
+        return F.transform(line, lambda word: F.xxhash64(word))
 
     def length(self, line: Column) -> Column:
         return F.array_size(line)
@@ -250,7 +259,8 @@ def _variants(suspects: DataFrame, unit: _Unit) -> DataFrame:
     n_tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     line = F.col("line")
     variants = (
-        suspects.repartition(n_tasks, "line_id")
+        suspects.withColumn("line", unit.condensed(line))
+        .repartition(n_tasks, "line_id")
         .withColumns({"length": unit.length(line), "reversed": F.reverse(line)})
         .withColumns({"heads": _blocks(line, unit), "tails": _blocks(F.col("reversed"), unit)})
     )
