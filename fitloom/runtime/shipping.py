@@ -58,8 +58,10 @@ def _compile(spark: SparkSession, source: Traversable) -> tuple[str, JavaObject]
     compiler.cook(source.read_text(encoding="utf-8"))
     classes = compiler.getBytecodes()
     files = [(f"{name.replace('.', '/')}.class", bytes(classes[name])) for name in classes]
-    loaded = compiler.getClassLoader().loadClass(f"{PACKAGE}.{source.name.removesuffix('.java')}")
-    return _write_archive(spark, "jar", files), loaded.newInstance()
+    # Loaded later, nested classes could come from the jar, by another loader than the outer one.
+    loaded = {name: compiler.getClassLoader().loadClass(name) for name in classes}
+    outer = loaded[f"{PACKAGE}.{source.name.removesuffix('.java')}"]
+    return _write_archive(spark, "jar", files), outer.newInstance()
 
 
 def ship_java_class(spark: SparkSession, source: Traversable) -> JavaObject:
