@@ -2,8 +2,11 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType
+
+from fitloom.functions.columns import named, without_nan
 
 # An unsigned ASCII decimal: "5", "5.", ".5", "5.5e-3".
 UNSIGNED_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -32,6 +35,13 @@ def parse_number(cell: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def as_number(frame: DataFrame, name: str) -> Column:
+    """:func:`parse_number` of a column. Integers and doubles need no detour through text."""
+    if isinstance(frame.schema[name].dataType, (IntegralType, DoubleType)):
+        return without_nan(frame, name).cast("double")
+    return parse_number(named(name))
+
+
 def clip(number: Column, low: float, high: float) -> Column:
     """The number brought into ``[low, high]``; null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)

@@ -1,4 +1,4 @@
-"""Gradient-boosted classifiers that are fitted by Spark aggregations and scored as MLlib models."""
+"""Gradient-boosted classifiers that are fitted by Spark aggregations and kept as MLlib models."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from fitloom.functions.scores import decide, sigmoid
 from fitloom.functions.vectors import cell, cells_of_vector
 from fitloom.models.base import FittedModel, Learner, class_sizes
 from fitloom.models.binning import Bins, cached_blocks
-from fitloom.models.gradient_trees import Growth, Margins, as_ensemble
+from fitloom.models.gradient_trees import Growth, Margins, as_ensemble, ensemble_margin
 from fitloom.models.trees import with_highest_class, with_raw_scores
 from fitloom.operators.metrics import packed_roc_auc
 from fitloom.operators.sampling import SEED
@@ -132,12 +132,10 @@ class BoostedClassifierModel(FittedModel):
     n_val: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("_margin", F.lit(0.0))
+        margin = F.lit(0.0)
         if self.trees is not None:
-            self.trees.setFeaturesCol("_vector").setPredictionCol("_margin")
-            vectors = rows.withColumn("_vector", _feature_vector(self.features))
-            scored = self.trees.transform(vectors).drop("_vector")
-        scored = scored.withColumn("probability", sigmoid(F.col("_margin"))).drop("_margin")
+            margin = ensemble_margin(rows.sparkSession, self.trees, _feature_vector(self.features))
+        scored = rows.withColumn("probability", sigmoid(margin))
         return scored.withColumn("prediction", decide(F.col("probability")))
 
     def curve(self, spark: SparkSession) -> DataFrame:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom.models.binning import Bins, cache_level, tree_tasks
 
@@ -202,3 +203,8 @@ def as_ensemble(
         members[place] = tasks.asModel(f"{uid}_{place}", figures.tobytes(), width)
         factors[place] = float(weight)
     return getattr(jvm, f"org.apache.spark.ml.{kind}")(uid, members, factors)
+
+
+def ensemble_margin(spark: SparkSession, model: GBTRegressionModel, vectors: Column) -> Column:
+    """What the model predicts, from flat arrays: its linked nodes outgrow the processor's cache."""
+    return Column(tree_tasks(spark).predict(spark.sparkContext._jsc, model._java_obj, vectors._jc))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named
-from fitloom.functions.numbers import finite_or_null, parse_number
+from fitloom.functions.numbers import as_number, finite_or_null
 from fitloom.operators.layout import stack
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_rank
@@ -39,7 +39,7 @@ def with_row_id(frame: DataFrame, candidates: Sequence[str], order: str, name: s
 
 def with_finite_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the columns as numbers; junk and infinities become null."""
-    parsed = frame.withColumns({name: parse_number(named(name)) for name in columns})
+    parsed = frame.withColumns({name: as_number(frame, name) for name in columns})
     return parsed.withColumns({name: finite_or_null(named(name)) for name in columns})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import named, without_nan
-from fitloom.functions.numbers import finite_or_null, is_finite, parse_number
+from fitloom.functions.numbers import as_number, finite_or_null, is_finite, parse_number
 from fitloom.operators.layout import stack
 from fitloom.operators.statistics import value_counts, with_share
 from fitloom.runtime.workspace import checkpoint
@@ -53,7 +53,7 @@ def missing_profile(frame: DataFrame) -> DataFrame:
 
 def column_kinds(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: how many cells parse as numbers, how many are infinite, and its ``kind``."""
-    parsed = frame.select(*[parse_number(named(name)).alias(name) for name in columns])
+    parsed = frame.select(*[as_number(frame, name).alias(name) for name in columns])
     figures = {
         name: {
             "n_rows": F.count("*"),

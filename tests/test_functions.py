@@ -8,7 +8,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fitloom.functions import numbers, scores, text, vectors
+from fitloom.operators.cleaning import with_finite_numbers
 from fitloom.operators.entities import with_entity_features
+from fitloom.operators.profiling import column_kinds
+from tests.support import physical_plan
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -22,6 +25,17 @@ def test_parse_number(spark):
     assert evaluate(spark, numbers.parse_number, cases) == list(cases.values())
 
 
+def test_typed_numbers_are_read_like_their_text_but_without_parsing(spark):
+    doubles = [0.1, -0.0, 5e-324, 1.7e308, math.inf, -math.inf, math.nan, None]
+    integers = [0, -7, 2**53 + 1, 2**53 + 3, 2**63 - 1, -(2**63), 12, None]
+    typed = spark.createDataFrame(zip(doubles, integers), "a double, b long")
+    texts = typed.select(F.col("a").cast("string"), F.col("b").cast("string"))
+    for read in (with_finite_numbers, column_kinds):
+        direct, parsed = read(typed, typed.columns), read(texts, typed.columns)
+        assert "RLIKE" in physical_plan(parsed) and "RLIKE" not in physical_plan(direct)
+        assert direct.collect() == parsed.collect()
+
+
 def test_extract_domain(spark):
     cases = {
         None: "unknown",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from fitloom.functions.scores import sigmoid
 from fitloom.functions.vectors import CELLS_TYPE, cells_of_vector, vector_of_cells
 from fitloom.models import gradient_trees
 from fitloom.models.boosting import BoostedClassifier, BoostedClassifierModel, MulticlassBooster
@@ -60,6 +61,16 @@ def test_boosting_stops_when_it_stalls_and_keeps_its_best_round(spark, noisy, tm
     assert_rows(BoostedClassifierModel.load(str(tmp_path)).transform(noisy), model.transform(noisy))
 
 
+def test_flat_scoring_equals_mllib_s_in_uneven_trees_and_on_odd_values(noisy, monkeypatch):
+    model = booster(max_rounds=3).fit(noisy.withColumn("is_val", F.lit(False)))
+    odd = F.array("a", *map(F.lit, (np.nan, np.inf, -np.inf, 0.0)))
+    rows = noisy.withColumn("a", F.explode(odd))
+    rows = rows.withColumn("features", array_to_vector(F.array("a", "b", "c")))
+    expected = model.trees.transform(rows).select("id", sigmoid(F.col("prediction"))).collect()
+    monkeypatch.setattr(model.trees, "transform", None)
+    assert_rows(model.transform(rows).select("id", "probability"), expected)
+
+
 def test_packed_auc_is_exact_across_blocks_ranges_and_ties(spark, monkeypatch):
     monkeypatch.setattr(metrics, "SCORES_PER_RANGE", 40)
     rng = np.random.default_rng(1)
